@@ -18,4 +18,4 @@ from pyspark.sql import DataFrame
 def insert_if_absent(batch: DataFrame, guard: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Batch rows whose ``keys`` match no guard row."""
     keys = list(keys)
-    return batch.join(guard.select(*keys), keys, "left_anti")
+    return batch.join(guard.select(*keys), keys, "left_anti").select(*batch.columns)
