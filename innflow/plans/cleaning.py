@@ -159,3 +159,181 @@ def duplicate_offer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.col("n") - 1).cast("bigint").alias("surplus_rows"),
         F.max("n").cast("bigint").alias("largest_group"),
     )
+
+
+# ---------------------------------------------------------------- SQL statements
+#
+# The same results in plain SQL (DuckDB dialect) over a table named
+# crawl_pages; the tests compare the jobs against them. The typing rules are
+# restated here independently of the Spark expressions.
+
+_TRIMMED = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+_NUMBER = "'^[+-]?[0-9]+(\\.[0-9]+)?$'"
+_FLOATING = ("review_count", "rating_count", "room_type_price")
+
+
+def _typed_expr(name: str) -> str:
+    t = _TRIMMED.format(c=name)
+    if name in ("hotel_id", "default_rank", "price_rank"):
+        whole = f"regexp_extract({t}, '^([+-]?[0-9]+)', 1)"
+        return f"CASE WHEN regexp_matches({t}, {_NUMBER}) THEN TRY_CAST({whole} AS INTEGER) END"
+    if name in _FLOATING:
+        return f"CASE WHEN regexp_matches({t}, {_NUMBER}) THEN TRY_CAST({t} AS FLOAT) END"
+    if name == "checkin_date":
+        return f"CASE WHEN regexp_matches({name}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN TRY_CAST({name} AS DATE) END"
+    if name == "crawled_date":
+        pattern = "'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}$'"
+        return (
+            f"CASE WHEN regexp_matches({name}, {pattern}) "
+            f"THEN try_strptime({name}, '%Y-%m-%d %H:%M:%S %z') END"
+        )
+    return name
+
+
+def flat_offers_sql(carry: tuple[str, ...] = ()) -> str:
+    """One row per room element, page and record fields repeated."""
+    front = "".join(f"{c}, " for c in carry)
+    record = ", ".join(f"record.{f} AS {f}" for f in OFFER_COLUMNS[1:11])
+    rooms = ", ".join(f"r.{f} AS {f}" for f in OFFER_COLUMNS[11:])
+    return (
+        f"SELECT {front}pageurl, {record}, {rooms} "
+        f"FROM (SELECT {front}pageurl, record, unnest(record.room_type) AS r FROM crawl_pages)"
+    )
+
+
+def typed_offers_sql(carry: tuple[str, ...] = ()) -> str:
+    """Flattened offers with the declared types."""
+    front = "".join(f"{c}, " for c in carry)
+    cols = ", ".join(f"{_typed_expr(c)} AS {c}" for c in OFFER_COLUMNS)
+    return f"SELECT {front}{cols} FROM ({flat_offers_sql(carry)})"
+
+
+FLATTEN_FEED_SQL = flat_offers_sql()
+NORMALIZE_TYPES_SQL = typed_offers_sql()
+
+_NULL_COUNTS = "SELECT count(*) AS n, " + ", ".join(
+    f"count(*) FILTER (WHERE {c} IS NULL) AS n_{c}" for c in OFFER_COLUMNS
+)
+
+NULL_PROFILE_SQL = f"""
+WITH t AS ({NORMALIZE_TYPES_SQL}),
+     c AS ({_NULL_COUNTS} FROM t),
+     u AS (UNPIVOT (SELECT n, {", ".join(f"n_{c} AS {c}" for c in OFFER_COLUMNS)} FROM c)
+           ON {", ".join(OFFER_COLUMNS)} INTO NAME column_name VALUE null_count)
+SELECT column_name, null_count, n AS row_count,
+       CASE WHEN n = 0 THEN NULL ELSE CAST(null_count * 100 AS DOUBLE) / n END AS null_pct,
+       CASE WHEN null_count * 100 > 10 * n THEN 'above'
+            WHEN null_count > 0 THEN 'below' ELSE 'none' END AS bucket
+FROM u
+"""
+
+NULL_STATUS_SQL = f"""
+WITH p AS ({NULL_PROFILE_SQL})
+SELECT CAST(10 AS INTEGER) AS threshold,
+       coalesce(bool_or(bucket = 'above'), false) AS warning,
+       coalesce(list_sort(list(column_name) FILTER (WHERE bucket = 'above')), []) AS above_columns,
+       coalesce(list_sort(list(column_name) FILTER (WHERE bucket = 'below')), []) AS below_columns
+FROM p
+"""
+
+CHECK_NOT_EMPTY_SQL = f"""
+SELECT 'not_empty' AS "check", count(*) AS observed, CAST(1 AS BIGINT) AS expected,
+       CASE WHEN count(*) >= 1 THEN 'valid' ELSE 'invalid' END AS status
+FROM ({NORMALIZE_TYPES_SQL})
+"""
+
+LENIENT_CAST_FAILURES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name,
+       count(*) FILTER (WHERE {c} IS NOT NULL) AS raw_non_null,
+       count(*) FILTER (WHERE {c} IS NOT NULL AND ({_typed_expr(c)}) IS NULL) AS failed,
+       CASE WHEN count(*) FILTER (WHERE {c} IS NOT NULL) = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND ({_typed_expr(c)}) IS NULL) * 100 AS DOUBLE)
+                 / count(*) FILTER (WHERE {c} IS NOT NULL) END AS failed_pct
+FROM ({FLATTEN_FEED_SQL})"""
+    for c in ("hotel_id", "review_count", "rating_count", "default_rank", "price_rank",
+              "checkin_date", "crawled_date", "room_type_price")
+)
+
+NOT_NULL_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count,
+       count(*) AS row_count, count(*) FILTER (WHERE {c} IS NULL) > 0 AS violated
+FROM ({NORMALIZE_TYPES_SQL})"""
+    for c in REQUIRED_COLUMNS
+)
+
+# Columns left when the four sparse rank and count fields exceed the threshold.
+_KEPT = ("pageurl", "uniq_id", "hotel_id", "hotel_name", "ota", "checkin_date", "crawled_date",
+         "room_type_breakfast", "room_type_cancellation", "room_type_name",
+         "room_type_occupancy", "room_type_price")
+
+
+def _null_drop_condition(counts: str = "p") -> str:
+    """True when a row is null (or NaN) in a column whose share is in (0, 10] percent."""
+    parts = []
+    for c in OFFER_COLUMNS:
+        hit = f"t.{c} IS NULL" + (f" OR isnan(t.{c})" if c in _FLOATING else "")
+        parts.append(f"({counts}.n_{c} > 0 AND {counts}.n_{c} * 100 <= 10 * {counts}.n AND ({hit}))")
+    return " OR ".join(parts)
+
+
+_KEPT_T = ", ".join(f"t.{c}" for c in _KEPT)
+
+DROP_SPARSE_COLUMNS_SQL = f"SELECT {', '.join(_KEPT)} FROM ({NORMALIZE_TYPES_SQL})"
+
+DROP_NULL_ROWS_SQL = f"""
+WITH t AS ({NORMALIZE_TYPES_SQL}), p AS ({_NULL_COUNTS} FROM t)
+SELECT {_KEPT_T} FROM t, p WHERE NOT ({_null_drop_condition()})
+"""
+
+NULL_ROW_STATS_SQL = f"""
+WITH t AS ({NORMALIZE_TYPES_SQL}), p AS ({_NULL_COUNTS} FROM t),
+     s AS (SELECT count(*) AS rows_before,
+                  count(*) FILTER (WHERE NOT ({_null_drop_condition()})) AS rows_after
+           FROM t, p)
+SELECT rows_before, rows_after, rows_before - rows_after AS rows_removed,
+       CASE WHEN rows_before = 0 THEN NULL
+            ELSE CAST((rows_before - rows_after) * 100 AS DOUBLE) / rows_before END AS pct_removed
+FROM s
+"""
+
+DUPLICATE_STATS_SQL = f"""
+WITH k AS ({DROP_NULL_ROWS_SQL}),
+     s AS (SELECT (SELECT count(*) FROM k) AS rows_before,
+                  (SELECT count(*) FROM (SELECT DISTINCT * FROM k)) AS rows_after)
+SELECT rows_before, rows_after, rows_before - rows_after AS duplicates_removed,
+       CASE WHEN rows_before = 0 THEN NULL
+            ELSE CAST((rows_before - rows_after) * 100 AS DOUBLE) / rows_before END AS pct_removed,
+       rows_before - rows_after > 0 AS has_duplicates
+FROM s
+"""
+
+CLEANING_LOSSES_SQL = f"""
+WITH t AS ({NORMALIZE_TYPES_SQL}), p AS ({_NULL_COUNTS} FROM t),
+     k AS (SELECT {_KEPT_T}, ({_null_drop_condition()}) AS dropped FROM t, p),
+     g AS (SELECT {', '.join(_KEPT)}, dropped, count(*) AS n FROM k GROUP BY ALL)
+SELECT hotel_id, hotel_name,
+       CAST(sum(n) AS BIGINT) AS offers_in,
+       CAST(coalesce(sum(n) FILTER (WHERE dropped), 0) AS BIGINT) AS null_dropped,
+       CAST(coalesce(sum(n - 1) FILTER (WHERE NOT dropped), 0) AS BIGINT) AS duplicates_dropped,
+       count(*) FILTER (WHERE NOT dropped) AS offers_out
+FROM g GROUP BY hotel_id, hotel_name
+"""
+
+DUPLICATE_OFFER_SUMMARY_SQL = f"""
+WITH g AS (SELECT *, count(*) AS n FROM ({NORMALIZE_TYPES_SQL}) GROUP BY ALL)
+SELECT hotel_id, hotel_name, count(*) AS duplicate_groups,
+       CAST(sum(n - 1) AS BIGINT) AS surplus_rows, CAST(max(n) AS BIGINT) AS largest_group
+FROM g WHERE n >= 2 GROUP BY hotel_id, hotel_name
+"""
+
+
+def page_form_sql(source: str = "crawl_pages") -> str:
+    """Pages with record fields as columns and room fields as parallel lists."""
+    record = ", ".join(f"record.{f} AS {f}" for f in OFFER_COLUMNS[1:11])
+    rooms = ", ".join(
+        f"list_transform(record.room_type, lambda r: r.{f}) AS {f}" for f in OFFER_COLUMNS[11:]
+    )
+    return f"SELECT file_path, pageurl, {record}, {rooms} FROM {source}"
+
+
+DEDUPLICATE_SQL = f"SELECT DISTINCT * FROM ({page_form_sql()})"
