@@ -267,7 +267,7 @@ _KEPT = ("pageurl", "uniq_id", "hotel_id", "hotel_name", "ota", "checkin_date",
          "room_type_occupancy", "room_type_price")
 
 
-def _null_drop_condition(counts: str = "p") -> str:
+def null_drop_condition_sql(counts: str = "p") -> str:
     """True when a row is null (or NaN) in a column whose share is in (0, 10] percent."""
     parts = []
     for c in OFFER_COLUMNS:
@@ -282,13 +282,13 @@ DROP_SPARSE_COLUMNS_SQL = f"SELECT {', '.join(_KEPT)} FROM ({NORMALIZE_TYPES_SQL
 
 DROP_NULL_ROWS_SQL = f"""
 WITH t AS ({NORMALIZE_TYPES_SQL}), p AS ({_NULL_COUNTS} FROM t)
-SELECT {_KEPT_T} FROM t, p WHERE NOT ({_null_drop_condition()})
+SELECT {_KEPT_T} FROM t, p WHERE NOT ({null_drop_condition_sql()})
 """
 
 NULL_ROW_STATS_SQL = f"""
 WITH t AS ({NORMALIZE_TYPES_SQL}), p AS ({_NULL_COUNTS} FROM t),
      s AS (SELECT count(*) AS rows_before,
-                  count(*) FILTER (WHERE NOT ({_null_drop_condition()})) AS rows_after
+                  count(*) FILTER (WHERE NOT ({null_drop_condition_sql()})) AS rows_after
            FROM t, p)
 SELECT rows_before, rows_after, rows_before - rows_after AS rows_removed,
        CASE WHEN rows_before = 0 THEN NULL
@@ -309,7 +309,7 @@ FROM s
 
 CLEANING_LOSSES_SQL = f"""
 WITH t AS ({NORMALIZE_TYPES_SQL}), p AS ({_NULL_COUNTS} FROM t),
-     k AS (SELECT {_KEPT_T}, ({_null_drop_condition()}) AS dropped FROM t, p),
+     k AS (SELECT {_KEPT_T}, ({null_drop_condition_sql()}) AS dropped FROM t, p),
      g AS (SELECT {', '.join(_KEPT)}, dropped, count(*) AS n FROM k GROUP BY ALL)
 SELECT hotel_id, hotel_name,
        CAST(sum(n) AS BIGINT) AS offers_in,

@@ -92,22 +92,29 @@ def approx_distinct_hotels_by_month(spark: SparkSession, tables_dir: str) -> Dat
 
 # ---------------------------------------------------------------- SQL statements
 
-_REVENUE_TOTALS = """
+def revenue_totals_sql(source: str) -> str:
+    return f"""
   SELECT hotel_id, hotel_name, sum(room_type_price) AS price_total
-  FROM silver_offers
+  FROM {source}
   WHERE hotel_id IS NOT NULL AND hotel_name IS NOT NULL
   GROUP BY hotel_id, hotel_name
 """
 
-HOTEL_REVENUE_SQL = f"""
-WITH t AS ({_REVENUE_TOTALS})
+
+def revenue_sql(source: str) -> str:
+    """Rounded revenue per hotel pair of the offers in ``source``."""
+    return f"""
+WITH t AS ({revenue_totals_sql(source)})
 SELECT hotel_id, hotel_name, CAST(round(price_total) AS INTEGER) AS revenue FROM t
 """
 
-MONTHLY_DEMAND_SQL = """
+
+def demand_sql(source: str) -> str:
+    """Monthly demand rows of the offers in ``source``."""
+    return f"""
 WITH c AS (
   SELECT hotel_id, hotel_name, CAST(month(checkin_date) AS INTEGER) AS month, count(*) AS n
-  FROM silver_offers
+  FROM {source}
   WHERE hotel_id IS NOT NULL AND hotel_name IS NOT NULL
   GROUP BY hotel_id, hotel_name, month(checkin_date)
 ), q AS (
@@ -121,7 +128,10 @@ SELECT hotel_id, hotel_name, CAST(n AS INTEGER) AS bookings, month, quarter,
 FROM q
 """
 
-ROOMS_OVERVIEW_SQL = """
+
+def rooms_sql(source: str) -> str:
+    """Room overview rows of the offers in ``source``."""
+    return f"""
 SELECT hotel_id, hotel_name,
        room_type_breakfast AS breakfast,
        room_type_cancellation AS cancelation,
@@ -131,14 +141,19 @@ SELECT hotel_id, hotel_name,
        CAST(count(crawled_date) AS INTEGER) AS bookings,
        CAST(round(avg(date_diff('day', CAST(crawled_date AT TIME ZONE 'UTC' AS DATE), checkin_date)))
             AS INTEGER) AS avg_days_dif
-FROM silver_offers
+FROM {source}
 WHERE hotel_id IS NOT NULL AND hotel_name IS NOT NULL AND room_type_breakfast IS NOT NULL
   AND room_type_cancellation IS NOT NULL AND room_type_name IS NOT NULL
 GROUP BY hotel_id, hotel_name, room_type_breakfast, room_type_cancellation, room_type_name
 """
 
+
+HOTEL_REVENUE_SQL = revenue_sql("silver_offers")
+MONTHLY_DEMAND_SQL = demand_sql("silver_offers")
+ROOMS_OVERVIEW_SQL = rooms_sql("silver_offers")
+
 REVENUE_RANKING_SQL = f"""
-WITH t AS ({_REVENUE_TOTALS})
+WITH t AS ({revenue_totals_sql("silver_offers")})
 SELECT hotel_id, hotel_name, CAST(round(price_total) AS INTEGER) AS revenue,
        row_number() OVER (ORDER BY price_total DESC NULLS LAST, hotel_id ASC, hotel_name ASC)
          AS position

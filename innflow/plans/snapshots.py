@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from innflow.functions.numeric import percent, round_half_away
 from innflow.operators import offers as off
 from innflow.operators.quality import row_multiplicity
+from innflow.plans.cleaning import page_form_sql, typed_offers_sql
 from innflow.schemas import OFFER_COLUMNS
 from innflow.sources.feed import page_form
 from innflow.sources.landing import classify_landing_files, latest_snapshot_path
@@ -99,3 +100,60 @@ def null_profile_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
         "row_count",
         percent(F.col("null_count"), F.col("row_count")).alias("null_pct"),
     )
+
+
+# ---------------------------------------------------------------- SQL statements
+#
+# The same results in plain SQL (DuckDB dialect) over tables named
+# landing_files and crawl_pages; the tests compare the jobs against them.
+
+_REASON = """CASE WHEN starts_with(file_name, '_') OR starts_with(file_name, '.') THEN 'hidden'
+            WHEN NOT ends_with(file_name, '.json') THEN 'suffix'
+            WHEN size_bytes <= 0 THEN 'empty' ELSE 'eligible' END"""
+
+LANDING_FILE_LISTING_SQL = f"""
+WITH c AS (SELECT path, modified_at, {_REASON} AS reason FROM landing_files)
+SELECT path, modified_at, reason = 'eligible' AS eligible, reason,
+       CASE WHEN reason = 'eligible' THEN
+         row_number() OVER (PARTITION BY reason = 'eligible' ORDER BY modified_at DESC, path DESC)
+       END AS recency
+FROM c
+"""
+
+ELIGIBLE_FILES_SQL = f"SELECT path, modified_at FROM landing_files WHERE {_REASON} = 'eligible'"
+
+LATEST_SNAPSHOT_SCAN_SQL = f"""
+WITH latest AS ({ELIGIBLE_FILES_SQL} ORDER BY modified_at DESC, path DESC LIMIT 1)
+SELECT * FROM ({page_form_sql()}) WHERE file_path = (SELECT path FROM latest)
+"""
+
+PAGES_PER_SNAPSHOT_SQL = """
+WITH d AS (SELECT file_path, pageurl, record, count(*) AS n FROM crawl_pages GROUP BY ALL)
+SELECT file_path,
+       CAST(sum(n) AS BIGINT) AS pages,
+       CAST(coalesce(sum(n) FILTER (WHERE record.room_type IS NULL OR len(record.room_type) = 0), 0)
+            AS BIGINT) AS pages_without_rooms,
+       CAST(sum(n * coalesce(len(record.room_type), 0)) AS BIGINT) AS offers,
+       count(DISTINCT record.uniq_id) AS distinct_listings,
+       CAST(sum(n) - count(*) AS BIGINT) AS repeated_pages
+FROM d GROUP BY file_path
+"""
+
+REVENUE_BY_SNAPSHOT_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM ({typed_offers_sql(("file_path",))})
+           WHERE hotel_id IS NOT NULL AND hotel_name IS NOT NULL AND room_type_price IS NOT NULL)
+SELECT file_path, hotel_id, hotel_name, count(*) AS offers,
+       CAST(round(sum(room_type_price)) AS BIGINT) AS revenue
+FROM d GROUP BY file_path, hotel_id, hotel_name
+"""
+
+NULL_PROFILE_BY_SNAPSHOT_SQL = f"""
+WITH t AS ({typed_offers_sql(("file_path",))}),
+     c AS (SELECT file_path, count(*) AS row_count,
+                  {", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in OFFER_COLUMNS)}
+           FROM t GROUP BY file_path),
+     u AS (UNPIVOT c ON {", ".join(OFFER_COLUMNS)} INTO NAME column_name VALUE null_count)
+SELECT file_path, column_name, null_count, row_count,
+       CAST(null_count * 100 AS DOUBLE) / row_count AS null_pct
+FROM u
+"""

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from innflow.functions.numeric import checked_int, round_half_away
 from innflow.operators.offers import typed_offers
 from innflow.operators.quality import drop_null_rows
+from innflow.plans.cleaning import typed_offers_sql
 from innflow.schemas import SILVER_COLUMNS
 from innflow.session import new_workspace
 from innflow.sources.tables import read_table
@@ -168,3 +169,28 @@ def stream_monthly_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maintain_report(spark, folders, "monthly_bookings", running_monthly_bookings).select(
         "hotel_id", "hotel_name", "month", "bookings"
     )
+
+
+# ---------------------------------------------------------------- SQL statements
+#
+# The final results of the streams as plain batch SQL (DuckDB dialect) over a
+# table named crawl_pages; the tests compare the streams against them.
+
+
+def _stream_offers_sql() -> str:
+    cols = ", ".join(SILVER_COLUMNS)
+    no_nulls = " AND ".join(f"{c} IS NOT NULL" for c in SILVER_COLUMNS)
+    return f"SELECT DISTINCT {cols} FROM ({typed_offers_sql()}) WHERE {no_nulls} AND NOT isnan(room_type_price)"
+
+
+STREAM_OFFER_INGEST_SQL = _stream_offers_sql()
+
+STREAM_HOTEL_REVENUE_SQL = f"""
+SELECT hotel_id, hotel_name, CAST(round(sum(room_type_price)) AS INTEGER) AS revenue
+FROM ({STREAM_OFFER_INGEST_SQL}) GROUP BY hotel_id, hotel_name
+"""
+
+STREAM_MONTHLY_BOOKINGS_SQL = f"""
+SELECT hotel_id, hotel_name, CAST(month(checkin_date) AS INTEGER) AS month, count(*) AS bookings
+FROM ({STREAM_OFFER_INGEST_SQL}) GROUP BY hotel_id, hotel_name, month(checkin_date)
+"""
