@@ -59,3 +59,54 @@ def approx_duplicate_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------- SQL statements
+#
+# The audits in plain SQL (DuckDB dialect) over the stored tables registered
+# under their names; the tests compare the jobs against them.
+
+# Top-level columns of the stored tables, in stored order.
+STORED_COLUMNS = {
+    "crawl_pages": ("file_path", "pageurl", "record"),
+    "landing_files": ("path", "file_name", "modified_at", "size_bytes"),
+    "silver_offers": (
+        "pageurl", "uniq_id", "hotel_id", "hotel_name", "ota", "crawled_date", "checkin_date",
+        "room_type_breakfast", "room_type_cancellation", "room_type_name", "room_type_occupancy",
+        "room_type_price", "review_count",
+    ),
+    "gold_revenue": ("hotel_id", "hotel_name", "revenue"),
+    "gold_month_quarter_demand": (
+        "hotel_id", "hotel_name", "bookings", "month", "quarter", "month_quarter", "demand",
+    ),
+    "gold_rooms_overview": (
+        "hotel_id", "hotel_name", "breakfast", "cancelation", "room_name", "avg_price",
+        "avg_num_persons", "bookings", "avg_days_dif",
+    ),
+}
+
+
+def table_audit_sql(table: str) -> str:
+    cols = STORED_COLUMNS[table]
+    nulls = ", ".join(
+        f"CAST(coalesce(sum(n) FILTER (WHERE \"{c}\" IS NULL), 0) AS BIGINT) AS \"{c}\"" for c in cols
+    )
+    return f"""
+SELECT '{table}' AS table_name, column_name, row_count, null_count,
+       CASE WHEN row_count = 0 THEN NULL ELSE CAST(null_count * 100 AS DOUBLE) / row_count END AS null_pct,
+       distinct_rows, row_count - distinct_rows AS duplicate_rows,
+       CASE WHEN row_count = 0 THEN NULL
+            ELSE CAST((row_count - distinct_rows) * 100 AS DOUBLE) / row_count END AS duplicate_pct
+FROM (UNPIVOT (SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS row_count, count(*) AS distinct_rows, {nulls}
+               FROM (SELECT *, count(*) AS n FROM {table} GROUP BY ALL))
+      ON {", ".join(f'"{c}"' for c in cols)} INTO NAME column_name VALUE null_count)
+"""
+
+
+def audit_sql(tables) -> str:
+    return "\nUNION ALL\n".join(table_audit_sql(t) for t in tables)
+
+
+DATABASE_AUDIT_SQL = audit_sql(CRAWL_TABLES + SILVER_TABLES + GOLD_TABLES)
+SILVER_DATABASE_AUDIT_SQL = audit_sql(SILVER_TABLES)
+GOLD_DATABASE_AUDIT_SQL = audit_sql(GOLD_TABLES)
