@@ -3,8 +3,9 @@
 Crawled text is dirty: padded ids, decimal fractions, junk words, dates in
 other layouts, timestamps without an offset. Every conversion here returns
 null for text it cannot read, under any ANSI setting, and never fails the job.
-All of them are built-in Spark expressions, so they stay inside whole-stage
-code generation.
+Each one validates the text with a single anchored pattern and converts it
+with Spark's own casts and parsers, so a value costs one regular-expression
+match and stays inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -12,36 +13,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional sign, digits, optional '.digits'.
-NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-# Four-digit year, two-digit month and day.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Optional white space, optional sign, digits, optional '.digits', optional white space.
+NUMBER_TEXT = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*\z"
+# Four-digit year, two-digit month and day (\z: nothing may follow, not even a line break).
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Date, time and a numeric offset such as -0200.
-OFFSET_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}$"
+OFFSET_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\z"
 DATE_PATTERN = "yyyy-MM-dd"
 OFFSET_TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss Z"
 
 
-def strip_space(c: Column) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
-
-
 def lenient_int(c: Column) -> Column:
-    """Text to INT, keeping the integer part of a decimal ('12.7' -> 12).
+    """Text to INT, keeping the integer part of a decimal ('12.7' -> 12, ' 12 ' -> 12).
 
-    Anything that is not an optionally signed decimal number, or that falls
-    outside the INT range, becomes null.
+    Anything that is not an optionally signed decimal number, or whose integer
+    part falls outside the INT range, becomes null. Casting from text trims
+    surrounding white space itself.
     """
-    text = strip_space(c)
-    whole = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1)
-    return F.when(text.rlike(NUMBER_TEXT), whole.try_cast("int"))
+    whole = F.substring_index(c, ".", 1)
+    return F.when(c.rlike(NUMBER_TEXT), whole.try_cast("int"))
 
 
 def lenient_float(c: Column) -> Column:
     """Decimal text to FLOAT; 'n/a', '' and '1,250.00' become null."""
-    text = strip_space(c)
-    return F.when(text.rlike(NUMBER_TEXT), text.try_cast("float"))
+    return F.when(c.rlike(NUMBER_TEXT), c.try_cast("float"))
 
 
 def strict_date(c: Column) -> Column:

@@ -23,7 +23,7 @@ TYPED_WIDTH = len(OFFER_COLUMNS)
 
 
 def crawl_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "crawl_pages")
+    return read_table(spark, tables_dir, "crawl_pages", spread_out=True)
 
 
 def typed(spark: SparkSession, tables_dir: str) -> DataFrame:

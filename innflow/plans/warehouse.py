@@ -41,6 +41,7 @@ from innflow.schemas import (
 )
 from innflow.session import new_workspace
 from innflow.sources.landing import latest_snapshot_path, snapshots_oldest_first
+from innflow.sources.tables import spread
 
 
 class SchemaConflict(ValueError):
@@ -377,7 +378,7 @@ def run_pipeline(lake: Lakehouse, listing: DataFrame, crawl_pages: DataFrame) ->
     """The full run: newest snapshot -> silver (audited) -> three gold loads -> gold audit."""
     lake.create_if_absent()
     path = latest_snapshot_path(listing)
-    pages = crawl_pages.where(F.col("file_path") == F.lit(path))
+    pages = spread(crawl_pages.where(F.col("file_path") == F.lit(path)))
     silver_run = build_silver(lake, typed_offers(pages))
     appended = load_gold(lake)
     gold_audit = audit_database(lake.spark, lake.databases["gold"]).collect()
@@ -421,7 +422,7 @@ def replay_revenue(
     for path in snapshots_oldest_first(listing):
         if path in done:
             continue
-        pages = crawl_pages.where(F.col("file_path") == F.lit(path))
+        pages = spread(crawl_pages.where(F.col("file_path") == F.lit(path)))
         cleaning = q.plan_cleaning(typed_offers(pages), threshold, len(OFFER_COLUMNS))
         kept = cleaning.without_sparse_columns
         _check_required(
