@@ -40,7 +40,8 @@ from innflow.schemas import (
     SILVER_TABLE_SCHEMA,
 )
 from innflow.session import new_workspace
-from innflow.sources.landing import latest_snapshot_path, snapshots_oldest_first
+from innflow.sources.feed import read_crawl_documents
+from innflow.sources.landing import latest_snapshot_path, list_landing_files, snapshots_oldest_first
 from innflow.sources.tables import spread
 
 
@@ -374,17 +375,34 @@ class PipelineRun:
     gold_audit: list
 
 
-def run_pipeline(lake: Lakehouse, listing: DataFrame, crawl_pages: DataFrame) -> PipelineRun:
-    """The full run: newest snapshot -> silver (audited) -> three gold loads -> gold audit."""
+def run_pipeline(
+    lake: Lakehouse, listing: DataFrame, crawl_pages: DataFrame | Callable[[str], DataFrame]
+) -> PipelineRun:
+    """The full run: newest snapshot -> silver (audited) -> three gold loads -> gold audit.
+
+    ``crawl_pages`` is either a table of pages tagged with ``file_path`` or a
+    function returning the pages of one file path.
+    """
     lake.create_if_absent()
     path = latest_snapshot_path(listing)
-    pages = spread(crawl_pages.where(F.col("file_path") == F.lit(path)))
+    if callable(crawl_pages):
+        pages = spread(crawl_pages(path))
+    else:
+        pages = spread(crawl_pages.where(F.col("file_path") == F.lit(path)))
     silver_run = build_silver(lake, typed_offers(pages))
     appended = load_gold(lake)
     gold_audit = audit_database(lake.spark, lake.databases["gold"]).collect()
     return PipelineRun(path, silver_run, appended, gold_audit)
 
 
+def run_landing(lake: Lakehouse, landing_dir: str) -> PipelineRun:
+    """The full run over a landing folder of crawl documents; only the newest file is read."""
+    spark = lake.spark
+    return run_pipeline(
+        lake, list_landing_files(spark, landing_dir), lambda path: read_crawl_documents(spark, path)
+    )
+
+
 def run_summary(lake: Lakehouse, run: PipelineRun) -> DataFrame:
     """One row per declared table: rows after the run and rows this run wrote."""
     written = {SILVER.name: run.silver.rows_written, **run.appended}
