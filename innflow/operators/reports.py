@@ -181,3 +181,78 @@ def approx_hotels_by_month(offers: DataFrame, rsd: float = 0.01) -> DataFrame:
         )
         .withColumn("exact", F.lit(False))
     )
+
+
+def checkin_before_crawl(offers: DataFrame) -> DataFrame:
+    """Per exact hotel: offers whose check-in precedes the UTC crawl date, and their share.
+
+    Such offers were crawled after the stay began; a high share points at a
+    crawl that lags behind its listings.
+    """
+    early = F.col("checkin_date") < utc_date(F.col("crawled_date"))
+    return (
+        _keys_present(offers, HOTEL_KEYS)
+        .groupBy(*HOTEL_KEYS)
+        .agg(F.count(F.lit(1)).alias("offers"), F.count_if(early).alias("early_offers"))
+        .withColumn(
+            "early_pct",
+            F.when(F.col("offers") != 0, (F.col("early_offers") * F.lit(100)).cast("double") / F.col("offers")),
+        )
+        .select("hotel_id", "hotel_name", "offers", "early_offers", "early_pct")
+    )
+
+
+def price_quantiles(offers: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per exact hotel: approximate quartiles of offer prices (rank error about 1/accuracy).
+
+    Quantile sketches are merged map-side, so a hotel with a large share of
+    the offers does not gather its prices in one task.
+    """
+    q = F.percentile_approx("room_type_price", [0.25, 0.5, 0.75], accuracy)
+    return (
+        _keys_present(offers, HOTEL_KEYS)
+        .where(F.col("room_type_price").isNotNull() & ~F.isnan("room_type_price"))
+        .groupBy(*HOTEL_KEYS)
+        .agg(F.count(F.lit(1)).alias("offers"), q.alias("q"), F.min("room_type_price").alias("min_price"),
+             F.max("room_type_price").alias("max_price"))
+        .select(
+            "hotel_id",
+            "hotel_name",
+            "offers",
+            "min_price",
+            F.col("q")[0].alias("p25_price"),
+            F.col("q")[1].alias("median_price"),
+            F.col("q")[2].alias("p75_price"),
+            "max_price",
+        )
+    )
+
+
+ROOM_KIND_KEYS = ["hotel_id", "hotel_name", "room_type_breakfast", "room_type_cancellation", "room_type_name"]
+
+
+def price_changes(offers_by_file: DataFrame, file_order: DataFrame) -> DataFrame:
+    """Mean price per hotel room kind in each snapshot, and its change from the previous one.
+
+    ``offers_by_file`` holds offers tagged with ``file_path``; ``file_order``
+    gives each snapshot's ``snapshot_rank`` (1 = oldest). The window runs over
+    aggregated rows: one per room kind and snapshot.
+    """
+    per_file = (
+        _keys_present(offers_by_file, ROOM_KIND_KEYS)
+        .where(F.col("room_type_price").isNotNull())
+        .groupBy("file_path", *ROOM_KIND_KEYS)
+        .agg(F.count(F.lit(1)).alias("offers"), F.avg("room_type_price").alias("mean_price"))
+        .join(file_order.select("file_path", "snapshot_rank"), "file_path")
+    )
+    history = Window.partitionBy(*ROOM_KIND_KEYS).orderBy("snapshot_rank")
+    previous = F.lag("mean_price").over(history)
+    return per_file.select(
+        "file_path",
+        "snapshot_rank",
+        *ROOM_KIND_KEYS,
+        "offers",
+        "mean_price",
+        previous.alias("previous_mean_price"),
+        (F.col("mean_price") - previous).alias("price_change"),
+    )
