@@ -109,3 +109,23 @@ def test_landing_run_reads_only_the_newest_snapshot(spark):
     again = wh.run_landing(lake, landing)
     assert again.appended == {"revenue": 0, "month_quarter_demand": 0, "rooms_overview": 0}
     assert lake.read(wh.SILVER).where(F.col("hotel_id") == 2).count() == 2
+
+
+def test_failed_overwrite_leaves_the_table_as_it_was(spark):
+    lake = _lake(spark, "atomic")
+    first = spark.createDataFrame([(1, "A", 5), (2, "B", 6)], "hotel_id int, hotel_name string, revenue int")
+    lake.overwrite(wh.REVENUE, first)
+    failing = spark.range(1000).select(
+        F.col("id").cast("int").alias("hotel_id"),
+        F.lit("X").alias("hotel_name"),
+        F.when(F.col("id") == 777, F.raise_error(F.lit("made-up failure in the middle of a write")))
+        .otherwise(F.col("id").cast("int"))
+        .alias("revenue"),
+    )
+    with pytest.raises(Exception, match="made-up failure"):
+        lake.overwrite(wh.REVENUE, failing, wh.RequiredCounts(1000, {"hotel_id": 0, "hotel_name": 0}))
+    assert sorted(tuple(r) for r in lake.read(wh.REVENUE).collect()) == [(1, "A", 5), (2, "B", 6)]
+    second = spark.createDataFrame([(3, "C", 7)], "hotel_id int, hotel_name string, revenue int")
+    lake.overwrite(wh.REVENUE, second)
+    lake.overwrite(wh.REVENUE, first.union(second))
+    assert lake.read(wh.REVENUE).count() == 3
