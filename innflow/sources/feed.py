@@ -17,25 +17,29 @@ from innflow.schemas import DOCUMENT_SCHEMA, RECORD_FIELDS, ROOM_FIELDS
 
 
 def read_crawl_documents(
-    spark: SparkSession, paths: str | Sequence[str], rebalance: bool = False
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    rebalance: bool = False,
+    infer_schema: bool = False,
 ) -> DataFrame:
     """Page records of crawl documents: file_path, pageurl, record.
 
     ``file_path`` is the document's own location. A document that does not
-    parse fails the job. ``rebalance`` spreads the pages of a few very large
-    documents over the cluster before further work.
+    parse fails the job. The declared schema is used unless ``infer_schema``
+    asks Spark to infer one (an extra pass over the files; inferred fields come
+    back in alphabetical order, so they are addressed by name only).
+    ``rebalance`` spreads the pages of a few very large documents over the
+    cluster before further work.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    docs = (
-        spark.read.schema(DOCUMENT_SCHEMA)
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .json(paths)
-    )
+    reader = spark.read.option("multiLine", "true").option("mode", "FAILFAST")
+    if not infer_schema:
+        reader = reader.schema(DOCUMENT_SCHEMA)
+    docs = reader.json(paths)
     pages = docs.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.explode("root.page").alias("page"),
-    ).select("file_path", "page.pageurl", "page.record")
+    ).select("file_path", F.col("page.pageurl").alias("pageurl"), F.col("page.record").alias("record"))
     return pages.hint("rebalance") if rebalance else pages
 
 

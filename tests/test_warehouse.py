@@ -129,3 +129,15 @@ def test_failed_overwrite_leaves_the_table_as_it_was(spark):
     lake.overwrite(wh.REVENUE, second)
     lake.overwrite(wh.REVENUE, first.union(second))
     assert lake.read(wh.REVENUE).count() == 3
+
+
+def test_documents_read_with_inferred_schema_give_the_same_offers(spark):
+    from innflow.sources.feed import read_crawl_documents
+
+    landing = tempfile.mkdtemp(prefix="innflow-infer-")
+    doc = _document([_page("u1", "1", "Alder", "100.25"), _page("u2", "2", "Birch", "n/a")])
+    with open(os.path.join(landing, "crawl.json"), "w") as fh:
+        json.dump(doc, fh, indent=2)
+    declared = typed_offers(read_crawl_documents(spark, landing))
+    inferred = typed_offers(read_crawl_documents(spark, landing, infer_schema=True))
+    assert sorted(map(tuple, declared.collect())) == sorted(map(tuple, inferred.collect()))
