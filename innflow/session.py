@@ -7,20 +7,35 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job assumes: UTC wall clock, adaptive execution (runtime
-# re-planning, partition coalescing, skew-join splitting).
+# Settings the jobs are designed for: UTC wall clock, adaptive execution
+# (runtime re-planning, coalescing of small shuffle partitions, splitting of
+# skewed join partitions) and partitions sized to fit executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+# State store for the streams: keeps dedupe and aggregation state on local
+# disk instead of the JVM heap. Set it before a stream first starts; a
+# checkpoint keeps the provider it was created with.
+STREAMING_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
+def apply_recommended_conf(spark: SparkSession, streaming: bool = False) -> None:
     """Set the runtime settings the jobs are designed for."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+    if streaming:
+        for key, value in STREAMING_CONF.items():
+            spark.conf.set(key, value)
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -29,12 +29,10 @@ from innflow.operators.offers import typed_offers
 from innflow.operators.quality import drop_null_rows
 from innflow.plans.cleaning import typed_offers_sql
 from innflow.schemas import SILVER_COLUMNS
-from innflow.session import new_workspace
+from innflow.session import STREAMING_CONF, new_workspace
 from innflow.sources.tables import read_table
 
-ROCKSDB_PROVIDER = (
-    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-)
+ROCKSDB_PROVIDER = STREAMING_CONF["spark.sql.streaming.stateStore.providerClass"]
 
 
 def page_stream(
