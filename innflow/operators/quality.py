@@ -201,7 +201,7 @@ def duplicate_stats(df: DataFrame) -> DataFrame:
 class Cleaning:
     """The silver cleaning of one input, decided by one eager null profile.
 
-    Order matters and follows the pipeline: profile once, drop the columns
+    Order matters: profile once, drop the columns
     above the threshold, drop rows null in the columns below it (the profile
     is not recomputed), then remove full-row duplicates, so rows that differ
     only in a dropped column collapse.

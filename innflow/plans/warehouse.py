@@ -390,16 +390,16 @@ def load_gold(lake: Lakehouse, silver: DataFrame | None = None) -> dict[str, int
 
 
 @dataclass
-class PipelineRun:
+class FullRun:
     snapshot: str
     silver: SilverRun
     appended: dict[str, int]
     gold_audit: list
 
 
-def run_pipeline(
+def run_full_load(
     lake: Lakehouse, listing: DataFrame, crawl_pages: DataFrame | Callable[[str], DataFrame]
-) -> PipelineRun:
+) -> FullRun:
     """The full run: newest snapshot -> silver (audited) -> three gold loads -> gold audit.
 
     ``crawl_pages`` is either a table of pages tagged with ``file_path`` or a
@@ -414,18 +414,18 @@ def run_pipeline(
     silver_run = build_silver(lake, typed_offers(pages))
     appended = load_gold(lake)
     gold_audit = audit_database(lake.spark, lake.databases["gold"]).collect()
-    return PipelineRun(path, silver_run, appended, gold_audit)
+    return FullRun(path, silver_run, appended, gold_audit)
 
 
-def run_landing(lake: Lakehouse, landing_dir: str) -> PipelineRun:
+def run_landing(lake: Lakehouse, landing_dir: str) -> FullRun:
     """The full run over a landing folder of crawl documents; only the newest file is read."""
     spark = lake.spark
-    return run_pipeline(
+    return run_full_load(
         lake, list_landing_files(spark, landing_dir), lambda path: read_crawl_documents(spark, path)
     )
 
 
-def run_summary(lake: Lakehouse, run: PipelineRun) -> DataFrame:
+def run_summary(lake: Lakehouse, run: FullRun) -> DataFrame:
     """One row per declared table: rows after the run and rows this run wrote."""
     written = {SILVER.name: run.silver.rows_written, **run.appended}
     rows = [
