@@ -10,7 +10,7 @@ costs at most one row per map task in the shuffle).
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 from innflow.functions.numeric import percent
 
 _N = "__innflow_rows"
+# Name of the row count in group_null_counts.
+ROWS_COLUMN = _N
 
 
 def col_of(name: str) -> Column:
@@ -201,16 +203,15 @@ def duplicate_stats(df: DataFrame) -> DataFrame:
 class Cleaning:
     """The silver cleaning of one input, decided by one eager null profile.
 
-    Order matters: profile once, drop the columns
-    above the threshold, drop rows null in the columns below it (the profile
-    is not recomputed), then remove full-row duplicates, so rows that differ
-    only in a dropped column collapse.
+    Order matters: profile once, drop the columns above the threshold, drop
+    rows null in the columns below it (the profile is not recomputed), then
+    remove full-row duplicates, so rows that differ only in a dropped column
+    collapse.
     """
 
     source: DataFrame
     report: NullReport
     expected_width: int
-    extra: dict = field(default_factory=dict)
 
     @property
     def above(self) -> list[str]:
@@ -247,3 +248,41 @@ def plan_cleaning(df: DataFrame, threshold: float = 10, expected_width: int | No
     """Profile ``df`` once at ``threshold`` percent and plan the cleaning."""
     width = len(df.columns) if expected_width is None else expected_width
     return Cleaning(df, collect_null_report(df, threshold), width)
+
+
+# ---------------------------------------------------------------- cleaning per group
+
+
+def group_null_counts(df: DataFrame, group: str) -> DataFrame:
+    """Per value of ``group``: row count and null count of every other column."""
+    cols = [c for c in df.columns if c != group]
+    return df.groupBy(col_of(group)).agg(
+        F.count(F.lit(1)).alias(_N),
+        *[F.count_if(col_of(c).isNull()).alias(f"c{i}") for i, c in enumerate(cols)],
+    )
+
+
+def clean_within_groups(df: DataFrame, group: str, profiles: DataFrame, threshold: float) -> DataFrame:
+    """The silver cleaning applied to each group separately, in one pass.
+
+    ``profiles`` is :func:`group_null_counts` of ``df`` (one small row per
+    group, broadcast to every task). In each group, a column above the
+    threshold is blanked, which makes rows differing only there equal, as
+    dropping it would; rows null or NaN in a column with some nulls at or
+    below the threshold are removed; then distinct rows are kept per group.
+    Every column stays in the output; blanked ones are null.
+    """
+    cols = [c for c in df.columns if c != group]
+    joined = df.join(F.broadcast(profiles), group)
+    rows = F.col(_N)
+    kept, hit = [], F.lit(False)
+    for i, c in enumerate(cols):
+        nulls = F.col(f"c{i}")
+        above = nulls * F.lit(100) > F.lit(threshold) * rows
+        below = (nulls > 0) & ~above
+        missing = col_of(c).isNull()
+        if _is_floating(df, c):
+            missing = missing | F.isnan(col_of(c))
+        hit = hit | (below & missing)
+        kept.append(F.when(above, F.lit(None)).otherwise(col_of(c)).alias(c))
+    return joined.where(~hit).select(col_of(group), *kept).dropDuplicates()

@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from innflow.operators import quality as q
 from innflow.operators import reports as rep
+from innflow.functions.numeric import checked_int, round_half_away
 from innflow.operators.audit import audit_database
 from innflow.operators.loads import insert_if_absent
 from innflow.operators.offers import typed_offers
@@ -451,28 +452,56 @@ def replay_revenue(
 ) -> DataFrame:
     """Load every eligible snapshot, oldest first, into the revenue table.
 
-    Each file is cleaned on its own (its own profile) and its revenue pairs are
-    appended when absent, as successive scheduled runs would. A file is
-    recorded in the ops log after its load; a restart skips recorded files, and
-    a file whose load finished but was not yet recorded appends nothing when
-    replayed, because the load is insert-if-absent.
+    Each file is cleaned on its own (with its own null profile) and its revenue
+    pairs are appended when absent, as successive scheduled runs would. The
+    crawl is read once: one pass profiles every pending file, a second cleans
+    all of them and computes each file's revenue batch, which is checkpointed
+    (one small row per file and hotel). The loads then run one file at a time
+    from those batches. A file is recorded in the ops log after its load; a
+    restart skips recorded files, and a file whose load finished but was not
+    yet recorded appends nothing when replayed, because the load is
+    insert-if-absent.
     """
     lake.create_if_absent()
     done = loaded_snapshots(lake, REVENUE)
-    for path in snapshots_oldest_first(listing):
-        if path in done:
-            continue
-        pages = spread(crawl_pages.where(F.col("file_path") == F.lit(path)))
-        cleaning = q.plan_cleaning(typed_offers(pages), threshold, len(OFFER_COLUMNS))
-        kept = cleaning.without_sparse_columns
-        _check_required(
-            RequiredCounts(cleaning.report.row_count, {c: 0 for c in REVENUE.required if c in kept.columns}),
-            REVENUE.required,
-            lake.table(REVENUE),
+    pending = [p for p in snapshots_oldest_first(listing) if p not in done]
+    if pending:
+        offers = typed_offers(crawl_pages.where(F.col("file_path").isin(pending)), carry=["file_path"])
+        offers = spread(offers)
+        # One row per pending file: bounded by the snapshot count, kept on the driver.
+        counts = q.group_null_counts(offers, "file_path")
+        profile_rows = counts.collect()
+        profiles = lake.spark.createDataFrame(profile_rows, counts.schema)
+        cleaned = q.clean_within_groups(offers, "file_path", profiles, threshold)
+        batches = (
+            _keys_present_in(cleaned)
+            .groupBy("file_path", *rep.HOTEL_KEYS)
+            .agg(F.sum("room_type_price").alias("price_total"))
+            .select(
+                "file_path",
+                *rep.HOTEL_KEYS,
+                checked_int(round_half_away(F.col("price_total")), "revenue").alias("revenue"),
+            )
+            .checkpoint(eager=True)
         )
-        lake.load_if_absent(REVENUE, rep.hotel_revenue(cleaning.cleaned))
-        entry = lake.spark.createDataFrame(
-            [(REVENUE.name, path)], "target string, path string"
-        ).withColumn("loaded_at", F.current_timestamp())
-        lake.append(SNAPSHOT_LOG, entry)
+        by_path = {r["file_path"]: r for r in profile_rows}
+        columns = [c for c in offers.columns if c != "file_path"]
+        for path in pending:
+            row = by_path.get(path)
+            if row is not None:
+                rows_in = row[q.ROWS_COLUMN]
+                sparse = {
+                    c for i, c in enumerate(columns) if row[f"c{i}"] * 100 > threshold * rows_in
+                }
+                required = {c: 0 for c in REVENUE.required if c not in sparse}
+                _check_required(RequiredCounts(rows_in, required), REVENUE.required, lake.table(REVENUE))
+                lake.load_if_absent(REVENUE, batches.where(F.col("file_path") == F.lit(path)).drop("file_path"))
+            entry = lake.spark.createDataFrame(
+                [(REVENUE.name, path)], "target string, path string"
+            ).withColumn("loaded_at", F.current_timestamp())
+            lake.append(SNAPSHOT_LOG, entry)
     return lake.read(REVENUE)
+
+
+def _keys_present_in(df: DataFrame) -> DataFrame:
+    return df.where(F.col("hotel_id").isNotNull() & F.col("hotel_name").isNotNull())

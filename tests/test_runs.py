@@ -17,3 +17,23 @@ def test_snapshot_replay_matches_sql(spark, sf01):
 
 def test_snapshot_replay_matches_sql_on_odd_tables(spark, odd):
     assert_same_as_sql(runs.snapshot_replay_revenue(spark, odd), odd, runs.SNAPSHOT_REPLAY_REVENUE_SQL)
+
+
+def test_snapshot_replay_resumes_without_loading_a_file_twice(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from innflow.plans import warehouse as wh
+    from innflow.sources.landing import snapshots_oldest_first
+
+    listing = spark.read.parquet(f"{sf01}/landing_files.parquet")
+    pages = spark.read.parquet(f"{sf01}/crawl_pages.parquet")
+    first_two = snapshots_oldest_first(listing)[:2]
+    lake = wh.Lakehouse.fresh(spark, "replay-resume")
+    # The first run stops after the two oldest files.
+    wh.replay_revenue(lake, listing.where(F.col("path").isin(first_two)), pages)
+    assert sorted(wh.loaded_snapshots(lake, wh.REVENUE)) == sorted(first_two)
+    # The restart sees every file and loads only the rest.
+    result = wh.replay_revenue(lake, listing, pages)
+    assert_same_as_sql(result, sf01, runs.SNAPSHOT_REPLAY_REVENUE_SQL)
+    log = lake.read(wh.SNAPSHOT_LOG)
+    assert log.count() == log.select("path").distinct().count() == len(snapshots_oldest_first(listing))
