@@ -16,6 +16,11 @@ from pyspark.sql import DataFrame
 
 
 def insert_if_absent(batch: DataFrame, guard: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Batch rows whose ``keys`` match no guard row."""
+    """Batch rows whose ``keys`` match no guard row.
+
+    The guard is reduced to its distinct keys first (combined map-side), so a
+    key repeated many times in the guard cannot overload one task of the join.
+    """
     keys = list(keys)
-    return batch.join(guard.select(*keys), keys, "left_anti").select(*batch.columns)
+    guard_keys = guard.select(*keys).distinct()
+    return batch.join(guard_keys, keys, "left_anti").select(*batch.columns)

@@ -166,7 +166,9 @@ def stale_revenue(current: DataFrame, stored: DataFrame) -> DataFrame:
 def orphan_pairs(stored: DataFrame, offers: DataFrame) -> DataFrame:
     """Stored (hotel_id, hotel_name) pairs that no offer holds any more, with their row count."""
     stored_pairs = stored.groupBy(*HOTEL_KEYS).agg(F.count(F.lit(1)).alias("stored_rows"))
-    live = offers.select(*HOTEL_KEYS)
+    # One row per live pair (combined map-side), so a hotel holding many
+    # offers does not pile its rows onto one task of the anti join.
+    live = offers.select(*HOTEL_KEYS).distinct()
     return stored_pairs.join(live, HOTEL_KEYS, "left_anti")
 
 
