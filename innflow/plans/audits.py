@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innflow.operators.audit import approx_duplicate_share as approx_share
 from innflow.operators.audit import audit_database
+from innflow.session import new_workspace
 from innflow.sources.tables import read_table, table_path
 
 CRAWL_TABLES = ("crawl_pages", "landing_files")
@@ -21,9 +22,16 @@ SILVER_TABLES = ("silver_offers",)
 GOLD_TABLES = ("gold_revenue", "gold_month_quarter_demand", "gold_rooms_overview")
 
 
-def attach_tables(spark: SparkSession, tables_dir: str, names: Sequence[str], database: str) -> str:
-    """Register folder tables as external tables of ``database`` (created if absent)."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+def attach_tables(
+    spark: SparkSession, tables_dir: str, names: Sequence[str], database: str, location: str | None = None
+) -> str:
+    """Register folder tables as external tables of ``database`` (created if absent).
+
+    The database's own folder (which stays empty) is ``location``, by default a
+    new folder below the shared folder.
+    """
+    where = location or new_workspace(spark, "audit")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{where}'")
     for name in names:
         spark.catalog.createTable(
             f"{database}.{name}", path=table_path(tables_dir, name), source="parquet"
