@@ -21,6 +21,7 @@ One writer per table at a time is assumed.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -49,6 +50,9 @@ from innflow.sources.landing import latest_snapshot_path, list_landing_files, sn
 from innflow.sources.tables import spread
 
 
+log = logging.getLogger(__name__)
+
+
 class SchemaConflict(ValueError):
     """A column exists on both sides of a write with different types."""
 
@@ -322,6 +326,26 @@ class SilverRun:
     def duplicates_removed(self) -> int:
         return self.rows_after_null_drop - self.rows_written
 
+    def null_report_after(self) -> list[tuple[str, int, int, float | None, str]]:
+        """(column, nulls, rows, percent, bucket) of the written rows at threshold 0."""
+        out = []
+        for column, nulls in self.nulls_after.items():
+            pct = 100.0 * nulls / self.rows_written if self.rows_written else None
+            out.append((column, nulls, self.rows_written, pct, "above" if nulls > 0 else "none"))
+        return out
+
+    def row_drop_stats(self) -> dict:
+        pct = 100.0 * self.rows_removed_for_nulls / self.rows_in if self.rows_in else None
+        return {"rows_before": self.rows_in, "rows_after": self.rows_after_null_drop,
+                "rows_removed": self.rows_removed_for_nulls, "pct_removed": pct}
+
+    def duplicate_stats(self) -> dict:
+        before = self.rows_after_null_drop
+        pct = 100.0 * self.duplicates_removed / before if before else None
+        return {"rows_before": before, "rows_after": self.rows_written,
+                "duplicates_removed": self.duplicates_removed, "pct_removed": pct,
+                "has_duplicates": self.duplicates_removed > 0}
+
 
 def build_silver(
     lake: Lakehouse,
@@ -370,6 +394,10 @@ def build_silver(
         rows_written=int(metrics.get("rows", 0)),
         nulls_after={c: int(metrics.get(c, 0)) for c in final.columns},
     )
+    log.info("silver checks: %s", run.checks)
+    log.info("null report before cleaning: above=%s below=%s", run.above, run.below)
+    log.info("row drop: %s; duplicates: %s", run.row_drop_stats(), run.duplicate_stats())
+    log.info("columns with nulls after cleaning: %s", [r[0] for r in run.null_report_after() if r[4] == "above"])
     if audit:
         run.audit = audit_database(lake.spark, lake.databases["silver"]).collect()
     return run

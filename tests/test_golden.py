@@ -151,3 +151,11 @@ def test_nan_is_not_null_but_is_dropped_from_listed_columns(spark):
     counts = {r["column_name"]: r["null_count"] for r in null_profile(df, 50).collect()}
     assert counts == {"a": 1, "b": 0}
     assert drop_null_rows(df, ["a"]).count() == 1
+
+
+def test_silver_run_reports(spark, silver):
+    run, _ = silver
+    assert run.row_drop_stats() == {"rows_before": 12, "rows_after": 10, "rows_removed": 2, "pct_removed": 100 * 2 / 12}
+    assert run.duplicate_stats()["duplicates_removed"] == 1
+    assert run.duplicate_stats()["has_duplicates"] is True
+    assert {r[4] for r in run.null_report_after()} == {"none"}
