@@ -1,4 +1,4 @@
-"""Command line: run the full load, a snapshot replay, or any table-folder job.
+r"""Command line: run the full load, a snapshot replay, or any table-folder job.
 
     spark-submit --py-files innflow.zip innflow/__main__.py full-load \
         --landing s3a://b/landing --warehouse s3a://b/warehouse
