@@ -165,7 +165,13 @@ def duplicate_offer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 #
 # The same results in plain SQL (DuckDB dialect) over a table named
 # crawl_pages; the tests compare the jobs against them. The typing rules are
-# restated here independently of the Spark expressions.
+# restated here independently of the Spark expressions. Instants come out as
+# UTC wall-clock TIMESTAMP values, so no session time zone changes them.
+
+
+def utc_date_sql(ts: str) -> str:
+    """UTC calendar date of a TIMESTAMP (UTC wall clock) or TIMESTAMPTZ value."""
+    return f"(DATE '1970-01-01' + CAST(floor(epoch({ts}) / 86400) AS INTEGER))"
 
 _TRIMMED = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
 _NUMBER = "'^[+-]?[0-9]+(\\.[0-9]+)?$'"
@@ -185,7 +191,7 @@ def _typed_expr(name: str) -> str:
         pattern = "'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}$'"
         return (
             f"CASE WHEN regexp_matches({name}, {pattern}) "
-            f"THEN try_strptime({name}, '%Y-%m-%d %H:%M:%S %z') END"
+            f"THEN CAST(try_strptime({name}, '%Y-%m-%d %H:%M:%S %z') AT TIME ZONE 'UTC' AS TIMESTAMP) END"
         )
     return name
 

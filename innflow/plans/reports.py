@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innflow.operators import reports as rep
 from innflow.operators.loads import insert_if_absent as admit
+from innflow.plans.cleaning import utc_date_sql
 from innflow.sources.tables import read_table
 
 
@@ -139,7 +140,7 @@ SELECT hotel_id, hotel_name,
        CAST(round(avg(room_type_price)) AS INTEGER) AS avg_price,
        CAST(round(avg(room_type_occupancy)) AS INTEGER) AS avg_num_persons,
        CAST(count(crawled_date) AS INTEGER) AS bookings,
-       CAST(round(avg(date_diff('day', CAST(crawled_date AT TIME ZONE 'UTC' AS DATE), checkin_date)))
+       CAST(round(avg(date_diff('day', {utc_date_sql('crawled_date')}, checkin_date)))
             AS INTEGER) AS avg_days_dif
 FROM {source}
 WHERE hotel_id IS NOT NULL AND hotel_name IS NOT NULL AND room_type_breakfast IS NOT NULL

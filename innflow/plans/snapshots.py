@@ -112,7 +112,9 @@ _REASON = """CASE WHEN starts_with(file_name, '_') OR starts_with(file_name, '.'
             WHEN size_bytes <= 0 THEN 'empty' ELSE 'eligible' END"""
 
 LANDING_FILE_LISTING_SQL = f"""
-WITH c AS (SELECT path, modified_at, {_REASON} AS reason FROM landing_files)
+WITH c AS (SELECT path, CAST(modified_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS modified_at,
+                  {_REASON} AS reason
+           FROM landing_files)
 SELECT path, modified_at, reason = 'eligible' AS eligible, reason,
        CASE WHEN reason = 'eligible' THEN
          row_number() OVER (PARTITION BY reason = 'eligible' ORDER BY modified_at DESC, path DESC)

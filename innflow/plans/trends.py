@@ -14,7 +14,7 @@ from innflow.operators import reports as rep
 from innflow.operators.offers import typed_offers
 from innflow.operators.quality import drop_null_rows
 from innflow.operators.ranking import with_positions
-from innflow.plans.cleaning import typed_offers_sql
+from innflow.plans.cleaning import typed_offers_sql, utc_date_sql
 from innflow.plans.snapshots import ELIGIBLE_FILES_SQL
 from innflow.schemas import SILVER_COLUMNS
 from innflow.sources.landing import eligible_files
@@ -49,10 +49,10 @@ def listing_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.price_changes(complete, order)
 
 
-CHECKIN_BEFORE_CRAWL_SQL = """
+CHECKIN_BEFORE_CRAWL_SQL = f"""
 SELECT hotel_id, hotel_name, count(*) AS offers,
-       count(*) FILTER (WHERE checkin_date < CAST(crawled_date AT TIME ZONE 'UTC' AS DATE)) AS early_offers,
-       CAST(count(*) FILTER (WHERE checkin_date < CAST(crawled_date AT TIME ZONE 'UTC' AS DATE)) * 100 AS DOUBLE)
+       count(*) FILTER (WHERE checkin_date < {utc_date_sql('crawled_date')}) AS early_offers,
+       CAST(count(*) FILTER (WHERE checkin_date < {utc_date_sql('crawled_date')}) * 100 AS DOUBLE)
          / count(*) AS early_pct
 FROM silver_offers
 WHERE hotel_id IS NOT NULL AND hotel_name IS NOT NULL

@@ -54,3 +54,24 @@ def test_stream_on_rocksdb_state_store(spark, odd):
         assert_same_as_sql(got.select(*got.columns), odd, streams.STREAM_OFFER_INGEST_SQL)
     finally:
         spark.conf.set(key, previous)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (cleaning.normalize_types, cleaning.NORMALIZE_TYPES_SQL),
+        (reports.rooms_overview, reports.ROOMS_OVERVIEW_SQL),
+    ],
+    ids=["normalize_types", "rooms_overview"],
+)
+def test_sql_statements_do_not_depend_on_their_session_zone(spark, odd, job, sql):
+    assert_same_as_sql(job(spark, odd), odd, sql, time_zone="America/Los_Angeles")
+
+
+def test_landing_listing_sql_gives_utc_wall_clock(spark, odd):
+    from innflow.plans import snapshots
+
+    assert_same_as_sql(
+        snapshots.landing_file_listing(spark, odd), odd, snapshots.LANDING_FILE_LISTING_SQL,
+        time_zone="Asia/Kolkata",
+    )
