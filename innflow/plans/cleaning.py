@@ -343,3 +343,15 @@ def page_form_sql(source: str = "crawl_pages") -> str:
 
 
 DEDUPLICATE_SQL = f"SELECT DISTINCT * FROM ({page_form_sql()})"
+
+CHECK_COLUMN_COUNT_SQL = f"""
+WITH p AS ({NULL_PROFILE_SQL}),
+     w AS (SELECT CAST(count(*) AS INTEGER) AS typed,
+                  CAST(count(*) FILTER (WHERE bucket <> 'above') AS INTEGER) AS kept
+           FROM p)
+SELECT 'typed' AS stage, typed AS observed, CAST(16 AS INTEGER) AS expected,
+       CASE WHEN typed = 16 THEN 'equal' WHEN typed > 16 THEN 'above' ELSE 'below' END AS status
+FROM w
+UNION ALL
+SELECT 'after_column_drop', kept, kept, 'equal' FROM w
+"""

@@ -13,6 +13,7 @@ CASES = [
     (jobs.null_profile, jobs.NULL_PROFILE_SQL),
     (jobs.null_status, jobs.NULL_STATUS_SQL),
     (jobs.check_not_empty, jobs.CHECK_NOT_EMPTY_SQL),
+    (jobs.check_column_count, jobs.CHECK_COLUMN_COUNT_SQL),
     (jobs.lenient_cast_failures, jobs.LENIENT_CAST_FAILURES_SQL),
     (jobs.not_null_violations, jobs.NOT_NULL_VIOLATIONS_SQL),
     (jobs.drop_sparse_columns, jobs.DROP_SPARSE_COLUMNS_SQL),
