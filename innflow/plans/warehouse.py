@@ -26,6 +26,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -362,8 +363,20 @@ def build_silver(
     metrics giving the row-drop and duplicate figures and the post-cleaning
     null report. A required column can only hold nulls after cleaning if the
     profile dropped it as sparse, so the not-null rule is decided before the
-    write from the profile alone.
+    write from the profile alone. The typed offers are persisted (memory,
+    spilling to local disk) for the two passes and released after the write;
+    a lost executor's blocks are recomputed from the crawl.
     """
+    typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _build_silver(lake, typed, threshold, expected_width, audit)
+    finally:
+        typed.unpersist()
+
+
+def _build_silver(
+    lake: Lakehouse, typed: DataFrame, threshold: float, expected_width: int, audit: bool
+) -> SilverRun:
     cleaning = q.plan_cleaning(typed, threshold, expected_width)
     report = cleaning.report
     rows_in = report.row_count
@@ -495,7 +508,7 @@ def replay_revenue(
     pending = [p for p in snapshots_oldest_first(listing) if p not in done]
     if pending:
         offers = typed_offers(crawl_pages.where(F.col("file_path").isin(pending)), carry=["file_path"])
-        offers = spread(offers)
+        offers = spread(offers).persist(StorageLevel.MEMORY_AND_DISK)
         # One row per pending file: bounded by the snapshot count, kept on the driver.
         counts = q.group_null_counts(offers, "file_path")
         profile_rows = counts.collect()
@@ -512,6 +525,7 @@ def replay_revenue(
             )
             .checkpoint(eager=True)
         )
+        offers.unpersist()
         by_path = {r["file_path"]: r for r in profile_rows}
         columns = [c for c in offers.columns if c != "file_path"]
         for path in pending:
