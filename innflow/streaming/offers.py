@@ -28,7 +28,7 @@ from innflow.functions.numeric import checked_int, round_half_away
 from innflow.operators.offers import typed_offers
 from innflow.operators.quality import drop_null_rows
 from innflow.plans.cleaning import typed_offers_sql
-from innflow.schemas import SILVER_COLUMNS
+from innflow.schemas import DOCUMENT_SCHEMA, SILVER_COLUMNS
 from innflow.session import STREAMING_CONF, new_workspace
 from innflow.sources.tables import read_table
 
@@ -46,6 +46,29 @@ def page_stream(
     return reader.schema(schema).parquet(folder)
 
 
+def document_stream(
+    spark: SparkSession, folder: str, file_glob: str = "*.json", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Crawl pages of JSON documents arriving in a landing folder (declared schema).
+
+    Only complete files matching ``file_glob`` are picked up (so '.json.tmp'
+    uploads and markers are ignored); each page carries its document's path
+    as ``file_path``.
+    """
+    reader = (
+        spark.readStream.schema(DOCUMENT_SCHEMA)
+        .option("multiLine", "true")
+        .option("mode", "FAILFAST")
+        .option("pathGlobFilter", file_glob)
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    docs = reader.json(folder)
+    return docs.select(
+        F.col("_metadata.file_path").alias("file_path"), F.explode("root.page").alias("page")
+    ).select("file_path", F.col("page.pageurl").alias("pageurl"), F.col("page.record").alias("record"))
+
+
 def distinct_offers(pages: DataFrame) -> DataFrame:
     """Typed offers in the silver columns, without nulls or NaN, one row per distinct offer."""
     typed = typed_offers(pages).select(*SILVER_COLUMNS)
@@ -113,10 +136,22 @@ class StreamFolders:
         return f"{self.root}/reports/{name}"
 
 
-def ingest(spark: SparkSession, source_folder: str, folders: StreamFolders, file_glob: str = "*.parquet") -> DataFrame:
-    """Run the offer stream over everything available, then return the sink's rows."""
+def ingest(
+    spark: SparkSession,
+    source_folder: str,
+    folders: StreamFolders,
+    file_glob: str = "*.parquet",
+    max_files_per_trigger: int | None = None,
+    documents: bool = False,
+) -> DataFrame:
+    """Run the offer stream over everything available, then return the sink's rows.
+
+    The source is Parquet page tables, or crawl JSON documents when
+    ``documents`` is set. ``max_files_per_trigger`` bounds each micro-batch.
+    """
+    source = document_stream if documents else page_stream
     start_append(
-        distinct_offers(page_stream(spark, source_folder, file_glob)),
+        distinct_offers(source(spark, source_folder, file_glob, max_files_per_trigger)),
         folders.offers,
         folders.checkpoint("offers"),
     ).awaitTermination()

@@ -46,3 +46,31 @@ def test_restart_and_late_copies_add_nothing(spark, sf001):
     assert normalized(revenue.collect()) == normalized(batch.collect())
     assert revenue.count() >= n1
     assert got.groupBy(*got.columns).count().where(F.col("count") > 1).count() == 0
+
+
+def test_document_stream_matches_a_batch_read(spark):
+    import json
+    import os
+
+    from innflow.sources.feed import read_crawl_documents
+
+    landing = tempfile.mkdtemp(prefix="innflow-doc-stream-")
+    # Made-up crawl documents: two complete files, one partial upload that must be ignored.
+    def page(uid, price):
+        room = {"room_type_breakfast": "yes", "room_type_cancellation": "free", "room_type_name": "Double",
+                "room_type_occupancy": 2, "room_type_price": price}
+        record = {"uniq_id": uid, "hotel_id": "7", "hotel_name": "Alder", "review_count": None,
+                  "rating_count": None, "default_rank": None, "price_rank": None, "ota": "demo",
+                  "checkin_date": "2019-06-30", "crawled_date": "2019-06-01 12:00:00 +0000",
+                  "room_type": [room, room]}
+        return {"pageurl": f"https://example.test/{uid}", "record": record}
+
+    for name, pages in [("a.json", [page("u1", "100.00")]), ("b.json", [page("u2", "80.50"), page("u1", "100.00")]),
+                        ("c.json.tmp", [page("u9", "1.00")])]:
+        with open(os.path.join(landing, name), "w") as fh:
+            json.dump({"root": {"page": pages}}, fh, indent=2)
+    folders = streams.StreamFolders(tempfile.mkdtemp(prefix="innflow-doc-out-"))
+    got = streams.ingest(spark, landing, folders, "*.json", max_files_per_trigger=1, documents=True)
+    want = streams.distinct_offers(read_crawl_documents(spark, [os.path.join(landing, "a.json"), os.path.join(landing, "b.json")]))
+    assert normalized(got.collect()) == normalized(want.collect())
+    assert got.count() == 2
