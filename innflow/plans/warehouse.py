@@ -45,7 +45,7 @@ from innflow.schemas import (
     ROOMS_SCHEMA,
     SILVER_TABLE_SCHEMA,
 )
-from innflow.session import new_workspace
+from innflow.session import new_workspace, shared_dir
 from innflow.sources.feed import read_crawl_documents
 from innflow.sources.landing import latest_snapshot_path, list_landing_files, snapshots_oldest_first
 from innflow.sources.tables import spread
@@ -504,6 +504,7 @@ def replay_revenue(
     insert-if-absent.
     """
     lake.create_if_absent()
+    shared_dir(lake.spark)  # the per-file batches are checkpointed to the shared folder
     done = loaded_snapshots(lake, REVENUE)
     pending = [p for p in snapshots_oldest_first(listing) if p not in done]
     if pending:
