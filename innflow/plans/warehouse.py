@@ -88,6 +88,10 @@ SNAPSHOT_LOG = TableSpec(
     required=(),
 )
 
+# Largest number of small rows (per-file profiles) sent to every task as a
+# broadcast; beyond it the join runs as a shuffle join.
+MAX_BROADCAST_ROWS = 100_000
+
 # Gold report of each gold table, computed from silver offers.
 GOLD_REPORTS: dict[TableSpec, Callable[[DataFrame], DataFrame]] = {
     REVENUE: rep.hotel_revenue,
@@ -514,7 +518,9 @@ def replay_revenue(
         counts = q.group_null_counts(offers, "file_path")
         profile_rows = counts.collect()
         profiles = lake.spark.createDataFrame(profile_rows, counts.schema)
-        cleaned = q.clean_within_groups(offers, "file_path", profiles, threshold)
+        cleaned = q.clean_within_groups(
+            offers, "file_path", profiles, threshold, broadcast=len(profile_rows) <= MAX_BROADCAST_ROWS
+        )
         batches = (
             _keys_present_in(cleaned)
             .groupBy("file_path", *rep.HOTEL_KEYS)

@@ -37,3 +37,15 @@ def test_snapshot_replay_resumes_without_loading_a_file_twice(spark, sf01):
     assert_same_as_sql(result, sf01, runs.SNAPSHOT_REPLAY_REVENUE_SQL)
     log = lake.read(wh.SNAPSHOT_LOG)
     assert log.count() == log.select("path").distinct().count() == len(snapshots_oldest_first(listing))
+
+
+def test_per_file_cleaning_without_broadcast_gives_the_same_rows(spark, odd):
+    from innflow.operators import quality as q
+    from innflow.operators.offers import typed_offers
+
+    offers = typed_offers(spark.read.parquet(f"{odd}/crawl_pages.parquet"), carry=["file_path"])
+    counts = q.group_null_counts(offers, "file_path")
+    profiles = spark.createDataFrame(counts.collect(), counts.schema)
+    by_broadcast = q.clean_within_groups(offers, "file_path", profiles, 10, broadcast=True)
+    by_shuffle = q.clean_within_groups(offers, "file_path", profiles, 10, broadcast=False)
+    assert sorted(map(tuple, by_broadcast.collect()), key=str) == sorted(map(tuple, by_shuffle.collect()), key=str)
