@@ -4,10 +4,14 @@ The stream reuses the batch operators. Offers are flattened and typed,
 projected to the fixed silver columns (a stream has no up-front null
 profile), offers with a null or NaN in any of them are dropped, and one row
 is kept per distinct offer for the whole life of the stream, however far
-apart the copies arrive. That deduplication keeps every distinct offer in
-state, keyed by all twelve columns and spread over the shuffle partitions;
-on a cluster, run it with the RocksDB state store so the state lives on
-local disk instead of the JVM heap.
+apart the copies arrive. Deduplication runs in two stateful steps: first per
+offer and input-partition bucket, so the copies of one very frequent offer
+are spread over as many tasks as there are buckets, then per offer, which
+then sees at most one copy per bucket. The second step alone decides what is
+kept; the first only spreads the work. State holds the distinct offers (and
+their bucket pairs), keyed by all twelve columns and spread over the shuffle
+partitions; on a cluster, run it with the RocksDB state store so the state
+lives on local disk instead of the JVM heap.
 
 Progress and state live in checkpoint folders, and the offer sink is
 Spark's file sink, whose commit log makes every micro-batch land exactly
@@ -69,10 +73,25 @@ def document_stream(
     ).select("file_path", F.col("page.pageurl").alias("pageurl"), F.col("page.record").alias("record"))
 
 
-def distinct_offers(pages: DataFrame) -> DataFrame:
-    """Typed offers in the silver columns, without nulls or NaN, one row per distinct offer."""
-    typed = typed_offers(pages).select(*SILVER_COLUMNS)
-    return drop_null_rows(typed, SILVER_COLUMNS).dropDuplicates()
+# Input-partition buckets over which copies of one offer are first spread.
+SALT_BUCKETS = 32
+
+
+def distinct_offers(pages: DataFrame, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Typed offers in the silver columns, without nulls or NaN, one row per distinct offer.
+
+    With ``salt_buckets`` above 1 the copies are first reduced per input
+    partition bucket (see the module notes); 0 or 1 deduplicates in one step.
+    """
+    typed = drop_null_rows(typed_offers(pages).select(*SILVER_COLUMNS), SILVER_COLUMNS)
+    if salt_buckets > 1:
+        bucket = F.pmod(F.spark_partition_id(), F.lit(salt_buckets))
+        typed = (
+            typed.withColumn("__bucket", bucket)
+            .dropDuplicates([*SILVER_COLUMNS, "__bucket"])
+            .drop("__bucket")
+        )
+    return typed.dropDuplicates()
 
 
 def running_revenue(offers: DataFrame) -> DataFrame:

@@ -74,3 +74,31 @@ def test_document_stream_matches_a_batch_read(spark):
     want = streams.distinct_offers(read_crawl_documents(spark, [os.path.join(landing, "a.json"), os.path.join(landing, "b.json")]))
     assert normalized(got.collect()) == normalized(want.collect())
     assert got.count() == 2
+
+
+def test_hot_offer_copies_across_many_files_are_kept_once(spark, sf001, capsys):
+    pages = spark.read.parquet(f"{sf001}/crawl_pages.parquet")
+    hot = pages.where(F.col("record.hotel_id") == "1000001").limit(3)
+    source = tempfile.mkdtemp(prefix="innflow-hot-src-")
+    # Made-up arrivals: the same three pages copied into every one of six files.
+    for i in range(6):
+        part = pages.sample(fraction=0.2, seed=i).unionByName(
+            hot.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50)))).drop("copy")
+        )
+        part.repartition(3).write.parquet(f"{source}/arrival={i}")
+    everything = spark.read.parquet(source).drop("arrival")
+    want = normalized(streams.distinct_offers(everything, salt_buckets=0).collect())
+    for buckets in (0, 8):
+        folders = streams.StreamFolders(tempfile.mkdtemp(prefix="innflow-hot-out-"))
+        start = streams.start_append(
+            streams.distinct_offers(streams.page_stream(spark, source, max_files_per_trigger=4), buckets),
+            folders.offers,
+            folders.checkpoint("offers"),
+        )
+        start.awaitTermination()
+        got = spark.read.parquet(folders.offers)
+        assert normalized(got.collect()) == want
+        capsys.readouterr()
+        start.explain()
+        steps = capsys.readouterr().out.count("StreamingDeduplicate")
+        assert steps == (2 if buckets > 1 else 1)
