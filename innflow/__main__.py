@@ -52,7 +52,7 @@ def parse(argv: list[str]) -> argparse.Namespace:
     replay = sub.add_parser("replay", help="load every snapshot of a table folder, oldest first")
     replay.add_argument("--tables", required=True)
     replay.add_argument("--warehouse", required=True)
-    job = sub.add_parser("job", help="run one table-folder job and write its result as Parquet")
+    job = sub.add_parser("job", help="run one table-folder job and write its result to a new Parquet folder")
     job.add_argument("name", choices=sorted(table_jobs()))
     job.add_argument("--tables", required=True)
     job.add_argument("--out", required=True)
@@ -74,7 +74,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
         )
         summary = {"revenue_rows": revenue.count()}
     else:
-        table_jobs()[args.name](spark, args.tables).write.mode("overwrite").parquet(args.out)
+        # The output folder must not exist yet: nothing already there is replaced.
+        table_jobs()[args.name](spark, args.tables).write.mode("errorifexists").parquet(args.out)
         summary = {"job": args.name, "out": args.out}
     print(json.dumps(summary))
     return summary

@@ -8,9 +8,9 @@ table format would enforce are enforced here, before data moves:
 * required columns (``hotel_id``, ``hotel_name``) are never null: an
   overwrite is refused before any file is touched, and an append fails inside
   its own job, whose output is only committed when every task succeeds;
-* an overwrite writes a complete new copy next to the current one and then
+* an overwrite writes a complete new version in a folder of its own and then
   switches the table to it in the catalog, so readers never see a half-written
-  table and a failed write changes nothing;
+  table and a failed write changes nothing; no file is ever deleted;
 * an overwrite keeps the table's existing columns, adds new ones at the end,
   fills columns the new rows lack with null, and refuses a type change;
 * gold tables only grow: a load appends rows whose key is absent and never
@@ -21,6 +21,7 @@ One writer per table at a time is assumed.
 
 from __future__ import annotations
 
+import datetime
 import logging
 import uuid
 from collections.abc import Callable, Sequence
@@ -209,7 +210,7 @@ class Lakehouse:
                 cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
                 self.spark.sql(
                     f"CREATE TABLE IF NOT EXISTS {self.table(spec)} ({cols}) USING parquet "
-                    f"LOCATION '{self.location(spec)}__a'"
+                    f"LOCATION '{self.location(spec)}'"
                 )
 
     def declared_layout(self, specs: Sequence[TableSpec] = DECLARED_TABLES) -> DataFrame:
@@ -246,20 +247,21 @@ class Lakehouse:
                 return row["data_type"].rstrip("/")
         raise RuntimeError(f"{self.table(spec)} has no location")
 
-    def _standby_location(self, spec: TableSpec) -> str:
-        """The one of the table's two data folders it does not read from now."""
-        base = self.location(spec)
-        return f"{base}__b" if self.current_location(spec).endswith("__a") else f"{base}__a"
+    def _new_version_location(self, spec: TableSpec) -> str:
+        """A folder no table version has used, next to the table's other versions."""
+        stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S")
+        return f"{self.location(spec)}__v{stamp}_{uuid.uuid4().hex[:8]}"
 
     def overwrite(self, spec: TableSpec, rows: DataFrame, counts: RequiredCounts | None = None) -> None:
         """Replace the table's rows, merging schemas; all checks run before any change.
 
-        The new rows are written to the table's standby folder while readers
-        keep the current one; only after the write has committed does the
-        catalog switch the table to it. A failed or interrupted write leaves
-        the table as it was. ``counts`` may carry required-column null counts
-        already known from an earlier pass; otherwise one aggregate computes
-        them.
+        The new rows are written as a complete new version in a folder of its
+        own while readers keep the current one; only after that write has
+        committed does the catalog switch the table to it. A failed or
+        interrupted write leaves the table as it was. Earlier versions stay in
+        their folders (nothing is deleted). ``counts`` may carry
+        required-column null counts already known from an earlier pass;
+        otherwise one aggregate computes them.
         """
         name = self.table(spec)
         current = self.read(spec).schema if self.exists(spec) else spec.schema
@@ -267,13 +269,13 @@ class Lakehouse:
         _check_required(counts or count_required(rows, spec.required), spec.required, name)
         if not self.exists(spec):
             self.create_if_absent([spec])
-        standby = self._standby_location(spec)
-        align(rows, merged).write.mode("overwrite").format("parquet").save(standby)
+        version = self._new_version_location(spec)
+        align(rows, merged).write.mode("errorifexists").format("parquet").save(version)
         added = [f for f in merged.fields if f.name not in current.fieldNames()]
         if added:
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{standby}'")
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
         self.spark.catalog.refreshTable(name)
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:

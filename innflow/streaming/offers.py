@@ -17,7 +17,9 @@ Progress and state live in checkpoint folders, and the offer sink is
 Spark's file sink, whose commit log makes every micro-batch land exactly
 once: a stopped stream restarted with the same folders neither loses nor
 repeats an offer. The running reports read the committed offers as a stream
-of their own and rewrite their complete result on every micro-batch.
+of their own and append the rows each micro-batch changed to a change log;
+their current state is the latest row per key. Nothing is ever rewritten or
+deleted.
 """
 
 from __future__ import annotations
@@ -125,19 +127,34 @@ def start_append(df: DataFrame, path: str, checkpoint: str, available_now: bool
     return writer.start()
 
 
-def start_complete_table(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep a Parquet folder equal to a streaming aggregate's complete result."""
+def start_change_log(
+    df: DataFrame, path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Append every changed row of a streaming aggregate, tagged with its micro-batch id.
 
-    def rewrite(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+    Nothing is rewritten or deleted. A micro-batch replayed after a failure
+    appends the same rows again under the same id, which
+    :func:`latest_rows` reads as one.
+    """
+
+    def append_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
 
-    writer = df.writeStream.outputMode("complete").foreachBatch(rewrite)
+    writer = df.writeStream.outputMode("update").foreachBatch(append_changes)
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The current state of a change log: per key, the row of the latest micro-batch."""
+    log = spark.read.parquet(path)
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("latest")
+    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col("latest")[c].alias(c) for c in values])
+
+
 @dataclass(frozen=True)
 class StreamFolders:
     """Sink and checkpoint folders of the offer stream and its reports."""
@@ -183,12 +200,14 @@ def offers_stream(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     return spark.readStream.schema(schema).parquet(folders.offers)
 
 
-def maintain_report(spark: SparkSession, folders: StreamFolders, name: str, build) -> DataFrame:
+def maintain_report(
+    spark: SparkSession, folders: StreamFolders, name: str, build, keys: list[str]
+) -> DataFrame:
     """Bring a running report up to date with the committed offers; return its rows."""
-    start_complete_table(
+    start_change_log(
         build(offers_stream(spark, folders)), folders.report(name), folders.checkpoint(name)
     ).awaitTermination()
-    return spark.read.parquet(folders.report(name))
+    return latest_rows(spark, folders.report(name), keys)
 
 
 # ---------------------------------------------------------------- jobs
@@ -209,18 +228,18 @@ def stream_hotel_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running revenue per hotel over the streamed distinct offers."""
     folders = _crawl_stream_folders(spark, tables_dir, "stream-revenue")
     ingest(spark, tables_dir, folders, "crawl_pages.parquet")
-    return maintain_report(spark, folders, "hotel_revenue", running_revenue).select(
-        "hotel_id", "hotel_name", "revenue"
-    )
+    return maintain_report(
+        spark, folders, "hotel_revenue", running_revenue, ["hotel_id", "hotel_name"]
+    ).select("hotel_id", "hotel_name", "revenue")
 
 
 def stream_monthly_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running offer count per hotel and check-in month over the streamed distinct offers."""
     folders = _crawl_stream_folders(spark, tables_dir, "stream-monthly")
     ingest(spark, tables_dir, folders, "crawl_pages.parquet")
-    return maintain_report(spark, folders, "monthly_bookings", running_monthly_bookings).select(
-        "hotel_id", "hotel_name", "month", "bookings"
-    )
+    return maintain_report(
+        spark, folders, "monthly_bookings", running_monthly_bookings, ["hotel_id", "hotel_name", "month"]
+    ).select("hotel_id", "hotel_name", "month", "bookings")
 
 
 # ---------------------------------------------------------------- SQL statements

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from innflow.streaming import offers as streams
 
+KEYS = ["hotel_id", "hotel_name"]
+
 
 def test_ingest_matches_sql(spark, odd):
     assert_same_as_sql(streams.stream_offer_ingest(spark, odd), odd, streams.STREAM_OFFER_INGEST_SQL)
@@ -32,7 +34,7 @@ def test_restart_and_late_copies_add_nothing(spark, sf001):
     first, second = pages.randomSplit([0.5, 0.5], seed=7)
     first.write.parquet(f"{source}/batch=1")
     streams.ingest(spark, source, folders)
-    revenue_1 = streams.maintain_report(spark, folders, "revenue", streams.running_revenue)
+    revenue_1 = streams.maintain_report(spark, folders, "revenue", streams.running_revenue, KEYS)
     n1 = revenue_1.count()
     # Restart with nothing new: nothing is added.
     assert streams.ingest(spark, source, folders).count() == spark.read.parquet(folders.offers).count()
@@ -41,7 +43,7 @@ def test_restart_and_late_copies_add_nothing(spark, sf001):
     got = streams.ingest(spark, source, folders)
     want = streams.distinct_offers(pages)
     assert normalized(got.collect()) == normalized(want.collect())
-    revenue = streams.maintain_report(spark, folders, "revenue", streams.running_revenue)
+    revenue = streams.maintain_report(spark, folders, "revenue", streams.running_revenue, KEYS)
     batch = streams.running_revenue(want)
     assert normalized(revenue.collect()) == normalized(batch.collect())
     assert revenue.count() >= n1
@@ -102,3 +104,15 @@ def test_hot_offer_copies_across_many_files_are_kept_once(spark, sf001, capsys):
         start.explain()
         steps = capsys.readouterr().out.count("StreamingDeduplicate")
         assert steps == (2 if buckets > 1 else 1)
+
+
+def test_change_log_reads_as_the_latest_row_per_key(spark):
+    path = tempfile.mkdtemp(prefix="innflow-log-") + "/log"
+    rows = [
+        (1, "A", 10, 0), (2, "B", 5, 0),
+        (1, "A", 12, 1), (1, "A", 12, 1),  # batch 1 appended twice, as after a replay
+        (2, "B", 7, 2),
+    ]
+    spark.createDataFrame(rows, "hotel_id int, hotel_name string, revenue int, batch_id bigint").write.parquet(path)
+    got = sorted(tuple(r) for r in streams.latest_rows(spark, path, KEYS).collect())
+    assert got == [(1, "A", 12), (2, "B", 7)]

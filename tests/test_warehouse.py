@@ -141,3 +141,14 @@ def test_documents_read_with_inferred_schema_give_the_same_offers(spark):
     declared = typed_offers(read_crawl_documents(spark, landing))
     inferred = typed_offers(read_crawl_documents(spark, landing, infer_schema=True))
     assert sorted(map(tuple, declared.collect())) == sorted(map(tuple, inferred.collect()))
+
+
+def test_overwrite_keeps_earlier_versions_in_place(spark):
+    lake = _lake(spark, "versions")
+    first = spark.createDataFrame([(1, "A", 5)], "hotel_id int, hotel_name string, revenue int")
+    lake.overwrite(wh.REVENUE, first)
+    first_location = lake.current_location(wh.REVENUE)
+    lake.overwrite(wh.REVENUE, spark.createDataFrame([(2, "B", 6)], "hotel_id int, hotel_name string, revenue int"))
+    assert lake.current_location(wh.REVENUE) != first_location
+    assert [tuple(r) for r in spark.read.parquet(first_location).collect()] == [(1, "A", 5)]
+    assert [tuple(r) for r in lake.read(wh.REVENUE).collect()] == [(2, "B", 6)]
