@@ -258,3 +258,23 @@ def price_changes(offers_by_file: DataFrame, file_order: DataFrame) -> DataFrame
         previous.alias("previous_mean_price"),
         (F.col("mean_price") - previous).alias("price_change"),
     )
+
+
+def name_history(offers_by_file: DataFrame, file_order: DataFrame) -> DataFrame:
+    """Per exact (hotel_id, hotel_name): first and last snapshot holding it, and how often.
+
+    Offers are first counted per pair and snapshot (combined map-side), so a
+    hotel with many offers sends one partial row per task and snapshot.
+    """
+    per_file = (
+        _keys_present(offers_by_file, HOTEL_KEYS)
+        .groupBy(*HOTEL_KEYS, "file_path")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(file_order.select("file_path", "snapshot_rank"), "file_path")
+    )
+    return per_file.groupBy(*HOTEL_KEYS).agg(
+        F.min_by("file_path", "snapshot_rank").alias("first_snapshot"),
+        F.max_by("file_path", "snapshot_rank").alias("last_snapshot"),
+        F.count(F.lit(1)).alias("snapshots"),
+        F.sum("n").cast("bigint").alias("offers"),
+    )

@@ -21,6 +21,15 @@ from innflow.sources.landing import eligible_files
 from innflow.sources.tables import read_table
 
 
+def _snapshot_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    listing = read_table(spark, tables_dir, "landing_files")
+    return with_positions(
+        eligible_files(listing).select(F.col("path").alias("file_path"), "modified_at"),
+        [F.col("modified_at").asc(), F.col("file_path").asc()],
+        "snapshot_rank",
+    )
+
+
 def checkin_before_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hotel: silver offers whose check-in precedes the crawl date, and their share."""
     return rep.checkin_before_crawl(read_table(spark, tables_dir, "silver_offers"))
@@ -37,16 +46,21 @@ def listing_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     Offers are typed, restricted to the silver columns and to complete rows,
     and counted once per snapshot and distinct offer.
     """
-    listing = read_table(spark, tables_dir, "landing_files")
-    order = with_positions(
-        eligible_files(listing).select(F.col("path").alias("file_path"), "modified_at"),
-        [F.col("modified_at").asc(), F.col("file_path").asc()],
-        "snapshot_rank",
-    )
     pages = read_table(spark, tables_dir, "crawl_pages", spread_out=True)
     offers = typed_offers(pages, carry=["file_path"]).select("file_path", *SILVER_COLUMNS)
     complete = drop_null_rows(offers, SILVER_COLUMNS).dropDuplicates()
-    return rep.price_changes(complete, order)
+    return rep.price_changes(complete, _snapshot_order(spark, tables_dir))
+
+
+def hotel_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exact hotel id and name: the first and last eligible snapshot whose typed offers carry it.
+
+    Follows renames and spelling variants across crawls; ``snapshots`` counts
+    the files holding the pair and ``offers`` its typed offers in them.
+    """
+    pages = read_table(spark, tables_dir, "crawl_pages", spread_out=True)
+    offers = typed_offers(pages, carry=["file_path"]).select("file_path", "hotel_id", "hotel_name")
+    return rep.name_history(offers, _snapshot_order(spark, tables_dir))
 
 
 CHECKIN_BEFORE_CRAWL_SQL = f"""
@@ -78,3 +92,18 @@ FROM g JOIN files ON g.file_path = files.file_path
 WINDOW w AS (PARTITION BY hotel_id, hotel_name, room_type_breakfast, room_type_cancellation, room_type_name
              ORDER BY snapshot_rank)
 """
+
+HOTEL_NAME_HISTORY_SQL = f"""
+WITH files AS (SELECT path AS file_path, row_number() OVER (ORDER BY modified_at, path) AS snapshot_rank
+               FROM ({ELIGIBLE_FILES_SQL})),
+     o AS (SELECT file_path, hotel_id, hotel_name FROM ({typed_offers_sql(("file_path",))})
+           WHERE hotel_id IS NOT NULL AND hotel_name IS NOT NULL),
+     g AS (SELECT o.file_path, snapshot_rank, hotel_id, hotel_name, count(*) AS n
+           FROM o JOIN files ON o.file_path = files.file_path GROUP BY ALL)
+SELECT hotel_id, hotel_name,
+       arg_min(file_path, snapshot_rank) AS first_snapshot,
+       arg_max(file_path, snapshot_rank) AS last_snapshot,
+       count(*) AS snapshots,
+       CAST(sum(n) AS BIGINT) AS offers
+FROM g GROUP BY hotel_id, hotel_name
+"""

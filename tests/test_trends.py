@@ -40,3 +40,9 @@ def test_price_quartiles_are_within_rank_error(spark, sf01):
             target = q * n
             slack = n / 10000 + 1
             assert lo - slack <= target <= hi + slack
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_hotel_name_history_matches_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    assert_same_as_sql(trends.hotel_name_history(spark, path), path, trends.HOTEL_NAME_HISTORY_SQL)
