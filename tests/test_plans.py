@@ -36,6 +36,8 @@ LAZY_JOBS = [
     audits.approx_duplicate_share,
     trends.checkin_before_crawl,
     trends.hotel_price_quantiles,
+    trends.hotel_name_history,
+    trends.listing_price_changes,
 ]
 
 
