@@ -130,7 +130,7 @@ def copy_groups(docs: DataFrame, rows: DataFrame, is_stored: Column, folder: str
     groups = docs.sparkSession.read.schema(figures.schema).parquet(f"{folder}/groups")
     return groups.join(_compared(docs, groups), "digest").select(
         "digest",
-        F.when(F.col("texts") == 1, F.col("copies"))
+        F.when(F.col("equal"), F.col("copies"))
         .otherwise(F.raise_error(F.lit("different texts share a SHA-256 digest")).cast("long"))
         .alias("copies"),
         "last_id",
@@ -138,14 +138,17 @@ def copy_groups(docs: DataFrame, rows: DataFrame, is_stored: Column, folder: str
 
 
 def _compared(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """How many different texts each shared digest has, by comparing their bytes."""
+    """The least and the greatest text of each shared digest, in byte order.
+
+    Each task first brings its copies of a text down to one, so a very frequent text moves
+    once for each task. The join is a merge join at every size, since neither side has a bound.
+    """
     texts = with_digest(docs.select("text"), keep_text=True).select(F.col(DIGEST).alias("digest"), "_normal_text")
     return (
-        texts.join(groups.select("digest"), "digest", "left_semi")
-        .groupBy("digest", "_normal_text")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .groupBy("digest")
-        .agg(F.count(F.lit(1)).alias("texts"))
+        texts.groupBy("digest")
+        .agg(F.min("_normal_text").alias("least"), F.max("_normal_text").alias("greatest"))
+        .join(groups.select("digest").hint("merge"), "digest", "left_semi")
+        .select("digest", (F.col("least") == F.col("greatest")).alias("equal"))
     )
 
 
