@@ -192,7 +192,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
         .write.parquet(f"{folder}/keepers")
     )
     keepers = spark.read.parquet(f"{folder}/keepers")
-    tagged = with_digest(docs).join(keepers, DIGEST, "left")
+    tagged = with_digest(docs).join(keepers.hint("merge"), DIGEST, "left")
     stays = tagged.filter(
         F.col("_repeats").isNull() | (F.col("_repeats") == 1) & F.col("doc_id").eqNullSafe(F.col("_keep_id"))
     )

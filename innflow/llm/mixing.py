@@ -127,7 +127,7 @@ def take_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame
     )
     return (
         docs.withColumn("_place", _place())
-        .join(taken, "_place")
+        .join(taken.hint("merge"), "_place")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
         .select(*docs.columns)
     )
