@@ -3,6 +3,7 @@ r"""Command line: run the full load, a snapshot replay, or any table-folder job.
     spark-submit --py-files innflow.zip innflow/__main__.py full-load \
         --landing s3a://b/landing --warehouse s3a://b/warehouse
     python -m innflow replay --tables /data/tables --warehouse /data/warehouse
+    python -m innflow audit --database gold
     python -m innflow job hotel_revenue --tables /data/tables --out /data/out/hotel_revenue
 
 Writing needs ``spark.checkpoint.dir`` to name a folder the whole cluster shares.
@@ -16,6 +17,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from innflow.operators.audit import audit_database
 from innflow.plans import audits, cleaning, reports, runs, snapshots, trends
 from innflow.plans import warehouse as wh
 from innflow.session import apply_recommended_conf
@@ -52,6 +54,8 @@ def parse(argv: list[str]) -> argparse.Namespace:
     replay = sub.add_parser("replay", help="load every snapshot of a table folder, oldest first")
     replay.add_argument("--tables", required=True)
     replay.add_argument("--warehouse", required=True)
+    audit = sub.add_parser("audit", help="nulls and repeated rows of every table of a catalog database")
+    audit.add_argument("--database", required=True)
     job = sub.add_parser("job", help="run one table-folder job and write its result to a new Parquet folder")
     job.add_argument("name", choices=sorted(table_jobs()))
     job.add_argument("--tables", required=True)
@@ -73,6 +77,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
             lake, read_table(spark, args.tables, "landing_files"), read_table(spark, args.tables, "crawl_pages")
         )
         summary = {"revenue_rows": revenue.count()}
+    elif args.command == "audit":
+        summary = {"database": args.database, "findings": [r.asDict() for r in audit_database(spark, args.database).collect()]}
     else:
         # The output folder must not exist yet: nothing already there is replaced.
         table_jobs()[args.name](spark, args.tables).write.mode("errorifexists").parquet(args.out)

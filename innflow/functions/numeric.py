@@ -25,11 +25,17 @@ def checked_int(c: Column, what: str) -> Column:
     ).otherwise(c).cast("int")
 
 
+def price_sum(column: str) -> Column:
+    """The sum of a price column as DOUBLE, the same in whatever order the rows arrive.
+
+    Binary fractions added up in another order can differ in the last digits, and so round
+    another way. Counted in units of 2**-30, which prices are whole multiples of, they add up
+    exactly.
+    """
+    unit = F.lit(float(2**30))
+    return F.sum((F.col(column).cast("double") * unit).try_cast("decimal(28,0)")).cast("double") / unit
+
+
 def percent(part: Column, whole: Column) -> Column:
     """100 * part / whole as DOUBLE; null when whole is 0."""
     return F.when(whole != 0, (part * F.lit(100)).cast("double") / whole)
-
-
-def is_null_or_nan(c: Column, is_floating: bool) -> Column:
-    """True when a value is null, or NaN for floating-point columns."""
-    return (c.isNull() | F.isnan(c)) if is_floating else c.isNull()

@@ -61,6 +61,11 @@ def width_status(observed: int, expected: int) -> str:
     return "above" if observed > expected else "below"
 
 
+def check_width(df: DataFrame, expected: int) -> tuple[int, int, str]:
+    """Column count, expected count and whether it is equal, above or below; reads no rows."""
+    return len(df.columns), expected, width_status(len(df.columns), expected)
+
+
 # ---------------------------------------------------------------- null profile
 
 
@@ -263,21 +268,20 @@ def group_null_counts(df: DataFrame, group: str) -> DataFrame:
 
 
 def clean_within_groups(
-    df: DataFrame, group: str, profiles: DataFrame, threshold: float, broadcast: bool = True
+    df: DataFrame, group: str, profiles: DataFrame, threshold: float
 ) -> DataFrame:
     """The silver cleaning applied to each group separately, in one pass.
 
     ``profiles`` is :func:`group_null_counts` of ``df`` (one small row per
-    group). It is broadcast to every task when ``broadcast`` is set (the
-    caller has checked its size); otherwise the planner joins by shuffle and
-    adaptive execution splits a group holding many rows. In each group, a column above the
+    group); adaptive execution chooses the join and splits a group holding many
+    rows. In each group, a column above the
     threshold is blanked, which makes rows differing only there equal, as
     dropping it would; rows null or NaN in a column with some nulls at or
     below the threshold are removed; then distinct rows are kept per group.
     Every column stays in the output; blanked ones are null.
     """
     cols = [c for c in df.columns if c != group]
-    joined = df.join(F.broadcast(profiles) if broadcast else profiles, group)
+    joined = df.join(profiles, group)
     rows = F.col(_N)
     kept, hit = [], F.lit(False)
     for i, c in enumerate(cols):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innflow.functions.calendar import month_quarter_label, quarter_label, utc_date, year_month
-from innflow.functions.numeric import checked_int, round_half_away
+from innflow.functions.numeric import checked_int, price_sum, round_half_away
 from innflow.operators.ranking import with_positions
 
 HOTEL_KEYS = ["hotel_id", "hotel_name"]
@@ -32,7 +32,7 @@ def revenue_totals(offers: DataFrame) -> DataFrame:
     totals = (
         _keys_present(offers, HOTEL_KEYS)
         .groupBy(*HOTEL_KEYS)
-        .agg(F.sum("room_type_price").alias("price_total"))
+        .agg(price_sum("room_type_price").alias("price_total"))
     )
     return totals.withColumn(
         "revenue", checked_int(round_half_away(F.col("price_total")), "revenue")

@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innflow.functions.numeric import percent, round_half_away
+from innflow.functions.numeric import percent, price_sum, round_half_away
 from innflow.operators import offers as off
 from innflow.operators.quality import row_multiplicity
 from innflow.plans.cleaning import page_form_sql, typed_offers_sql
 from innflow.schemas import OFFER_COLUMNS
 from innflow.sources.feed import page_form
 from innflow.sources.landing import classify_landing_files, latest_snapshot_path
-from innflow.sources.tables import read_table, spread
+from innflow.sources.tables import read_table
 
 
 def landing_file_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def landing_file_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_snapshot_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw pages of the newest eligible crawl file only (filter reaches the scan)."""
     path = latest_snapshot_path(read_table(spark, tables_dir, "landing_files"))
-    return spread(read_table(spark, tables_dir, "crawl_pages").where(F.col("file_path") == F.lit(path)))
+    return read_table(spark, tables_dir, "crawl_pages").where(F.col("file_path") == F.lit(path))
 
 
 def latest_snapshot_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def pages_per_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     Pages are first counted per distinct page (map-side combined), then per
     file and listing id, then per file: each step shrinks the data.
     """
-    pages = read_table(spark, tables_dir, "crawl_pages", spread_out=True)
+    pages = read_table(spark, tables_dir, "crawl_pages")
     rooms = F.col("record.room_type")
     room_count = F.when(rooms.isNull(), F.lit(0)).otherwise(F.size(rooms))
     distinct_pages = row_multiplicity(pages, "n")
@@ -64,7 +64,7 @@ def pages_per_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per crawl file and exact hotel pair, over that file's distinct priced offers."""
-    pages = read_table(spark, tables_dir, "crawl_pages", spread_out=True)
+    pages = read_table(spark, tables_dir, "crawl_pages")
     offers = off.typed_offers(pages, carry=["file_path"]).where(
         F.col("hotel_id").isNotNull()
         & F.col("hotel_name").isNotNull()
@@ -73,13 +73,13 @@ def revenue_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     distinct_offers = row_multiplicity(offers, "n")
     return distinct_offers.groupBy("file_path", "hotel_id", "hotel_name").agg(
         F.count(F.lit(1)).alias("offers"),
-        round_half_away(F.sum("room_type_price")).cast("bigint").alias("revenue"),
+        round_half_away(price_sum("room_type_price")).cast("bigint").alias("revenue"),
     )
 
 
 def null_profile_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null count and share of every typed column within each crawl file."""
-    pages = read_table(spark, tables_dir, "crawl_pages", spread_out=True)
+    pages = read_table(spark, tables_dir, "crawl_pages")
     offers = off.typed_offers(pages, carry=["file_path"])
     counts = offers.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("row_count"),

@@ -27,14 +27,13 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from innflow.operators import quality as q
 from innflow.operators import reports as rep
-from innflow.functions.numeric import checked_int, round_half_away
+from innflow.functions.numeric import checked_int, price_sum, round_half_away
 from innflow.operators.audit import audit_database
 from innflow.operators.loads import insert_if_absent
 from innflow.operators.offers import typed_offers
@@ -46,10 +45,9 @@ from innflow.schemas import (
     ROOMS_SCHEMA,
     SILVER_TABLE_SCHEMA,
 )
-from innflow.session import new_workspace, shared_dir
+from innflow.session import new_workspace
 from innflow.sources.feed import read_crawl_documents
 from innflow.sources.landing import latest_snapshot_path, list_landing_files, snapshots_oldest_first
-from innflow.sources.tables import spread
 
 
 log = logging.getLogger(__name__)
@@ -89,10 +87,6 @@ SNAPSHOT_LOG = TableSpec(
     required=(),
 )
 
-# Largest number of small rows (per-file profiles) sent to every task as a
-# broadcast; beyond it the join runs as a shuffle join.
-MAX_BROADCAST_ROWS = 100_000
-
 # Gold report of each gold table, computed from silver offers.
 GOLD_REPORTS: dict[TableSpec, Callable[[DataFrame], DataFrame]] = {
     REVENUE: rep.hotel_revenue,
@@ -213,12 +207,12 @@ class Lakehouse:
                     f"LOCATION '{self.location(spec)}'"
                 )
 
-    def declared_layout(self, specs: Sequence[TableSpec] = DECLARED_TABLES) -> DataFrame:
-        """One row per declared column: database, table, position, type, required."""
+    def layout(self, specs: Sequence[TableSpec] = DECLARED_TABLES) -> DataFrame:
+        """One row per column as the catalog has it: database, table, position, type, required."""
         rows = [
             (spec.layer, spec.name, f.name, i + 1, f.dataType.simpleString(), f.name in spec.required)
             for spec in specs
-            for i, f in enumerate(spec.schema.fields)
+            for i, f in enumerate(self.read(spec).schema.fields)
         ]
         schema = T.StructType(
             [
@@ -232,6 +226,12 @@ class Lakehouse:
         )
         return self.spark.createDataFrame(rows, schema)
 
+    def attach(self, spec: TableSpec, path: str) -> None:
+        """Register Parquet data as the table, where it lies and with its own columns."""
+        db = self.databases[spec.layer]
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{spec.layer}'")
+        self.spark.catalog.createTable(f"{db}.{spec.name}", path=path, source="parquet")
+
     def seed(self, spec: TableSpec, rows: DataFrame) -> None:
         """Create the table holding exactly ``rows``, e.g. to restore a saved table state."""
         db = self.databases[spec.layer]
@@ -369,21 +369,11 @@ def build_silver(
     metrics giving the row-drop and duplicate figures and the post-cleaning
     null report. A required column can only hold nulls after cleaning if the
     profile dropped it as sparse, so the not-null rule is decided before the
-    write from the profile alone. The typed offers are persisted (memory,
-    spilling to local disk) for the two passes and released after the write;
-    a lost executor's blocks are recomputed from the crawl.
+    write from the profile alone. The typed offers are first written to the
+    shared folder, so the crawl is typed once, a lost executor costs nothing,
+    and sparse columns are not read again.
     """
-    typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _build_silver(lake, typed, threshold, expected_width, audit)
-    finally:
-        typed.unpersist()
-
-
-def _build_silver(
-    lake: Lakehouse, typed: DataFrame, threshold: float, expected_width: int, audit: bool
-) -> SilverRun:
-    cleaning = q.plan_cleaning(typed, threshold, expected_width)
+    cleaning = q.plan_cleaning(_stored(typed, "typed-offers"), threshold, expected_width)
     report = cleaning.report
     rows_in = report.row_count
     kept = cleaning.without_sparse_columns
@@ -422,6 +412,27 @@ def _build_silver(
     return run
 
 
+def _stored(df: DataFrame, purpose: str, by: str | None = None) -> DataFrame:
+    """Write rows to a new shared folder, one subfolder for each value of ``by``, and read them back."""
+    path = new_workspace(df.sparkSession, purpose)
+    writer = df.write.partitionBy(by) if by else df.write
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def refresh_revenue(lake: Lakehouse, silver: DataFrame | None = None) -> None:
+    """Bring stored revenue figures up to date with silver; no row is added or removed.
+
+    Stored pairs that silver lacks keep their figure. A revenue beyond the INT range fails the
+    job and leaves the table as it was.
+    """
+    offers = lake.read(SILVER) if silver is None else silver
+    current = rep.hotel_revenue(offers).select(*rep.HOTEL_KEYS, F.struct("revenue").alias("current"))
+    joined = lake.read(REVENUE).join(current, list(rep.HOTEL_KEYS), "left")
+    revenue = F.when(F.col("current").isNull(), F.col("revenue")).otherwise(F.col("current.revenue"))
+    lake.overwrite(REVENUE, joined.select(*rep.HOTEL_KEYS, revenue.alias("revenue")))
+
+
 def load_report(lake: Lakehouse, spec: TableSpec, silver: DataFrame | None = None) -> int:
     """Insert-if-absent load of one gold report from silver, guarded by its own table.
 
@@ -456,9 +467,9 @@ def run_full_load(
     lake.create_if_absent()
     path = latest_snapshot_path(listing)
     if callable(crawl_pages):
-        pages = spread(crawl_pages(path))
+        pages = crawl_pages(path)
     else:
-        pages = spread(crawl_pages.where(F.col("file_path") == F.lit(path)))
+        pages = crawl_pages.where(F.col("file_path") == F.lit(path))
     silver_run = build_silver(lake, typed_offers(pages))
     appended = load_gold(lake)
     gold_audit = audit_database(lake.spark, lake.databases["gold"]).collect()
@@ -501,43 +512,42 @@ def replay_revenue(
 
     Each file is cleaned on its own (with its own null profile) and its revenue
     pairs are appended when absent, as successive scheduled runs would. The
-    crawl is read once: one pass profiles every pending file, a second cleans
-    all of them and computes each file's revenue batch, which is checkpointed
-    (one small row per file and hotel). The loads then run one file at a time
-    from those batches. A file is recorded in the ops log after its load; a
+    crawl is read once: the typed offers of all pending files are written to the
+    shared folder, profiled per file and cleaned together. Each file's revenue
+    batch (one small row per hotel) is written to a subfolder of its own, and the
+    loads run one file at a time, each reading only its own batch. A file is recorded in the ops log after its load; a
     restart skips recorded files, and a file whose load finished but was not
     yet recorded appends nothing when replayed, because the load is
     insert-if-absent.
     """
     lake.create_if_absent()
-    shared_dir(lake.spark)  # the per-file batches are checkpointed to the shared folder
     done = loaded_snapshots(lake, REVENUE)
     pending = [p for p in snapshots_oldest_first(listing) if p not in done]
     if pending:
-        offers = typed_offers(crawl_pages.where(F.col("file_path").isin(pending)), carry=["file_path"])
-        offers = spread(offers).persist(StorageLevel.MEMORY_AND_DISK)
-        # One row per pending file: bounded by the snapshot count, kept on the driver.
-        counts = q.group_null_counts(offers, "file_path")
-        profile_rows = counts.collect()
-        profiles = lake.spark.createDataFrame(profile_rows, counts.schema)
-        cleaned = q.clean_within_groups(
-            offers, "file_path", profiles, threshold, broadcast=len(profile_rows) <= MAX_BROADCAST_ROWS
-        )
-        batches = (
+        turns = lake.spark.createDataFrame(list(enumerate(pending)), "turn int, file_path string")
+        pages = crawl_pages.join(turns.select("file_path"), "file_path", "left_semi")
+        offers = _stored(typed_offers(pages, carry=["file_path"]), "replay-offers")
+        profiles = _stored(q.group_null_counts(offers, "file_path"), "replay-profiles")
+        profile_rows = profiles.collect()  # one row per pending file
+        cleaned = q.clean_within_groups(offers, "file_path", profiles, threshold)
+        batches = _stored(
             _keys_present_in(cleaned)
             .groupBy("file_path", *rep.HOTEL_KEYS)
-            .agg(F.sum("room_type_price").alias("price_total"))
+            .agg(price_sum("room_type_price").alias("price_total"))
             .select(
                 "file_path",
                 *rep.HOTEL_KEYS,
                 checked_int(round_half_away(F.col("price_total")), "revenue").alias("revenue"),
             )
-            .checkpoint(eager=True)
+            .join(turns, "file_path")
+            .drop("file_path")
+            .repartition("turn"),
+            "replay-batches",
+            by="turn",
         )
-        offers.unpersist()
         by_path = {r["file_path"]: r for r in profile_rows}
         columns = [c for c in offers.columns if c != "file_path"]
-        for path in pending:
+        for turn, path in enumerate(pending):
             row = by_path.get(path)
             if row is not None:
                 rows_in = row[q.ROWS_COLUMN]
@@ -546,7 +556,7 @@ def replay_revenue(
                 }
                 required = {c: 0 for c in REVENUE.required if c not in sparse}
                 _check_required(RequiredCounts(rows_in, required), REVENUE.required, lake.table(REVENUE))
-                lake.load_if_absent(REVENUE, batches.where(F.col("file_path") == F.lit(path)).drop("file_path"))
+                lake.load_if_absent(REVENUE, batches.where(F.col("turn") == turn).drop("turn"))
             entry = lake.spark.createDataFrame(
                 [(REVENUE.name, path)], "target string, path string"
             ).withColumn("loaded_at", F.current_timestamp())

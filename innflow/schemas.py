@@ -63,38 +63,6 @@ DOCUMENT_SCHEMA = T.StructType(
 # Flattened offer columns (all raw text except occupancy), in output order.
 OFFER_COLUMNS = ("pageurl",) + RECORD_FIELDS + ROOM_FIELDS
 
-# Declared type of every typed offer column.
-OFFER_TYPES = {
-    "pageurl": T.StringType(),
-    "uniq_id": T.StringType(),
-    "hotel_id": T.IntegerType(),
-    "hotel_name": T.StringType(),
-    "review_count": T.FloatType(),
-    "rating_count": T.FloatType(),
-    "default_rank": T.IntegerType(),
-    "price_rank": T.IntegerType(),
-    "ota": T.StringType(),
-    "checkin_date": T.DateType(),
-    "crawled_date": T.TimestampType(),
-    "room_type_breakfast": T.StringType(),
-    "room_type_cancellation": T.StringType(),
-    "room_type_name": T.StringType(),
-    "room_type_occupancy": T.LongType(),
-    "room_type_price": T.FloatType(),
-}
-
-# The eight columns that the typing step converts from text.
-CAST_COLUMNS = (
-    "hotel_id",
-    "review_count",
-    "rating_count",
-    "default_rank",
-    "price_rank",
-    "checkin_date",
-    "crawled_date",
-    "room_type_price",
-)
-
 # The twelve columns kept in silver when the four rank/count fields are sparse.
 SILVER_COLUMNS = (
     "pageurl",

@@ -3,34 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
-    """Give a scan at least ``minimum`` partitions (default: the cluster's parallelism).
-
-    A table stored as one large row group is read by a single task, which
-    would leave every later step of the plan on one core. Such a scan is
-    redistributed evenly by a per-row id (no key, so repeated rows cannot pile
-    up in one partition, and no local sort as a round-robin exchange needs);
-    a scan that already has enough partitions (any table written as many
-    files or row groups) is returned unchanged, so large inputs never pay for
-    the extra exchange.
-    """
-    target = minimum or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, F.monotonically_increasing_id())
-
-
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread_out: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, partitions: int | None = None) -> DataFrame:
     """Read one table of the folder; filters and projections reach the scan.
 
-    ``spread_out`` redistributes a scan with too few partitions (see :func:`spread`).
+    ``partitions`` deals the rows out anew, for a table stored as a few large row groups.
     """
     df = spark.read.parquet(table_path(tables_dir, name))
-    return spread(df) if spread_out else df
+    return df.repartition(partitions) if partitions else df

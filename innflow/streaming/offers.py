@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from innflow.functions.numeric import checked_int, round_half_away
+from innflow.functions.numeric import checked_int, price_sum, round_half_away
 from innflow.operators.offers import typed_offers
 from innflow.operators.quality import drop_null_rows
 from innflow.plans.cleaning import typed_offers_sql
@@ -100,7 +100,7 @@ def running_revenue(offers: DataFrame) -> DataFrame:
     """Revenue per exact (hotel_id, hotel_name) over the offers seen so far."""
     return (
         offers.groupBy("hotel_id", "hotel_name")
-        .agg(F.sum("room_type_price").alias("price_total"))
+        .agg(price_sum("room_type_price").alias("price_total"))
         .select(
             "hotel_id",
             "hotel_name",
@@ -218,16 +218,21 @@ def _crawl_stream_folders(spark: SparkSession, tables_dir: str, purpose: str) ->
     return StreamFolders(new_workspace(spark, purpose))
 
 
+def _table_glob(tables_dir: str) -> str:
+    """crawl_pages as a pattern, which a stream reads from a single file and from a folder of files."""
+    return f"{tables_dir.rstrip('/')}/{{crawl_pages.parquet}}"
+
+
 def stream_offer_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream crawl_pages into distinct typed offers with the silver columns."""
     folders = _crawl_stream_folders(spark, tables_dir, "stream-ingest")
-    return ingest(spark, tables_dir, folders, "crawl_pages.parquet").select(*SILVER_COLUMNS)
+    return ingest(spark, _table_glob(tables_dir), folders).select(*SILVER_COLUMNS)
 
 
 def stream_hotel_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running revenue per hotel over the streamed distinct offers."""
     folders = _crawl_stream_folders(spark, tables_dir, "stream-revenue")
-    ingest(spark, tables_dir, folders, "crawl_pages.parquet")
+    ingest(spark, _table_glob(tables_dir), folders)
     return maintain_report(
         spark, folders, "hotel_revenue", running_revenue, ["hotel_id", "hotel_name"]
     ).select("hotel_id", "hotel_name", "revenue")
@@ -236,7 +241,7 @@ def stream_hotel_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_monthly_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running offer count per hotel and check-in month over the streamed distinct offers."""
     folders = _crawl_stream_folders(spark, tables_dir, "stream-monthly")
-    ingest(spark, tables_dir, folders, "crawl_pages.parquet")
+    ingest(spark, _table_glob(tables_dir), folders)
     return maintain_report(
         spark, folders, "monthly_bookings", running_monthly_bookings, ["hotel_id", "hotel_name", "month"]
     ).select("hotel_id", "hotel_name", "month", "bookings")
