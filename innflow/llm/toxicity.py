@@ -23,7 +23,7 @@ from innflow.sources.tables import read_table
 
 THRESHOLD = 0.7
 # Labelled documents of each class that the model is fitted on.
-SAMPLE_DOCUMENTS = 4000
+SAMPLE_DOCUMENTS = 2000
 MOST_FEATURES = 20_000
 BEGINNINGS = (5, 6, 7)
 COUNTERFACTUAL_WEIGHT = 1.0
@@ -91,26 +91,30 @@ def _presence(column: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return pairs // len(keys), pairs % len(keys)
 
 
+def _each(texts: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What _presence gives for a list of texts, read one at a time to spare memory."""
+    columns = [_presence(pa.array([text], pa.string()), keys)[1] for text in texts]
+    return np.repeat(np.arange(len(texts)), [len(c) for c in columns]), np.concatenate([np.zeros(0, np.int64), *columns])
+
+
 def fit(texts: list[str], toxic: np.ndarray, toxic_share: float, counterfactual: float = COUNTERFACTUAL_WEIGHT) -> Model:
     """Fit the model; ``toxic_share`` is the share of toxic documents outside the sample."""
     n, positive = len(texts), int(toxic.sum())
     if positive in (0, n):
         return Model(np.zeros(0, np.uint64), np.zeros(0), 3.0 if n and positive else -3.0)
-    column = pa.array(texts, pa.string())
-    owner, hashes = features(column)
-    pairs = np.unique(np.stack((hashes, owner.astype(np.uint64))), axis=1)
-    keys, at = np.unique(pairs[0], return_inverse=True)
+    found = [np.unique(features(pa.array([text], pa.string()))[1]) for text in texts]
+    keys, at = np.unique(np.concatenate(found), return_inverse=True)
     seen = np.bincount(at)
-    bad = np.bincount(at, toxic[pairs[1].astype(np.int64)])
+    bad = np.bincount(at, np.repeat(toxic, [len(f) for f in found]))
     share = positive / n
     lift = (bad - seen * share) / np.sqrt(seen * share * (1 - share))
     chosen = np.flatnonzero((seen >= 3) & (np.abs(lift) > 3))
     keys = keys[np.sort(chosen[np.argsort(-np.abs(lift[chosen]), kind="stable")][:MOST_FEATURES])]
 
-    rows, columns = _presence(column, keys)
-    named = [k for k, text in enumerate(texts) if _TERMS.search(text)]
-    here, what = _presence(pa.array([texts[k] for k in named], pa.string()), keys)
-    there, other = _presence(pa.array([swap_identities(texts[k]) for k in named], pa.string()), keys)
+    rows, columns = _each(texts, keys)
+    named = [text for text in texts if _TERMS.search(text)]
+    here, what = _each(named, keys)
+    there, other = _each([swap_identities(text) for text in named], keys)
     weights, intercept = np.zeros(len(keys)), 0.0
     first, second = np.zeros(len(keys) + 1), np.zeros(len(keys) + 1)
     for step in range(1, 501):  # Adam over the whole sample
