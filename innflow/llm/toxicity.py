@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innflow.llm.language_id import fold
@@ -133,17 +133,18 @@ def fit(texts: list[str], toxic: np.ndarray, toxic_share: float, counterfactual:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Model:
-    """Fit on at most SAMPLE_DOCUMENTS whole texts of each class, the first by the hash of the text.
+    """Fit on at most SAMPLE_DOCUMENTS whole texts of each class, the first by the hash of their id.
 
-    Documents without a label or text are left out.
+    Documents without a label or text are left out. The labels are sampled before the texts are
+    looked up, so the join sends a bounded number of ids to the tasks and moves no text.
     """
     labels = labels.filter("toxic IS NOT NULL").select(F.col("doc_id").alias("_id"), (F.col("toxic") == 1).alias("toxic")).distinct()
-    labelled = docs.filter("text IS NOT NULL").select("doc_id", "text").join(labels, F.col("doc_id") == F.col("_id"))
-    first = Window.partitionBy("toxic").orderBy(F.xxhash64("text"), "text")
+    toxic, other = (labels.filter(F.col("toxic") == kind).orderBy(F.xxhash64("_id"), "_id").limit(SAMPLE_DOCUMENTS) for kind in (True, False))
+    texts = docs.filter("text IS NOT NULL").select("doc_id", "text")
     sample = (
-        labelled.select("toxic", "text", F.row_number().over(first).alias("turn"))
-        .filter(F.col("turn") <= SAMPLE_DOCUMENTS)
-        .orderBy("toxic", "turn")
+        texts.join(F.broadcast(toxic.unionByName(other)), F.col("doc_id") == F.col("_id"))
+        .select("toxic", "text")
+        .orderBy("toxic", F.xxhash64("text"))
         .toArrow()
     )
     toxic = np.array(sample.column("toxic").to_pylist(), float)
