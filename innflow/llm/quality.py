@@ -1,10 +1,14 @@
 """Rules that tell well-formed documents from junk, with an n-gram perplexity band.
 
 Plain counts reject texts that are very short or repeat themselves. The others are scored by a
-modified Kneser-Ney model over byte trigrams, counted by Spark over all documents. Texts of
-one language have similar perplexities; those far outside their language's band are garbled
-(above) or monotonous (below). There are at most 2**24 byte trigrams, which bounds the model's
-size whatever the size of the corpus.
+modified Kneser-Ney model of how words are spelled, over sequences of five bytes. Texts of one
+language have similar perplexities; those far outside their language's band are garbled (above)
+or monotonous (below).
+
+Spark counts the sequences of all documents, and the model grows with them. So it is a table that
+no task holds whole: documents are dealt into shards, and each shard looks up the sequences that
+it has and keeps them as a sorted array. Only the lower order, over three bytes, goes to every
+task; it has at most 2**24 entries whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -14,11 +18,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from innflow.llm.words import Texts, hash_spans, mix, pieces, spans, texts_of, windows, words_of
+from innflow.llm.words import Texts, Words, hash_spans, mix, pieces, spans, texts_of, windows, words_of
 from innflow.session import new_workspace
 from innflow.sources.tables import read_table
 
@@ -28,6 +32,8 @@ MOST_REPEATED = 50
 # Quartile distances beyond the quartiles at which a perplexity is far outside its language's band.
 REACH = 4.0
 LEAST_WIDTH = 0.1
+SEQUENCE = 5
+SHARD_LETTERS = 32 << 20
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _LINE_BYTES = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, 256, dtype=np.uint64)
@@ -43,14 +49,13 @@ def _within(keys: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return mix(keys + owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def base_counts(texts: Texts) -> list[np.ndarray]:
+def base_counts(texts: Texts, words: Words) -> list[np.ndarray]:
     """The figures of COUNTS for each text.
 
     n_words; code points in words; characters of #*$%&|<>; lines with a word that equal an
     earlier line; words in a three-word window that the text holds more than once.
     """
     data, bounds = texts
-    words = words_of(texts)
     n_texts = len(bounds) - 1
     spaces = np.isin(data, np.frombuffer(b" \t\n\v\f\r", np.uint8))
     chars = _per_text(~spaces & (data & 0xC0 != 0x80), bounds)
@@ -73,17 +78,25 @@ def base_counts(texts: Texts) -> list[np.ndarray]:
     return [np.diff(words.first), chars, _per_text(SYMBOLS[data], bounds), repeats, _per_text(covered, words.first)]
 
 
-def _trigrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of the byte trigrams of all texts, and where those of each text begin.
+def spellings(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The five-byte sequences of each distinct word, the word of each, and each word's distinct word.
 
-    White space counts as a space, and a text starts after two spaces.
+    A word starts after four spaces and ends with one, so it has one sequence for each byte and
+    one for its end. A sequence is written as one number.
     """
-    data, bounds = texts
-    padded = np.full(len(data) + 2 * len(bounds), 32, np.uint32)
-    place = np.arange(len(data)) + 2 * np.repeat(np.arange(1, len(bounds)), np.diff(bounds))
-    padded[place] = np.where((data >= 9) & (data <= 13), 32, data)
-    codes = (padded[place - 2] << 16) | (padded[place - 1] << 8) | padded[place]
-    return codes, bounds
+    _, where, same = np.unique(words.hashes, return_index=True, return_inverse=True)
+    start, size = words.start[where], words.end[where] - words.start[where]
+    owner = np.repeat(np.arange(len(where)), size + 1)
+    heads = np.cumsum(size + 1) - size - 1
+    step = np.arange(len(owner)) - heads[owner]
+    place = np.arange(len(owner)) + (SEQUENCE - 1) * (owner + 1)
+    padded = np.full(len(owner) + (SEQUENCE - 1) * len(where), 32, np.int64)
+    letter = step < size[owner]
+    padded[place[letter]] = texts.data[(start[owner] + step)[letter]]
+    codes = np.zeros(len(owner), np.int64)
+    for back in range(SEQUENCE - 1, -1, -1):
+        codes = codes << 8 | padded[place - back]
+    return codes, owner, same
 
 
 class Model(NamedTuple):
@@ -105,12 +118,16 @@ class Model(NamedTuple):
         return np.where(self.keys[at] == codes, self.logs[at], self.backoff[codes >> 8] + self.pairs[codes & 0xFFFF])
 
 
+def discounts(n: list[int]) -> np.ndarray:
+    """What to take off counts of 0, 1, 2 and more, from how many sequences occur 1, 2, 3 and 4 times."""
+    n = [max(x, 1) for x in n]
+    y = n[0] / (n[0] + 2 * n[1])
+    return np.array([0.0, *(min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3))])
+
+
 def _discounted(counts: np.ndarray, context: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Discounted relative frequencies, and per context the weight left to the lower order."""
-    n = [max(int((counts == k).sum()), 1) for k in (1, 2, 3, 4)]
-    y = n[0] / (n[0] + 2 * n[1])
-    steps = np.array([0.0, *(min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3))])
-    discount = steps[np.minimum(counts, 3)]
+    discount = discounts([int((counts == k).sum()) for k in (1, 2, 3, 4)])[np.minimum(counts, 3)]
     total = np.bincount(context, counts, size)
     left = np.bincount(context, discount, size)
     return (counts - discount) / total[context], np.where(total > 0, left / np.maximum(total, 1), 1.0)
@@ -135,37 +152,87 @@ def kneser_ney(codes: np.ndarray, counts: np.ndarray) -> Model:
     return Model(codes, logs.astype(np.float32), np.log(left).astype(np.float32), np.log(twos).astype(np.float32))
 
 
-def train_model(docs: DataFrame) -> Model:
-    """Count the byte trigrams of all documents and fit the model."""
+def count_sequences(docs: DataFrame) -> DataFrame:
+    """The five-byte sequences in the words of all documents: code, n."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << 24, np.int64)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            codes, n = np.unique(_trigrams(texts_of(batch.column("text")))[0], return_counts=True)
-            total[codes] += n
-        codes = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int32)), pa.array(total[codes])], names=["code", "n"])
+            texts = texts_of(batch.column("text"))
+            codes, owner, same = spellings(texts, words_of(texts))
+            found, at = np.unique(codes, return_inverse=True)
+            n = np.bincount(at, np.bincount(same)[owner], len(found)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["code", "n"])
 
-    counts = docs.select("text").mapInArrow(count, "code int, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    table = counts.toArrow()
-    return kneser_ney(table.column("code").to_numpy(), table.column("n").to_numpy())
+    return docs.select("text").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
-def measure(docs: DataFrame, model: Model) -> DataFrame:
-    """Add the figures of COUNTS and ``log_perplexity`` (per byte; null for an empty text)."""
+def sequence_logs(sequences: DataFrame) -> DataFrame:
+    """The log probability of each sequence's last byte after the four before it: code, log.
+
+    The lower order counts in how many sequences its three bytes end. At most 256 sequences
+    share their first four bytes.
+    """
+    ends = sequences.groupBy(F.col("code").bitwiseAND(0xFFFFFF).alias("code")).count().toArrow()
+    lower = kneser_ney(ends.column("code").to_numpy(), ends.column("count").to_numpy())
+    often = sequences.agg(*(F.count(F.when(F.col("n") == k, 1)) for k in (1, 2, 3, 4))).first()
+    off = F.element_at(F.array(*map(F.lit, discounts(list(often)).tolist())), F.least("n", F.lit(3)).cast("int") + 1)
+    context = Window.partitionBy(F.shiftright("code", 8))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        for batch in batches:
+            code, seen, left = (batch.column(name).to_numpy() for name in ("code", "seen", "left"))
+            logs = np.log(seen + left * np.exp(lower.score((code & 0xFFFFFF).astype(np.uint32))))
+            yield pa.RecordBatch.from_arrays([batch.column("code"), pa.array(logs.astype(np.float32))], names=["code", "log"])
+
+    total = F.sum("n").over(context)
+    shares = sequences.withColumn("off", off).select(
+        "code", ((F.col("n") - F.col("off")) / total).alias("seen"), (F.sum("off").over(context) / total).alias("left")
+    )
+    return shares.mapInArrow(run, "code long, log float")
+
+
+def measure(docs: DataFrame, folder: str) -> DataFrame:
+    """Add the figures of COUNTS and ``log_perplexity`` (per byte of the words; null without words).
+
+    The model is fitted on the same documents and written below ``folder``.
+    """
+    spark = docs.sparkSession
+    count_sequences(docs).write.parquet(f"{folder}/sequences")
+    sequences = spark.read.parquet(f"{folder}/sequences")
+    sequence_logs(sequences).write.parquet(f"{folder}/model")
+    model = spark.read.parquet(f"{folder}/model")
+    shards = (sequences.agg(F.sum("n")).first()[0] or 0) // SHARD_LETTERS + 1
+    given = docs.columns
+    names = [*given, *(f"_{n}" for n in COUNTS), "_log_perplexity"]
+
+    def look_up(table: pa.Table) -> pa.Table:
+        codes = np.zeros(0, np.int64)
+        for batch in pieces(table.to_batches(), "text"):
+            texts = texts_of(batch.column("text"))
+            codes = np.union1d(codes, spellings(texts, words_of(texts))[0])
+        return pa.table({"_shard": pa.array(np.full(len(codes), table.column("_shard")[0].as_py())), "code": codes})
+
+    def score(table: pa.Table, known: pa.Table) -> pa.Table:
+        known = known.sort_by("code")
+        keys, logs = known.column("code").to_numpy(), known.column("log").to_numpy()
+        out = []
+        for batch in pieces(table.to_batches(), "text"):
             texts = texts_of(batch.column("text"))
-            codes, bounds = _trigrams(texts)
-            size = np.diff(bounds)
-            surprise = -_per_text(model.score(codes).astype(np.float64), bounds) / np.maximum(size, 1)
-            columns = [pa.array(x.astype(np.int64)) for x in base_counts(texts)]
-            columns.append(pa.array(surprise, mask=size == 0))
-            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*batch.schema.names, *(f"_{n}" for n in COUNTS), "_log_perplexity"])
+            words = words_of(texts)
+            codes, owner, same = spellings(texts, words)
+            of_word = np.bincount(owner, -logs[np.searchsorted(keys, codes)])
+            surprise = _per_text(of_word[same], words.first)
+            size = _per_text(words.end - words.start + 1, words.first)
+            columns = [pa.array(x.astype(np.int64)) for x in base_counts(texts, words)]
+            columns.append(pa.array(surprise / np.maximum(size, 1), pa.float64(), mask=size == 0))
+            out.append(pa.RecordBatch.from_arrays([*batch.select(given).columns, *columns], names=names))
+        return pa.Table.from_batches(out)
 
     added = [T.StructField(f"_{n}", T.LongType()) for n in COUNTS] + [T.StructField("_log_perplexity", T.DoubleType())]
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, *added]))
+    by_shard = docs.withColumn("_shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards))).groupBy("_shard")
+    wanted = by_shard.applyInArrow(look_up, "_shard long, code long")
+    found = wanted.join(model.hint("merge"), "code").select("_shard", "code", "log")
+    return by_shard.cogroup(found.groupBy("_shard")).applyInArrow(score, T.StructType([*docs.schema.fields, *added]))
 
 
 def _base_failed() -> Column:
@@ -198,10 +265,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     rows are each returned; an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    path = f"{new_workspace(spark, 'quality')}/measured"
-    docs = docs.select("doc_id", "lang", "text")
-    measure(docs, train_model(docs)).drop("text").write.parquet(path)
-    measured = spark.read.parquet(path)
+    folder = new_workspace(spark, "quality")
+    measure(docs.select("doc_id", "lang", "text"), folder).drop("text").write.parquet(f"{folder}/measured")
+    measured = spark.read.parquet(f"{folder}/measured")
     return _judged(measured, perplexity_bands(measured)).select(
         "doc_id",
         *(F.col(f"_{n}").alias(n) for n in COUNTS),
@@ -216,10 +282,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 def drop_low_quality(docs: DataFrame) -> DataFrame:
     """The documents that pass, all columns kept."""
     spark = docs.sparkSession
-    path = f"{new_workspace(spark, 'quality')}/bands"
-    model = train_model(docs)
-    perplexity_bands(measure(docs.select("lang", "text"), model)).write.parquet(path)
-    return _judged(measure(docs, model), spark.read.parquet(path)).filter("_kept").select(*docs.columns)
+    folder = new_workspace(spark, "quality")
+    measure(docs, folder).write.parquet(f"{folder}/measured")
+    measured = spark.read.parquet(f"{folder}/measured")
+    return _judged(measured, perplexity_bands(measured)).filter("_kept").select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
 
 import numpy as np
 
-from innflow.llm.quality import COUNTS, drop_low_quality, judge_quality, kneser_ney
+from innflow.llm.quality import COUNTS, discounts, drop_low_quality, judge_quality, kneser_ney
 
 SCHEMA = "doc_id long, text string, lang string, kept string, _n_word string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -57,6 +58,34 @@ def test_model_gives_probabilities():
         assert abs(np.exp(model.score(following.astype(np.uint32))).sum() - 1) < 1e-4
 
 
+def test_perplexity_matches_a_plain_model(spark):
+    choose = random.Random(5)
+    words = ["".join(choose.choices("abcdé", k=choose.randint(1, 6))) for _ in range(60)]
+    texts = [" \t".join(choose.choices(words, k=choose.randint(0, 40))) for _ in range(50)]
+    spelled = [[b"    " + w.encode() + b" " for w in WORD.findall(text)] for text in texts]
+    sequences = [[w[i : i + 5] for w in text for i in range(len(w) - 4)] for text in spelled]
+    times = Counter(s for text in sequences for s in text)
+    off = discounts([sum(n == k for n in times.values()) for k in (1, 2, 3, 4)])
+    total, left = Counter(), Counter()
+    for s, n in times.items():
+        total[s[:4]] += n
+        left[s[:4]] += off[min(n, 3)]
+    ends = Counter(int.from_bytes(s[2:]) for s in times)
+    lower = kneser_ney(np.array(list(ends)), np.array(list(ends.values())))
+
+    def log(s: bytes) -> float:
+        below = math.exp(lower.score(np.array([int.from_bytes(s[2:])], np.uint32))[0])
+        return math.log((times[s] - off[min(times[s], 3)] + left[s[:4]] * below) / total[s[:4]])
+
+    docs = spark.createDataFrame([(i, t, "xx", None, None) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.log_perplexity for r in judge_quality(docs).collect()}
+    for i, text in enumerate(sequences):
+        if text:
+            assert abs(got[i] + sum(map(log, text)) / len(text)) < 1e-4
+        else:
+            assert got[i] is None
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert judge_quality(empty).count() == 0
