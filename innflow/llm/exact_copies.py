@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from innflow.llm import binary_fuse
+from innflow.llm.compact import compress, compressed_schema, expand_texts, with_compressed_text
 from innflow.llm.words import texts_of
 from innflow.session import new_workspace
 from innflow.sources.tables import read_table
@@ -27,21 +28,42 @@ DIGEST = "_text_digest"
 KEYS_PER_FILTER = 1 << 18
 
 
-def with_digest(docs: DataFrame, keep_text: bool = False) -> DataFrame:
-    """Add the SHA-256 of each normalised text; ``keep_text`` also adds the normalised bytes."""
-    fields = [T.StructField(DIGEST, T.BinaryType())] + [T.StructField("_normal_text", T.BinaryType())] * keep_text
+def _normal_texts(column: pa.Array) -> list[bytes]:
+    data, bounds = texts_of(column)
+    return [data[a:b].tobytes().lower() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+
+def _digests(normal: list[bytes]) -> pa.Array:
+    return pa.array([hashlib.sha256(x).digest() for x in normal], pa.binary())
+
+
+def with_digest(docs: DataFrame) -> DataFrame:
+    """Add the SHA-256 of each normalised text, and compress the texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, bounds = texts_of(batch.column("text"))
-            normal = [data[a:b].tobytes().lower() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            columns = [pa.array([hashlib.sha256(x).digest() for x in normal], pa.binary())]
-            columns += [pa.array(normal, pa.binary())] * keep_text
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, *columns], names=[*batch.schema.names, *(f.name for f in fields)]
-            )
+            digests = _digests(_normal_texts(batch.column("text")))
+            packed = with_compressed_text(batch)
+            yield pa.RecordBatch.from_arrays([*packed.columns, digests], names=[*packed.schema.names, DIGEST])
+
+    return docs.mapInArrow(run, T.StructType([*compressed_schema(docs.schema), T.StructField(DIGEST, T.BinaryType())]))
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, *fields]))
+
+def text_digests(docs: DataFrame, keep_text: bool = False) -> DataFrame:
+    """The SHA-256 of each normalised text: doc_id, digest; or digest, normal_text (compressed)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            normal = _normal_texts(batch.column("text"))
+            if keep_text:
+                yield pa.RecordBatch.from_arrays([_digests(normal), compress(normal)], names=["digest", "normal_text"])
+            else:
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _digests(normal)], names=["doc_id", "digest"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        run, "digest binary, normal_text binary" if keep_text else f"doc_id {kind}, digest binary"
+    )
 
 
 def _bucket(buckets: int) -> Column:
@@ -138,15 +160,16 @@ def copy_groups(docs: DataFrame, rows: DataFrame, is_stored: Column, folder: str
 
 
 def _compared(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The least and the greatest text of each shared digest, in byte order.
+    """Whether the least and the greatest text of each shared digest, in byte order, are equal.
 
     Each task first brings its copies of a text down to one, so a very frequent text moves
-    once for each task. The join is a merge join at every size, since neither side has a bound.
+    once for each task, compressed. The join is a merge join at every size, since neither side
+    has a bound.
     """
-    texts = with_digest(docs.select("text"), keep_text=True).select(F.col(DIGEST).alias("digest"), "_normal_text")
     return (
-        texts.groupBy("digest")
-        .agg(F.min("_normal_text").alias("least"), F.max("_normal_text").alias("greatest"))
+        text_digests(docs, keep_text=True)
+        .groupBy("digest")
+        .agg(F.min("normal_text").alias("least"), F.max("normal_text").alias("greatest"))
         .join(groups.select("digest").hint("merge"), "digest", "left_semi")
         .select("digest", (F.col("least") == F.col("greatest")).alias("equal"))
     )
@@ -164,7 +187,7 @@ def find_exact_copies(docs: DataFrame, is_stored: Column | None = None) -> DataF
     if is_stored is None:
         is_stored = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
     docs = docs.select("doc_id", "text")
-    with_digest(docs).select("doc_id", F.col(DIGEST).alias("digest")).write.parquet(f"{folder}/rows")
+    text_digests(docs).write.parquet(f"{folder}/rows")
     rows = docs.sparkSession.read.parquet(f"{folder}/rows")
     groups = copy_groups(docs, rows, is_stored, folder)
     keep = F.when(F.col("copies").isNull(), F.col("doc_id")).otherwise(F.col("last_id"))
@@ -199,7 +222,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     if not keepers.filter("_repeats > 1").isEmpty():
         repeated = tagged.filter((F.col("_repeats") > 1) & F.col("doc_id").eqNullSafe(F.col("_keep_id")))
         stays = stays.unionByName(repeated.dropDuplicates([DIGEST]))
-    return stays.select(*docs.columns)
+    return expand_texts(stays.select(*docs.columns))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
