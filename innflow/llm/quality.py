@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from innflow.llm.compact import compress_texts, compressed_schema, expand_texts, expanded_pieces
 from innflow.llm.words import Texts, Words, hash_spans, mix, pieces, spans, texts_of, windows, words_of
 from innflow.session import new_workspace
 from innflow.sources.tables import read_table
@@ -191,10 +192,10 @@ def sequence_logs(sequences: DataFrame) -> DataFrame:
     return shares.mapInArrow(run, "code long, log float")
 
 
-def measure(docs: DataFrame, folder: str) -> DataFrame:
+def measure(docs: DataFrame, folder: str, keep_text: bool = False) -> DataFrame:
     """Add the figures of COUNTS and ``log_perplexity`` (per byte of the words; null without words).
 
-    The model is fitted on the same documents and written below ``folder``.
+    The texts are left out, or returned compressed with ``keep_text``. The model is fitted on the same documents and written below ``folder``.
     """
     spark = docs.sparkSession
     count_sequences(docs).write.parquet(f"{folder}/sequences")
@@ -202,12 +203,12 @@ def measure(docs: DataFrame, folder: str) -> DataFrame:
     sequence_logs(sequences).write.parquet(f"{folder}/model")
     model = spark.read.parquet(f"{folder}/model")
     shards = (sequences.agg(F.sum("n")).first()[0] or 0) // SHARD_LETTERS + 1
-    given = docs.columns
-    names = [*given, *(f"_{n}" for n in COUNTS), "_log_perplexity"]
+    given = [f for f in compressed_schema(docs.schema) if keep_text or f.name != "text"]
+    names = [*(f.name for f in given), *(f"_{n}" for n in COUNTS), "_log_perplexity"]
 
     def look_up(table: pa.Table) -> pa.Table:
         codes = np.zeros(0, np.int64)
-        for batch in pieces(table.to_batches(), "text"):
+        for batch in expanded_pieces(table.to_batches()):
             texts = texts_of(batch.column("text"))
             codes = np.union1d(codes, spellings(texts, words_of(texts))[0])
         return pa.table({"_shard": pa.array(np.full(len(codes), table.column("_shard")[0].as_py())), "code": codes})
@@ -216,7 +217,7 @@ def measure(docs: DataFrame, folder: str) -> DataFrame:
         known = known.sort_by("code")
         keys, logs = known.column("code").to_numpy(), known.column("log").to_numpy()
         out = []
-        for batch in pieces(table.to_batches(), "text"):
+        for batch in expanded_pieces(table.to_batches()):
             texts = texts_of(batch.column("text"))
             words = words_of(texts)
             codes, owner, same = spellings(texts, words)
@@ -225,14 +226,15 @@ def measure(docs: DataFrame, folder: str) -> DataFrame:
             size = _per_text(words.end - words.start + 1, words.first)
             columns = [pa.array(x.astype(np.int64)) for x in base_counts(texts, words)]
             columns.append(pa.array(surprise / np.maximum(size, 1), pa.float64(), mask=size == 0))
-            out.append(pa.RecordBatch.from_arrays([*batch.select(given).columns, *columns], names=names))
-        return pa.Table.from_batches(out)
+            out.append(pa.RecordBatch.from_arrays(columns, names=names[len(given) :]))
+        counts = pa.Table.from_batches(out)
+        return pa.table([*(table.column(f.name) for f in given), *counts.columns], names=names)
 
     added = [T.StructField(f"_{n}", T.LongType()) for n in COUNTS] + [T.StructField("_log_perplexity", T.DoubleType())]
-    by_shard = docs.withColumn("_shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards))).groupBy("_shard")
+    by_shard = compress_texts(docs.withColumn("_shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))).groupBy("_shard")
     wanted = by_shard.applyInArrow(look_up, "_shard long, code long")
     found = wanted.join(model.hint("merge"), "code").select("_shard", "code", "log")
-    return by_shard.cogroup(found.groupBy("_shard")).applyInArrow(score, T.StructType([*docs.schema.fields, *added]))
+    return by_shard.cogroup(found.groupBy("_shard")).applyInArrow(score, T.StructType([*given, *added]))
 
 
 def _base_failed() -> Column:
@@ -266,7 +268,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = new_workspace(spark, "quality")
-    measure(docs.select("doc_id", "lang", "text"), folder).drop("text").write.parquet(f"{folder}/measured")
+    measure(docs.select("doc_id", "lang", "text"), folder).write.parquet(f"{folder}/measured")
     measured = spark.read.parquet(f"{folder}/measured")
     return _judged(measured, perplexity_bands(measured)).select(
         "doc_id",
@@ -283,9 +285,9 @@ def drop_low_quality(docs: DataFrame) -> DataFrame:
     """The documents that pass, all columns kept."""
     spark = docs.sparkSession
     folder = new_workspace(spark, "quality")
-    measure(docs, folder).write.parquet(f"{folder}/measured")
+    measure(docs, folder, keep_text=True).write.parquet(f"{folder}/measured")
     measured = spark.read.parquet(f"{folder}/measured")
-    return _judged(measured, perplexity_bands(measured)).filter("_kept").select(*docs.columns)
+    return expand_texts(_judged(measured, perplexity_bands(measured)).filter("_kept").select(*docs.columns))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
