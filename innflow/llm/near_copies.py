@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innflow.llm.compact import compress_texts, expand_texts
 from innflow.llm.components import connected
 from innflow.llm.words import Texts, mix, pieces, texts_of, windows, words_of
 from innflow.session import new_workspace
@@ -261,11 +262,11 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     )
     stays.filter("_kept < _rows OR _rows > 1 AND _worded > 0").write.parquet(path)
     touched = spark.read.parquet(path)
-    joined = docs.join(touched, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    joined = compress_texts(docs).join(touched, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     out = joined.filter("_rows IS NULL").select(*docs.columns)
     if touched.filter("_kept > 0").isEmpty():
-        return out
-    return out.unionByName(joined.filter("_kept > 0").dropDuplicates(["doc_id"]).select(*docs.columns))
+        return expand_texts(out)
+    return expand_texts(out.unionByName(joined.filter("_kept > 0").dropDuplicates(["doc_id"]).select(*docs.columns)))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
