@@ -1,16 +1,19 @@
 """Licence notices in documents, recognised by how well a known notice compresses them.
 
-Lines that speak of licences form candidate blocks. Each block is compressed with every
-known notice as a raw Zstandard dictionary: the more bytes a notice saves, the more of its
-wording is in the block. The best notices are then compared word for word.
+Lines that speak of licences form candidate blocks. Each block is compressed with the known
+notices whose words it has as raw Zstandard dictionaries: the more bytes a notice saves, the more
+of its wording is in the block. In this order the notices are compared word for word, and each is
+reported at its own place.
 """
 
 from __future__ import annotations
 
-import difflib
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -38,8 +41,10 @@ NOTICES = [
     ("CC0-1.0", "This work has been dedicated to the public domain under CC0 1.0."),
     ("Proprietary", "Copyright. All rights reserved."),
 ]
-FINALISTS = 4
 LEAST_SHARED = 0.8
+MISSING = 4
+# Words of a block that are compared at once, which bounds the memory for very long lines.
+PART = 4096
 
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
@@ -48,53 +53,134 @@ def _words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+def _key(word: str) -> str:
+    """The form in which words are compared: v2.0, 2.0 and 2 are equal."""
+    return re.sub(r"^v(?=\d)|(?<=\d)\.0$", "", word)
+
+
+class Found(NamedTuple):
+    """A notice in a block: its words there (places in the block) and how the wording differs."""
+
+    license: str
+    places: list[int]
+    saved: int
+    missing: list[str]
+    added: list[str]
+
+    @property
+    def changes(self) -> int:
+        return len(self.missing) + len(self.added)
+
+
 class Scanner:
-    """Compares blocks with the notices; made once for each task."""
+    """Finds the notices in blocks of words; made once for each task."""
 
     def __init__(self, notices: list[tuple[str, str]]):
-        self.notices = [(name, _words(text)) for name, text in notices]
-        raw = [zstandard.ZstdCompressionDict(t.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT) for _, t in notices]
+        self.notices = []
         self.plain = zstandard.ZstdCompressor(level=3)
-        self.primed = [zstandard.ZstdCompressor(level=3, dict_data=d) for d in raw]
-
-    def judge(self, block: str) -> tuple[str, int, int, list[str], list[str]] | None:
-        """The notice that a block contains: name, bytes saved, wording changes, words missing, words added."""
-        data = block.lower().encode()
+        for name, text in notices:
+            words = _words(text)
+            keys = [_key(w) for w in words]
+            spelled = "-".join(["", *map(_key, name.lower().split("-")), ""])
+            naming = {k for k in keys if f"-{k}-" in spelled}
+            raw = zstandard.ZstdCompressionDict(" ".join(words).ljust(8).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            self.notices.append((name, words, keys, Counter(keys), naming, zstandard.ZstdCompressor(level=3, dict_data=raw)))
+        self.longest = max((len(n[1]) for n in self.notices), default=0)
+
+    def search(self, words: list[str]) -> list[Found]:
+        """All notices in a block, in the order of their places.
+
+        Of notices that rest mostly on the same words, the one that explains most of them stays.
+        """
+        found = []
+        for at in range(0, len(words), PART):
+            found += self._compare(words[at : at + PART + 2 * self.longest], at)
+        found.sort(key=lambda f: (f.changes - len(f.places), -f.saved))
+        used: set[int] = set()
+        out = []
+        for f in found:
+            if 2 * len(used.intersection(f.places)) <= len(f.places):
+                used.update(f.places)
+                out.append(f)
+        return sorted(out, key=lambda f: f.places)
+
+    def _compare(self, words: list[str], offset: int) -> Iterator[Found]:
+        """Every place where a notice's wording is, the notices that save most bytes first."""
+        keys = [_key(w) for w in words]
+        held = Counter(keys)
+        possible = [n for n in self.notices if n[4] <= held.keys() and (n[3] & held).total() >= LEAST_SHARED * len(n[1])]
+        if not possible:
+            return
+        data = " ".join(words).encode()
         size = len(self.plain.compress(data))
-        saved = [size - len(c.compress(data)) for c in self.primed]
-        words = _words(block)
-        best = None
-        for k in sorted(range(len(saved)), key=lambda k: -saved[k])[:FINALISTS]:
-            name, notice = self.notices[k]
-            same = [m for m in difflib.SequenceMatcher(None, notice, words, autojunk=False).get_matching_blocks() if m.size]
-            shared = sum(m.size for m in same)
-            if shared < LEAST_SHARED * len(notice):
-                continue
-            kept = {m.a + i for m in same for i in range(m.size)}
-            missing = [w for i, w in enumerate(notice) if i not in kept]
-            added = [w for m, n in zip(same[:-1], same[1:], strict=True) for w in words[m.b + m.size : n.b]]
-            found = (len(missing) + len(added), -shared, -saved[k], name, missing, added)
-            best = min(best, found) if best else found
-        return best and (best[3], -best[2], best[0], best[4], best[5])
-
-
-def blocks(text: str, cues: re.Pattern) -> Iterator[tuple[int, str]]:
+        ranked = sorted(((size - len(n[5].compress(data)), k) for k, n in enumerate(possible)), reverse=True)
+        codes = {k: i for i, k in enumerate(held)}
+        block = np.array([codes[k] for k in keys])
+        for saved, k in ranked:
+            name, notice, wanted, _, naming, _ = possible[k]
+            for pairs in alignments(np.array([codes.get(w, -1) for w in wanted]), block):
+                kept = {i for i, _ in pairs}
+                places = [j for _, j in pairs]
+                missing = [i for i in range(len(notice)) if i not in kept]
+                added = [words[j] for j in range(places[0], places[-1]) if j not in set(places)]
+                if len(places) >= max(LEAST_SHARED * len(notice), len(added)) and not naming.intersection(wanted[i] for i in missing):
+                    yield Found(name, [offset + j for j in places], saved, [notice[i] for i in missing], added)
+
+
+def alignments(notice: np.ndarray, block: np.ndarray) -> Iterator[list[tuple[int, int]]]:
+    """For each place where a notice may end in a block, the words that both share, in order.
+
+    A missing word costs as much as MISSING words put in between.
+    """
+    steps = np.arange(len(block) + 1)
+    costs = np.zeros((len(notice) + 1, len(block) + 1), np.int32)
+    for i, word in enumerate(notice):
+        row = costs[i] + MISSING
+        row[1:] = np.where(block == word, np.minimum(row[1:], costs[i, :-1]), row[1:])
+        costs[i + 1] = np.minimum.accumulate(row - steps) + steps
+    last = costs[-1]
+    most = MISSING * (len(notice) - LEAST_SHARED * len(notice)) + len(notice)
+    for end in np.flatnonzero((last[1:] <= most) & (last[1:] <= last[:-1])) + 1:
+        i, j, pairs = len(notice), int(end), []
+        while i and j:
+            if notice[i - 1] == block[j - 1] and costs[i, j] == costs[i - 1, j - 1]:
+                i, j = i - 1, j - 1
+                pairs.append((i, j))
+            elif costs[i, j] == costs[i - 1, j] + MISSING:
+                i -= 1
+            else:
+                j -= 1
+        if pairs:
+            yield pairs[::-1]
+
+
+def blocks(text: str, cues: re.Pattern) -> Iterator[tuple[int, list[str]]]:
     """Runs of lines with a cue, each with the number of its first line (from 0)."""
     run: list[str] = []
     for number, line in enumerate([*text.split("\n"), ""]):
         if cues.search(line):
             run.append(line)
         elif run:
-            yield number - len(run), "\n".join(run)
+            yield number - len(run), run
             run = []
 
 
+def notices_in(text: str, scanner: Scanner, cues: re.Pattern) -> Iterator[tuple]:
+    """Each notice of a text: line, license, bytes saved, changes, missing, added, the lines that hold it."""
+    for first, lines in blocks(text, cues):
+        words = [(w, k) for k, line in enumerate(lines) for w in _words(line)]
+        for f in scanner.search([w for w, _ in words]):
+            start, end = words[f.places[0]][1], words[f.places[-1]][1]
+            yield first + start, f.license, f.saved, f.changes, f.missing, f.added, "\n".join(lines[start : end + 1])
+
+
 def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """Each licence notice found: doc_id, line, license, bytes_saved, changes, missing, added, block.
 
     ``changes`` counts the words by which the wording differs: those of the notice that are
-    missing and those put in between. A notice counts from 80 % of its words. Documents without a
-    notice (null and empty texts too) give no row.
+    missing and those put in between. A notice counts from 80 % of its words, if those that name
+    the licence are among them. ``block`` has the lines that hold it. Documents without a notice
+    (null and empty texts too) give no row.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,10 +190,9 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) ->
             hits = pc.match_substring_regex(batch.column("text"), cues.pattern, ignore_case=True)
             batch = batch.filter(pc.fill_null(hits, False))
             rows = [
-                (doc_id, line, *found, block)
+                (doc_id, *found)
                 for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True)
-                for line, block in blocks(text, cues)
-                if (found := scanner.judge(block))
+                for found in notices_in(text, scanner, cues)
             ]
             kinds = [batch.schema.field("doc_id").type, pa.int32(), pa.string(), pa.int32(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.string()), pa.string()]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names=names)

@@ -25,3 +25,24 @@ def test_notices_and_their_wording(spark):
         (3, 1, "GPL-3.0", 1, ["now"]),
         (5, 0, "CC-BY-NC-4.0", 0, []),
     ]
+
+
+def test_neighbouring_notices_are_each_found(spark):
+    rows = [
+        (1, "Released under the MIT License.\nLicensed under the Apache License, Version 2.0."),
+        (2, "Released under the MIT License. Licensed under CC BY 4.0. Licensed under CC BY-SA 4.0."),
+        (3, "Licensed under the MIT License or the Apache License, Version 2.0."),
+        (4, "\n".join(["Licensed under CC BY-NC 4.0.", "Released under the MIT License."] * 3)),
+        (5, "Released under the Sample License."),
+    ]
+    got = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.line, r.license) for r in got) == [
+        (1, 0, "MIT"),
+        (1, 1, "Apache-2.0"),
+        (2, 0, "CC-BY-4.0"),
+        (2, 0, "CC-BY-SA-4.0"),
+        (2, 0, "MIT"),
+        (3, 0, "Apache-2.0"),
+        (3, 0, "MIT"),
+        *((4, k, "MIT" if k % 2 else "CC-BY-NC-4.0") for k in range(6)),
+    ]
