@@ -1,6 +1,6 @@
 """Licence notices in documents, recognised by how well a known notice compresses them.
 
-Lines that speak of licences form candidate blocks. Each block is compressed with the known
+Paragraphs that speak of licences form candidate blocks. Each block is compressed with the known
 notices whose words it has as raw Zstandard dictionaries: the more bytes a notice saves, the more
 of its wording is in the block. In this order the notices are compared word for word, and each is
 reported at its own place.
@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -22,14 +23,30 @@ from pyspark.sql import DataFrame, SparkSession
 from innflow.llm.words import pieces
 from innflow.sources.tables import read_table
 
-CUES = r"licen[cs]e|copyright|all rights reserved|public domain|without warrant|permission is hereby|redistribution and use"
+# Words that speak of licences; between them may be a line break and comment marks.
+CUES = r"licen[cs]e|copyright|all rights reserved|public domain|without warrant|permission is hereby|redistribution and use|neither the name".replace(" ", r"[\W_]+") + r"|\bcc0?[ -]by\b|\bcc0\b"
+_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+_BSD_2 = (
+    _BSD + ": Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution."
+)
+_BSD_3 = (
+    _BSD_2 + " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission."
+)
+_GNU = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+    "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
 # Notices by which common licences are declared, by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
     ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("MIT", _GRANT),
+    ("BSD-3-Clause", _BSD),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
@@ -40,6 +57,52 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "This work has been dedicated to the public domain under CC0 1.0."),
     ("Proprietary", "Copyright. All rights reserved."),
+    ("Proprietary", "All rights reserved."),
+    ("Apache-2.0", "or the Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MIT", "Licensed under the MIT License."),
+    ("MIT", "or MIT license"),
+    (
+        "MIT",
+        _GRANT + " (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, "
+        "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is "
+        "furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in "
+        "all copies or substantial portions of the Software.",
+    ),
+    (
+        "BSL-1.0",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying "
+        "documentation covered by this license",
+    ),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided "
+        "that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    # The BSD texts usually begin with words that alone would grant nothing.
+    *((name, start + text) for name, text in (("BSD-2-Clause", _BSD_2), ("BSD-3-Clause", _BSD_3)) for start in ("", "All rights reserved. ")),
+    ("BSD-3-Clause", "All rights reserved. " + _BSD),
+    ("GPL-2.0", _GNU.format("General Public License", "2")),
+    ("GPL-3.0", _GNU.format("General Public License", "3")),
+    ("LGPL-2.1", _GNU.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0", _GNU.format("Lesser General Public License", "3")),
+    ("AGPL-3.0", _GNU.format("Affero General Public License", "3")),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+]
+NOTICES += [(name, f"SPDX-License-Identifier: {name}") for name in sorted({name for name, _ in NOTICES} - {"Proprietary"})]
+NOTICES += [
+    (name, f"SPDX-License-Identifier: {name}-{scope}")
+    for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0")
+    for scope in ("only", "or-later")
 ]
 LEAST_SHARED = 0.8
 MISSING = 4
@@ -155,14 +218,23 @@ def alignments(notice: np.ndarray, block: np.ndarray) -> Iterator[list[tuple[int
 
 
 def blocks(text: str, cues: re.Pattern) -> Iterator[tuple[int, list[str]]]:
-    """Runs of lines with a cue, each with the number of its first line (from 0)."""
-    run: list[str] = []
-    for number, line in enumerate([*text.split("\n"), ""]):
-        if cues.search(line):
-            run.append(line)
-        elif run:
-            yield number - len(run), run
-            run = []
+    """Runs of paragraphs with a cue, each with the number of its first line (from 0).
+
+    A line without a word, such as a lone comment mark, ends a paragraph. Licence texts have
+    several paragraphs, so those that follow each other stay together.
+    """
+    lines = text.split("\n")
+    start = end = at = 0
+    for worded, group in groupby(lines, lambda line: bool(_WORD.search(line))):
+        upto = at + sum(1 for _ in group)
+        if worded and cues.search("\n".join(lines[at:upto])):
+            start, end = (start if end else at), upto
+        elif worded and end:
+            yield start, lines[start:end]
+            end = 0
+        at = upto
+    if end:
+        yield start, lines[start:end]
 
 
 def notices_in(text: str, scanner: Scanner, cues: re.Pattern) -> Iterator[tuple]:
@@ -184,7 +256,7 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) ->
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner, cues = Scanner(notices), re.compile(CUES + r"|\bcc0?[ -]by\b|\bcc0\b", re.IGNORECASE)
+        scanner, cues = Scanner(notices), re.compile(CUES, re.IGNORECASE)
         names = ["doc_id", "line", "license", "bytes_saved", "changes", "missing", "added", "block"]
         for batch in pieces(batches, "text"):
             hits = pc.match_substring_regex(batch.column("text"), cues.pattern, ignore_case=True)
