@@ -5,6 +5,10 @@ starting with other hashes, bring similar documents together: those that share a
 form a region, and a region with many documents is split by longer prefixes. Within a region each
 document is paired with the neighbours whose sketches agree most, and every pair is
 confirmed on the full sets. Documents with the same set count once.
+
+In a crowded region a document may have more partners than the neighbours looked at. What such
+regions hold in different groups is compared by an exact join: two sets that are similar enough
+share one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -33,6 +37,10 @@ LEAST_AGREEING = 42
 MOST_IN_REGION = 4096
 NEIGHBOURS = 8
 REACH = 128
+# Documents of crowded regions from which common shingles are learned.
+SAMPLE = 2000
+# Rows with the same shingle that one task compares with as many others.
+CELL = 2000
 
 _random = np.random.Generator(np.random.PCG64(42))
 _FLIP = _random.integers(0, 2**63, HASHES, dtype=np.uint64)
@@ -198,6 +206,98 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.select("a", "b").join(x.hint("merge"), "a").join(y.hint("merge"), "b").mapInArrow(run, "a binary, b binary")
 
 
+def crowded_nodes(nodes: DataFrame, group: DataFrame) -> DataFrame:
+    """The nodes of regions in which a neighbour may have been left out, and their components.
+
+    Up to NEIGHBOURS + 1 nodes are all compared with each other, and those of one component
+    need no further link.
+    """
+    labelled = nodes.join(group, "node", "left").select("node", "regions", F.coalesce("component", "node").alias("component"))
+    spots = labelled.select("node", "component", F.explode("regions").alias("region"))
+    crowded = (
+        spots.groupBy("region")
+        .agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .filter((F.col("size") > NEIGHBOURS + 1) & (F.col("low") != F.col("high")))
+    )
+    return spots.join(crowded.select("region"), "region", "left_semi").select("node", "component").distinct()
+
+
+def _common_shingles(sets: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that a sample of the sets has more than twice, sorted, and how often."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(shingles)], names=["shingle"])
+
+    sample = sets.filter(F.pmod(F.xxhash64("node"), F.lit(count // SAMPLE + 1)) == 0).select("shingles")
+    often = sample.mapInArrow(run, "shingle long").groupBy("shingle").count().filter("count > 2")
+    found = often.orderBy(F.desc("count"), "shingle").limit(100_000).toArrow()
+    shingles = found.column("shingle").to_numpy().view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], found.column("count").to_numpy()[order]
+
+
+def rare_shingle_pairs(sets: DataFrame, count: int, percent: int) -> DataFrame:
+    """All pairs of different components whose sets may be similar enough, each once: a, b.
+
+    Shingles have one order for all sets, rare ones first. It may be any order: the counts behind it
+    come from a sample and only decide how many pairs are compared in vain. With s for the wanted
+    similarity, the first common shingle is among the first 1 - 2s / (1 + s) of the smaller
+    set and the first 1 - s of the larger one, and enough shingles follow it in both.
+    """
+    common, times = _common_shingles(sets, count)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts, sizes = [], []
+            for shingles in batch.column("shingles").to_pylist():
+                shingles = np.frombuffer(shingles, np.uint64)
+                n = len(shingles)
+                often = np.zeros(n, np.int64)
+                if len(common):
+                    at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+                    often = np.where(common[at] == shingles, times[at], 0)
+                firsts.append(shingles[np.lexsort((shingles, often))][: n - -(-percent * n // 100) + 1])
+                sizes.append(n)
+            if not sizes:
+                continue
+            taken = [len(first) for first in firsts]
+            owner = np.repeat(np.arange(len(taken)), taken)
+            place = np.concatenate([np.arange(k) for k in taken])
+            n = np.array(sizes)[owner]
+            early = place <= n - -(-2 * percent * n // (100 + percent))
+            columns = [batch.column(name).take(pa.array(owner)) for name in ("node", "component")]
+            columns += map(pa.array, (np.concatenate(firsts).view(np.int64), place, n, early))
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "component", "shingle", "place", "n", "early"])
+
+    rare = sets.mapInArrow(run, "node binary, component binary, shingle long, place long, n long, early boolean")
+    held = (
+        rare.groupBy("shingle")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if("early").alias("earlies"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .filter("earlies > 0 AND low != high")
+        .select("shingle", F.ceil(F.col("earlies") / CELL).alias("down"), F.ceil(F.col("rows") / CELL).alias("across"))
+    )
+    rare = rare.join(held, "shingle")
+    spot = F.xxhash64("node")
+    # A common shingle's pairs are dealt over a grid of cells, each row to one line of it.
+    x = rare.filter("early").withColumn("row", F.pmod(spot, "down")).withColumn("column", F.explode(F.sequence(F.lit(0), F.col("across") - 1)))
+    y = rare.withColumn("column", F.pmod(spot, "across")).withColumn("row", F.explode(F.sequence(F.lit(0), F.col("down") - 1)))
+    needed = F.expr(f"{percent} * (x.n + y.n)")
+    left = F.least(F.expr("x.n - x.place"), F.expr("y.n - y.place"))
+    return (
+        x.alias("x")
+        .join(
+            y.alias("y").hint("merge"),
+            F.expr("x.shingle = y.shingle AND x.row = y.row AND x.column = y.column AND x.component != y.component")
+            & F.expr(f"(x.n < y.n OR x.n = y.n AND x.node < y.node) AND 100 * x.n >= {percent} * y.n")
+            & (left * (100 + percent) >= needed),
+        )
+        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+        .distinct()
+    )
+
+
 def find_near_copies(docs: DataFrame) -> DataFrame:
     """Each document with its group: doc_id, n_shingles, component_id, kept, node.
 
@@ -237,7 +337,15 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
         .filter("NOT coalesce(of_a = of_b, false)")
     )
     second = stored(_confirmed(across, sets), "second")
-    group = connected(first.unionByName(second), f"{folder}/groups-2")
+    links = first.unionByName(second)
+    group = connected(links, f"{folder}/groups-2")
+
+    crowded = stored(crowded_nodes(nodes, group), "crowded")
+    if count := crowded.count():
+        texts = _full_sets(docs, nodes.join(crowded, "node"))
+        sets = stored(texts.join(crowded, "node").dropDuplicates(["node"]), "crowded-sets")
+        third = stored(_confirmed(rare_shingle_pairs(sets, count, PERCENT), sets), "third")
+        group = connected(links.unionByName(third), f"{folder}/groups-3")
 
     named = nodes.select("node", "doc_id").join(group, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

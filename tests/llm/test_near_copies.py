@@ -59,6 +59,32 @@ def test_groups_match_exact_comparison(spark):
             assert r.n_shingles == len(shingles(rows[r.doc_id][1]))
 
 
+def filled_forms(count: int) -> tuple[list[tuple], dict[int, int]]:
+    """Forms with one text that are 80 % alike, each 50th with a copy at 86 %, and the group of each."""
+    choose = random.Random(12)
+    form = [f"t{k}" for k in range(400)]
+    places = range(10, 400, 45)
+
+    def filled(base: list[str], places: range) -> list[str]:
+        return [f"v{choose.randrange(10**9)}" if k in places else w for k, w in enumerate(base)]
+
+    rows, group = [], {}
+    for i in range(count):
+        one = filled(form, places)
+        for text in [one, filled(one, places[:6])] if i % 50 == 0 else [one]:
+            group[len(rows)] = len(rows) - (text is not one)
+            rows.append((len(rows), " ".join(text), None, None))
+    choose.shuffle(rows)
+    return rows, group
+
+
+def test_copies_among_many_similar_documents(spark, monkeypatch):
+    monkeypatch.setattr("innflow.llm.near_copies.CELL", 50)
+    rows, want = filled_forms(4000)
+    got = find_near_copies(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.component_id for r in got} == want
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = edited_copies()
     docs = spark.createDataFrame([*rows, rows[0]], SCHEMA)
