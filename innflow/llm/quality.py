@@ -31,8 +31,8 @@ SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 LEAST_WORDS = 50
 MOST_REPEATED = 50
 # Quartile distances beyond the quartiles at which a perplexity is far outside its language's band.
-REACH = 4.0
-LEAST_WIDTH = 0.1
+REACH = 2.5
+LEAST_WIDTH = 0.05
 SEQUENCE = 5
 SHARD_LETTERS = 32 << 20
 

@@ -9,7 +9,7 @@ from collections import Counter
 
 import numpy as np
 
-from innflow.llm.quality import COUNTS, discounts, drop_low_quality, judge_quality, kneser_ney
+from innflow.llm.quality import COUNTS, discounts, drop_low_quality, judge_quality, kneser_ney, perplexity_bands
 
 SCHEMA = "doc_id long, text string, lang string, kept string, _n_word string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -49,6 +49,14 @@ def test_band_keeps_prose_and_rejects_noise(spark):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(200))
 
 
+def test_band_ends_close_to_ordinary_documents(spark):
+    rows = [("xx", 1.60 + 0.0006 * i, 100, 0) for i in range(101)]
+    band = perplexity_bands(spark.createDataFrame(rows, "lang string, _log_perplexity double, _n_words long, _n_repeat_words long")).first()
+    lower, upper = 1.615, 1.645
+    assert lower - 3 * 0.03 < band._low < 1.60
+    assert 1.66 < band._high < upper + 3 * 0.03
+
+
 def test_model_gives_probabilities():
     random_ = np.random.default_rng(1)
     codes, counts = np.unique(random_.integers(97, 103, (5000, 3)) @ np.array([65536, 256, 1]), return_counts=True)
