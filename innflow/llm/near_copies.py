@@ -13,6 +13,7 @@ share one of their rarest shingles.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,9 +32,8 @@ PERCENT = 85
 ORDERS = 16
 PREFIX = 4
 HASHES = ORDERS * PREFIX
-# Agreeing sketch bytes, of 64, from which a pair is confirmed. A pair at the wanted similarity has
-# fewer about once in 100,000 times.
-LEAST_AGREEING = 42
+# How often a pair at the wanted similarity may be missed by chance, in each of two steps.
+MISSED = 1.5e-5
 MOST_IN_REGION = 4096
 NEIGHBOURS = 8
 REACH = 128
@@ -47,6 +47,22 @@ _FLIP = _random.integers(0, 2**63, HASHES, dtype=np.uint64)
 _TIMES = _random.integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def least_agreeing(percent: int) -> int:
+    """Agreeing sketch bytes, of 64, that a pair at this similarity has but for a chance of MISSED."""
+    same = percent / 100 + (1 - percent / 100) / 256
+    fewer = 0.0
+    for k in range(HASHES + 1):
+        fewer += math.comb(HASHES, k) * same**k * (1 - same) ** (HASHES - k)
+        if fewer > MISSED:
+            return k
+    return HASHES
+
+
+def region_depth(percent: int) -> int:
+    """The most hashes of an order by which a pair at this similarity still meets in some region."""
+    return max((k for k in range(2, PREFIX + 1) if (1 - (percent / 100) ** k) ** ORDERS <= MISSED), default=1)
+
+
 def shingle_sets(texts: Texts) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text, A-Z read as a-z.
 
@@ -77,10 +93,10 @@ def _name(shingles: np.ndarray) -> bytes:
     return np.array([mix(shingles).sum(), mix(shingles ^ _FLIP[0]).sum()], np.uint64).tobytes()
 
 
-def describe(docs: DataFrame) -> DataFrame:
+def describe(docs: DataFrame, depth: int = PREFIX) -> DataFrame:
     """Each document's set: doc_id, n_shingles, node (the set's name), regions, sketch.
 
-    A region number stands for an order and its first four hashes; the sketch has a byte of each hash.
+    A region number stands for an order and its first ``depth`` hashes; the sketch has a byte of each hash.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +104,7 @@ def describe(docs: DataFrame) -> DataFrame:
             sets = shingle_sets(texts_of(batch.column("text")))
             signatures = np.array([_signature(s) for s in sets])
             regions = mix(signatures[:, ::PREFIX] + np.arange(ORDERS, dtype=np.uint64))
-            for k in range(1, PREFIX):
+            for k in range(1, depth):
                 regions = mix(regions ^ signatures[:, k::PREFIX])
             sketches = (signatures >> np.uint64(40)).astype(np.uint8)
             yield pa.RecordBatch.from_arrays(
@@ -128,7 +144,7 @@ def region_members(nodes: DataFrame) -> DataFrame:
     return members.drop("size")
 
 
-def _neighbours(region: np.ndarray, place: np.ndarray, fresh: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _neighbours(region: np.ndarray, place: np.ndarray, fresh: int, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For rows from ``fresh`` on, the earlier rows of their region that agree most with them."""
     rows = np.arange(fresh, len(region))
     left, right, agree = [], [], []
@@ -138,7 +154,7 @@ def _neighbours(region: np.ndarray, place: np.ndarray, fresh: int) -> tuple[np.n
         if not len(rows):
             break
         same = (place[rows] == place[rows - step]).sum(axis=1)
-        near = same >= LEAST_AGREEING
+        near = same >= least
         left.append(rows[near])
         right.append(rows[near] - step)
         agree.append(same[near])
@@ -151,7 +167,7 @@ def _neighbours(region: np.ndarray, place: np.ndarray, fresh: int) -> tuple[np.n
     return left[rank < NEIGHBOURS], right[rank < NEIGHBOURS], agree[rank < NEIGHBOURS]
 
 
-def candidate_pairs(members: DataFrame) -> DataFrame:
+def candidate_pairs(members: DataFrame, least: int) -> DataFrame:
     """Pairs of neighbours in some order, each once: a, b, agree."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +179,7 @@ def candidate_pairs(members: DataFrame) -> DataFrame:
             both = pa.Table.from_batches([*([kept] if kept else []), batch]).combine_chunks().to_batches()[0]
             region = both.column("region").to_numpy()
             place = np.frombuffer(b"".join(both.column("place").to_pylist()), np.uint8).reshape(-1, HASHES)
-            left, right, agree = _neighbours(region, place, fresh)
+            left, right, agree = _neighbours(region, place, fresh, least)
             a, b = both.column("node").take(pa.array(left)), both.column("node").take(pa.array(right))
             yield pa.RecordBatch.from_arrays([a, b, pa.array(agree.astype(np.int32))], names=["a", "b", "agree"])
             kept = both.slice(max(0, both.num_rows - REACH))
@@ -189,7 +205,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "node binary, shingles binary")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,7 +214,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
                 common = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * common >= PERCENT * (len(x) + len(y) - common))
+                linked.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     x = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
@@ -298,10 +314,10 @@ def rare_shingle_pairs(sets: DataFrame, count: int, percent: int) -> DataFrame:
     )
 
 
-def find_near_copies(docs: DataFrame) -> DataFrame:
+def find_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Each document with its group: doc_id, n_shingles, component_id, kept, node.
 
-    Documents are linked when their sets share at least 85 % of their union; a group is all that
+    Documents are linked when their sets share at least ``percent`` of their union; a group is all that
     links reach, named by its smallest doc_id, whose document is kept. A text without words (or
     null) is linked with nothing. A null doc_id counts as the largest. Repeated rows are each
     returned; an empty table gives an empty result.
@@ -313,21 +329,21 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
-    rows = stored(describe(docs), "rows")
+    rows = stored(describe(docs, region_depth(percent)), "rows")
     nodes = stored(
         rows.filter("node IS NOT NULL")
         .groupBy("node")
         .agg(F.min("doc_id").alias("doc_id"), F.min("regions").alias("regions"), F.min("sketch").alias("sketch")),
         "nodes",
     )
-    pairs = stored(candidate_pairs(region_members(nodes)), "pairs")
+    pairs = stored(candidate_pairs(region_members(nodes), least_agreeing(percent)), "pairs")
     paired = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     sets = stored(_full_sets(docs, nodes.join(paired, "node")).join(paired, "node", "left_semi").dropDuplicates(["node"]), "sets")
 
     # The closest pair of each node connects most groups, which leaves few pairs across groups.
     closest = pairs.groupBy("a").agg(F.max_by("b", "agree").alias("b"))
     closest = closest.unionByName(pairs.groupBy("b").agg(F.max_by("a", "agree").alias("a")).select("a", "b")).distinct()
-    first = stored(_confirmed(closest, sets), "first")
+    first = stored(_confirmed(closest, sets, percent), "first")
     group = connected(first, f"{folder}/groups-1")
     at_a, at_b = (group.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
     across = (
@@ -336,7 +352,7 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
         .join(at_b, "b", "left")
         .filter("NOT coalesce(of_a = of_b, false)")
     )
-    second = stored(_confirmed(across, sets), "second")
+    second = stored(_confirmed(across, sets, percent), "second")
     links = first.unionByName(second)
     group = connected(links, f"{folder}/groups-2")
 
@@ -344,7 +360,7 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     if count := crowded.count():
         texts = _full_sets(docs, nodes.join(crowded, "node"))
         sets = stored(texts.join(crowded, "node").dropDuplicates(["node"]), "crowded-sets")
-        third = stored(_confirmed(rare_shingle_pairs(sets, count, PERCENT), sets), "third")
+        third = stored(_confirmed(rare_shingle_pairs(sets, count, percent), sets, percent), "third")
         group = connected(links.unionByName(third), f"{folder}/groups-3")
 
     named = nodes.select("node", "doc_id").join(group, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
@@ -356,7 +372,7 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
+def drop_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One document of each group of near copies, all columns kept.
 
     Where several rows have the group's smallest doc_id, one of them stays; documents without
@@ -364,7 +380,7 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     path = f"{new_workspace(spark, 'near-copies')}/dropped"
-    found = find_near_copies(docs)
+    found = find_near_copies(docs, percent)
     stays = found.groupBy(F.col("doc_id").alias("_id")).agg(
         F.count(F.when(F.col("kept"), 1)).alias("_kept"), F.count(F.lit(1)).alias("_rows"), F.count("node").alias("_worded")
     )

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+from corpus_pipeline import remove_near_copies
 from innflow.llm.components import connected
 from innflow.llm.near_copies import drop_near_copies, find_near_copies
 
@@ -93,6 +94,16 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, low in groups(rows).items() if i == low)
 
 
+def test_similarity_can_be_chosen(spark):
+    words = [f"w{k}" for k in range(204)]
+    other = [f"v{k}" if k in range(10, 180, 47) else w for k, w in enumerate(words)]
+    rows = [(1, " ".join(words), None, None), (2, " ".join(other), None, None)]
+    assert 0.8 < len(shingles(rows[0][1]) & shingles(rows[1][1])) / len(shingles(rows[0][1]) | shingles(rows[1][1])) < 0.85
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert drop_near_copies(docs).count() == 2
+    assert remove_near_copies(spark, docs, "").count() == 1
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert find_near_copies(empty).count() == 0
