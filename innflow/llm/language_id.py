@@ -102,16 +102,24 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
 
 
 def language_samples(docs: DataFrame) -> dict[str, bytes]:
-    """Up to SAMPLE_BYTES of words for each language, from at most SAMPLE_DOCUMENTS whole texts.
+    """Up to SAMPLE_BYTES of words for each language, from at most SAMPLE_DOCUMENTS distinct texts.
 
-    The documents are those of ordinary length that come first by the hash of their text, so
-    repeated runs choose the same.
+    Texts of ordinary length come first, then the others by how far their length is from it; texts
+    of equal rank follow the hash of their text, so repeated runs choose the same. Copies count once.
+    Of a long text only the beginning is taken, as much as a sample can hold.
     """
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    least, most = SAMPLE_LENGTH
+    size = F.length("text")
+    # In powers of two, so that neither a few short texts nor the longest ones fill a sample.
+    away = F.floor(F.log2(F.greatest(F.lit(1.0), least / size, size / most)) + F.when(size.between(least, most), 0).otherwise(1))
+    first = Window.partitionBy("lang").orderBy("away", "hash")
+    known = docs.filter(F.col("lang").isNotNull() & (size > 0)).select("lang", away.alias("away"), F.xxhash64("text").alias("hash"), "text")
+    # The turns are dealt without the texts, which only the chosen documents need.
+    turns = known.select("lang", "away", "hash").distinct().withColumn("turn", F.row_number().over(first)).filter(F.col("turn") <= SAMPLE_DOCUMENTS)
     chosen = (
-        docs.filter(F.col("lang").isNotNull() & F.length("text").between(*SAMPLE_LENGTH))
-        .select("lang", "text", F.row_number().over(first).alias("turn"))
-        .filter(F.col("turn") <= SAMPLE_DOCUMENTS)
+        known.join(F.broadcast(turns.select("lang", "hash", "turn")), ["lang", "hash"])
+        .groupBy("lang", "turn")
+        .agg(F.min(F.substring("text", 1, SAMPLE_BYTES)).alias("text"))
         .orderBy("lang", "turn")
         .toArrow()
     )

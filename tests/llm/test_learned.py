@@ -35,6 +35,17 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in identify(known, nothing).collect()} == {"und"}
 
 
+def test_languages_with_only_short_or_long_texts_or_many_copies(spark):
+    choose = random.Random(2)
+    rows = [("en", prose(choose, "en", 5)) for _ in range(40)] + [("de", prose(choose, "de", 2000)) for _ in range(3)]
+    copied = "la maison " * 30
+    rows += [("fr", copied)] * 300 + [("fr", prose(choose, "fr", 60)) for _ in range(5)]
+    samples = language_samples(spark.createDataFrame(rows, "lang string, text string"))
+    assert sorted(samples) == ["de", "en", "fr"]
+    assert samples["fr"].count(b"la maison la maison la maison la maison") < 10
+    assert "rivière".encode() in samples["fr"]
+
+
 def test_phrases_are_the_fewest_that_fit():
     text, choose = b"abcabdxabc", random.Random(3)
     automaton = SuffixAutomaton(text)
