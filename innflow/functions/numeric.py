@@ -30,10 +30,14 @@ def price_sum(column: str) -> Column:
 
     Binary fractions added up in another order can differ in the last digits, and so round
     another way. Counted in units of 2**-30, which prices are whole multiples of, they add up
-    exactly.
+    exactly. Only nulls are skipped: where a price is NaN or too large for such units, the
+    group's plain sum is taken, so that a check of its range sees the price.
     """
     unit = F.lit(float(2**30))
-    return F.sum((F.col(column).cast("double") * unit).try_cast("decimal(28,0)")).cast("double") / unit
+    price = F.col(column).cast("double")
+    units = (price * unit).try_cast("decimal(28,0)")
+    outside = F.count_if(price.isNotNull() & units.isNull())
+    return F.when(outside > 0, F.sum(price)).otherwise(F.sum(units).cast("double") / unit)
 
 
 def percent(part: Column, whole: Column) -> Column:

@@ -44,6 +44,34 @@ def test_revenue_overflow_fails_without_ansi(ansi_off):
         hotel_revenue(offers).collect()
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("prices", [(1.0e19, 100.0), (3.0e38, 3.0e38), (float("nan"), 100.0), (float("inf"), None)])
+def test_no_price_is_left_out_of_a_revenue(spark, ansi, prices):
+    from innflow.operators.reports import hotel_revenue
+
+    offers = spark.createDataFrame(
+        [(1, "A", p) for p in prices], "hotel_id int, hotel_name string, room_type_price float"
+    )
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        with pytest.raises(Exception, match="outside the INT range"):
+            hotel_revenue(offers).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_only_missing_prices_are_skipped(spark):
+    from innflow.operators.reports import hotel_revenue
+
+    offers = spark.createDataFrame(
+        [(1, "A", None), (1, "A", 100.25), (1, "A", 0.25), (2, "B", None)],
+        "hotel_id int, hotel_name string, room_type_price float",
+    )
+    got = {r["hotel_id"]: r["revenue"] for r in hotel_revenue(offers).collect()}
+    assert got == {1: 101, 2: None}
+
+
 def test_stream_on_rocksdb_state_store(spark, odd):
     key = "spark.sql.streaming.stateStore.providerClass"
     previous = spark.conf.get(key)
