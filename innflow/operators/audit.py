@@ -9,13 +9,14 @@ passes for nulls and duplicates.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innflow.functions.numeric import percent
-from innflow.operators.quality import col_of, row_multiplicity
+from innflow.operators.quality import col_of, row_multiplicity, width_status
 
 AUDIT_COLUMNS = [
     "table_name",
@@ -88,6 +89,46 @@ def audit_database(spark: SparkSession, database: str) -> DataFrame:
     return audit_tables((name, spark.table(f"`{database}`.`{name}`")) for name in names)
 
 
+def check_table(df: DataFrame, database: str, table_name: str, expected_columns: int | None = None) -> DataFrame:
+    """One row: size, column count against the expected number, columns with nulls, repeated rows.
+
+    One grouping over all columns, combined map-side. Without an expected number, it and
+    ``width`` are null.
+    """
+    names = sorted(df.columns)
+    groups = df.groupBy(*[col_of(c) for c in df.columns]).agg(F.count(F.lit(1)).alias(_N))
+    totals = groups.agg(
+        F.coalesce(F.sum(_N), F.lit(0)).cast("bigint").alias("row_count"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        *[F.max(col_of(c).isNull()).alias(f"n{i}") for i, c in enumerate(names)],
+    )
+    width = None if expected_columns is None else width_status(len(names), expected_columns)
+    return totals.select(
+        F.lit(database).alias("database"),
+        F.lit(table_name).alias("table_name"),
+        "row_count",
+        F.lit(len(names)).alias("observed_columns"),
+        F.lit(expected_columns).cast("int").alias("expected_columns"),
+        F.lit(width).cast("string").alias("width"),
+        F.array_compact(F.array(*[F.when(F.col(f"n{i}"), F.lit(c)) for i, c in enumerate(names)])).alias("null_columns"),
+        (F.col("row_count") - F.col("distinct_rows")).alias("duplicate_rows"),
+    )
+
+
+def check_database(spark: SparkSession, database: str, expected_columns: Mapping[str, int]) -> DataFrame:
+    """:func:`check_table` for every stored table that the catalog lists in ``database``.
+
+    ``expected_columns`` gives column counts by table name. No table is changed, and no finding
+    stops the job. A database without tables gives no row.
+    """
+    checks = [
+        check_table(spark.table(f"`{database}`.`{name}`"), database, name, expected_columns.get(name))
+        for name in stored_tables(spark, database)
+    ]
+    none = check_table(spark.range(0), database, "").limit(0)
+    return reduce(DataFrame.unionByName, checks) if checks else none
+
+
 def approx_duplicate_share(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct rows and duplicate share of a table, without an exact distinct.
 

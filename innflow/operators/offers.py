@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innflow.functions.casts import lenient_float, lenient_int, offset_timestamp, strict_date
-from innflow.schemas import OFFER_COLUMNS, RECORD_FIELDS, ROOM_FIELDS
+from innflow.operators.quality import deduplicate, drop_null_rows
+from innflow.schemas import OFFER_COLUMNS, RECORD_FIELDS, ROOM_FIELDS, SILVER_COLUMNS
 
 # How each text column becomes its declared type; other columns are unchanged.
 TYPE_CONVERSIONS = {
@@ -56,6 +57,16 @@ def typed_offers(pages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return normalize_types(flatten_offers(pages, carry)).select(*carry, *OFFER_COLUMNS)
 
 
+def complete_offers(pages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Distinct typed offers in the silver columns, without those that lack a value or have a NaN.
+
+    Unlike the silver cleaning this needs no null profile, so it gives the same offers however
+    the crawl is split. With ``carry``, copies count once for each of its values.
+    """
+    typed = typed_offers(pages, carry).select(*carry, *SILVER_COLUMNS)
+    return deduplicate(drop_null_rows(typed, SILVER_COLUMNS))
+
+
 def cast_failures(pages: DataFrame) -> DataFrame:
     """Per converted column: raw values present, and how many failed to convert.
 

@@ -9,6 +9,7 @@ costs at most one row per map task in the shuffle).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -176,9 +177,15 @@ def null_row_stats(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def deduplicate(df: DataFrame) -> DataFrame:
-    """One row per distinct row; nulls equal nulls and NaN equals NaN."""
+    """One of each set of equal rows, as it was; nulls equal nulls, NaN equals NaN, -0.0 equals 0.0.
+
+    Grouping rewrites -0.0 to 0.0 in its keys, so floating columns are compared by a copy.
+    """
     _reject_maps(df)
-    return df.dropDuplicates()
+    floating = [f.name for f in df.schema if re.search("float|double", f.dataType.simpleString())]
+    copies = {f"__innflow_same_{i}": col_of(c) for i, c in enumerate(floating)}
+    keys = [c for c in df.columns if c not in floating] + list(copies)
+    return df.withColumns(copies).dropDuplicates(keys).drop(*copies) if copies else df.dropDuplicates()
 
 
 def row_multiplicity(df: DataFrame, count_name: str = "copies") -> DataFrame:

@@ -9,7 +9,7 @@ aggregated rows (at most 13 months per hotel name), never over raw offers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innflow.functions.calendar import month_quarter_label, quarter_label, utc_date, year_month
@@ -62,12 +62,17 @@ def monthly_demand(offers: DataFrame) -> DataFrame:
     hotel_id (months ascending with the missing month first, then name), or
     minus 0 for the hotel's first row. Missing months are not filled.
     """
-    counts = (
-        _keys_present(offers, HOTEL_KEYS)
-        .withColumn("month", F.month("checkin_date"))
-        .groupBy("hotel_id", "hotel_name", "month")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    return demand_of(month_counts(offers))
+
+
+def month_counts(offers: DataFrame) -> DataFrame:
+    """Offers per exact hotel and check-in month (years pooled): hotel_id, hotel_name, month, n."""
+    months = _keys_present(offers, HOTEL_KEYS).withColumn("month", F.month("checkin_date"))
+    return months.groupBy(*HOTEL_KEYS, "month").agg(F.count(F.lit(1)).alias("n"))
+
+
+def demand_of(counts: DataFrame) -> DataFrame:
+    """The demand report from :func:`month_counts`."""
     previous = Window.partitionBy("hotel_id").orderBy(
         F.col("month").asc_nulls_first(), F.col("hotel_name").asc()
     )
@@ -115,6 +120,54 @@ def rooms_overview(offers: DataFrame) -> DataFrame:
     )
 
 
+ROOM_SUMS = ("price_units", "price_rest", "priced", "persons", "with_persons", "bookings", "lead_days", "with_lead")
+
+
+def room_sums(offers: DataFrame) -> DataFrame:
+    """The sums behind :func:`rooms_overview`, which add up over any split of the offers.
+
+    Prices count in units of 2**-30, which most are whole multiples of, so their order changes
+    nothing; ``price_rest`` takes those too large for such units.
+    """
+    price = F.col("room_type_price").cast("double")
+    units = (price * F.lit(float(2**30))).try_cast("decimal(28,0)")
+    lead_days = F.datediff(F.col("checkin_date"), utc_date(F.col("crawled_date")))
+    return (
+        _keys_present(offers, ROOM_KEYS)
+        .groupBy(*ROOM_KEYS)
+        .agg(
+            F.sum(units).alias("price_units"),
+            F.sum(F.when(units.isNull(), price)).alias("price_rest"),
+            F.count("room_type_price").alias("priced"),
+            F.sum("room_type_occupancy").alias("persons"),
+            F.count("room_type_occupancy").alias("with_persons"),
+            F.count("crawled_date").alias("bookings"),
+            F.sum(lead_days).alias("lead_days"),
+            F.count(lead_days).alias("with_lead"),
+        )
+    )
+
+
+def rooms_of(sums: DataFrame) -> DataFrame:
+    """The room report from :func:`room_sums`; each mean is over single offers."""
+    price = F.coalesce(F.col("price_units").cast("double") / F.lit(float(2**30)), F.lit(0.0)) + F.coalesce("price_rest", F.lit(0.0))
+
+    def mean(total: Column, count: str, name: str) -> Column:
+        return checked_int(round_half_away(F.when(F.col(count) > 0, total / F.col(count))), name).alias(name)
+
+    return sums.select(
+        "hotel_id",
+        "hotel_name",
+        F.col("room_type_breakfast").alias("breakfast"),
+        F.col("room_type_cancellation").alias("cancelation"),
+        F.col("room_type_name").alias("room_name"),
+        mean(price, "priced", "avg_price"),
+        mean(F.col("persons"), "with_persons", "avg_num_persons"),
+        checked_int(F.col("bookings"), "bookings").alias("bookings"),
+        mean(F.col("lead_days"), "with_lead", "avg_days_dif"),
+    )
+
+
 def demand_consistency(demand: DataFrame) -> DataFrame:
     """Per hotel_id: do the demand values add up to the last listed month's bookings?"""
     order_key = F.struct(F.coalesce(F.col("month"), F.lit(0)), F.col("hotel_name"))
@@ -204,6 +257,66 @@ def checkin_before_crawl(offers: DataFrame) -> DataFrame:
     )
 
 
+def site_prices(offers: DataFrame) -> DataFrame:
+    """What each booking site asks at least for the same stay, next to the best price of all sites.
+
+    A stay is one exact hotel, room kind and check-in date. Offers without a price, or with NaN,
+    are left out. Prices are first reduced to one per stay and site, combined map-side; only those
+    are compared within a stay.
+    """
+    stay = [*ROOM_KEYS, "checkin_date"]
+    lowest = (
+        offers.where(F.col("room_type_price").isNotNull() & ~F.isnan("room_type_price"))
+        .groupBy(*stay, "ota")
+        .agg(F.min("room_type_price").alias("lowest_price"))
+    )
+    same_stay = Window.partitionBy(*stay)
+    return lowest.select(
+        "hotel_id",
+        "hotel_name",
+        F.col("room_type_breakfast").alias("breakfast"),
+        F.col("room_type_cancellation").alias("cancelation"),
+        F.col("room_type_name").alias("room_name"),
+        "checkin_date",
+        "ota",
+        "lowest_price",
+        F.min("lowest_price").over(same_stay).alias("best_price"),
+        F.count(F.lit(1)).over(same_stay).alias("ota_count"),
+    )
+
+
+def demand_calendar(offers: DataFrame) -> DataFrame:
+    """Offers per exact hotel and calendar month, years apart and empty months included.
+
+    Months run from the hotel's first to its last check-in month. demand is the change from the
+    calendar month before, or from 0 in the first month. Offers without a check-in date are left
+    out. Gaps are filled on the counted months, never on offers.
+    """
+    counts = (
+        _keys_present(offers, [*HOTEL_KEYS, "checkin_date"])
+        .groupBy(*HOTEL_KEYS, F.trunc("checkin_date", "month").alias("listed"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    in_order = Window.partitionBy(*HOTEL_KEYS).orderBy("listed")
+    adjacent = F.lag("listed").over(in_order) == F.add_months("listed", -1)
+    filled = counts.select(
+        *HOTEL_KEYS,
+        "listed",
+        "n",
+        F.when(adjacent, F.lag("n").over(in_order)).otherwise(0).alias("before"),
+        F.coalesce(F.add_months(F.lead("listed").over(in_order), -1), F.col("listed")).alias("until"),
+    ).select(*HOTEL_KEYS, "n", "before", F.posexplode(F.expr("sequence(listed, until, interval 1 month)")).alias("gap", "first_day"))
+    bookings = F.when(F.col("gap") == 0, F.col("n")).otherwise(0)
+    previous = F.when(F.col("gap") == 0, F.col("before")).when(F.col("gap") == 1, F.col("n")).otherwise(0)
+    return filled.select(
+        *HOTEL_KEYS,
+        year_month(F.col("first_day")).alias("month"),
+        quarter_label(F.month("first_day")).alias("quarter"),
+        checked_int(bookings, "bookings").alias("bookings"),
+        checked_int(bookings - previous, "demand").alias("demand"),
+    )
+
+
 def price_quantiles(offers: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per exact hotel: approximate quartiles of offer prices (rank error about 1/accuracy).
 

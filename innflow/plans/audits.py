@@ -11,9 +11,11 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from innflow.operators.audit import approx_duplicate_share as approx_share
-from innflow.operators.audit import audit_database
+from innflow.operators.audit import audit_database, check_database
+from innflow.schemas import DEMAND_SCHEMA, REVENUE_SCHEMA, ROOMS_SCHEMA, SILVER_TABLE_SCHEMA
 from innflow.session import new_workspace
 from innflow.sources.tables import read_table, table_path
 
@@ -21,6 +23,14 @@ CRAWL_TABLES = ("crawl_pages", "landing_files")
 SILVER_TABLES = ("silver_offers",)
 GOLD_TABLES = ("gold_revenue", "gold_month_quarter_demand", "gold_rooms_overview")
 
+# Declared number of columns of the stored tables, under their names in a table folder.
+DECLARED_WIDTHS = {
+    "silver_offers": len(SILVER_TABLE_SCHEMA),
+    "gold_revenue": len(REVENUE_SCHEMA),
+    "gold_month_quarter_demand": len(DEMAND_SCHEMA),
+    "gold_rooms_overview": len(ROOMS_SCHEMA),
+}
+
 
 def attach_tables(
     spark: SparkSession, tables_dir: str, names: Sequence[str], database: str, location: str | None = None
@@ -59,6 +69,15 @@ def gold_database_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _audit(spark, tables_dir, GOLD_TABLES, "gold")
 
 
+def live_database_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, width, nulls and repeated rows of every table of the silver and the gold database."""
+    parts = []
+    for role, names in (("silver", SILVER_TABLES), ("gold", GOLD_TABLES)):
+        database = attach_tables(spark, tables_dir, names, f"{role}_check_{uuid.uuid4().hex[:10]}")
+        parts.append(check_database(spark, database, DECLARED_WIDTHS).withColumn("database", F.lit(role)))
+    return parts[0].unionByName(parts[1])
+
+
 def approx_duplicate_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated share of exact repeated rows per stored table, without exact distinct."""
     names = ("crawl_pages",) + SILVER_TABLES + GOLD_TABLES
@@ -118,3 +137,22 @@ def audit_sql(tables) -> str:
 DATABASE_AUDIT_SQL = audit_sql(CRAWL_TABLES + SILVER_TABLES + GOLD_TABLES)
 SILVER_DATABASE_AUDIT_SQL = audit_sql(SILVER_TABLES)
 GOLD_DATABASE_AUDIT_SQL = audit_sql(GOLD_TABLES)
+
+
+def table_check_sql(database: str, table: str) -> str:
+    cols = STORED_COLUMNS[table]
+    observed, expected = len(cols), DECLARED_WIDTHS[table]
+    width = "equal" if observed == expected else "above" if observed > expected else "below"
+    nulls = ", ".join(f"CASE WHEN bool_or({c} IS NULL) THEN '{c}' END" for c in sorted(cols))
+    return f"""
+SELECT '{database}' AS database, '{table}' AS table_name, CAST(coalesce(sum(n), 0) AS BIGINT) AS row_count,
+       CAST({observed} AS INTEGER) AS observed_columns, CAST({expected} AS INTEGER) AS expected_columns,
+       '{width}' AS width, list_filter([{nulls}], lambda x: x IS NOT NULL) AS null_columns,
+       CAST(coalesce(sum(n), 0) - count(*) AS BIGINT) AS duplicate_rows
+FROM (SELECT *, count(*) AS n FROM {table} GROUP BY ALL)
+"""
+
+
+LIVE_DATABASE_CHECK_SQL = "\nUNION ALL\n".join(
+    [table_check_sql("silver", t) for t in SILVER_TABLES] + [table_check_sql("gold", t) for t in GOLD_TABLES]
+)

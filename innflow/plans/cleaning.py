@@ -178,7 +178,8 @@ _NUMBER = "'^[+-]?[0-9]+(\\.[0-9]+)?$'"
 _FLOATING = ("review_count", "rating_count", "room_type_price")
 
 
-def _typed_expr(name: str) -> str:
+def typed_expr_sql(name: str) -> str:
+    """A raw offer column converted to its declared type."""
     t = _TRIMMED.format(c=name)
     if name in ("hotel_id", "default_rank", "price_rank"):
         whole = f"regexp_extract({t}, '^([+-]?[0-9]+)', 1)"
@@ -210,16 +211,20 @@ def flat_offers_sql(carry: tuple[str, ...] = ()) -> str:
 def typed_offers_sql(carry: tuple[str, ...] = ()) -> str:
     """Flattened offers with the declared types."""
     front = "".join(f"{c}, " for c in carry)
-    cols = ", ".join(f"{_typed_expr(c)} AS {c}" for c in OFFER_COLUMNS)
+    cols = ", ".join(f"{typed_expr_sql(c)} AS {c}" for c in OFFER_COLUMNS)
     return f"SELECT {front}{cols} FROM ({flat_offers_sql(carry)})"
 
 
 FLATTEN_FEED_SQL = flat_offers_sql()
 NORMALIZE_TYPES_SQL = typed_offers_sql()
 
-_NULL_COUNTS = "SELECT count(*) AS n, " + ", ".join(
-    f"count(*) FILTER (WHERE {c} IS NULL) AS n_{c}" for c in OFFER_COLUMNS
-)
+
+def null_counts_sql() -> str:
+    """The start of a query that counts rows as n and each offer column's nulls as n_<column>."""
+    return "SELECT count(*) AS n, " + ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS n_{c}" for c in OFFER_COLUMNS)
+
+
+_NULL_COUNTS = null_counts_sql()
 
 NULL_PROFILE_SQL = f"""
 WITH t AS ({NORMALIZE_TYPES_SQL}),
@@ -251,9 +256,9 @@ FROM ({NORMALIZE_TYPES_SQL})
 LENIENT_CAST_FAILURES_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{c}' AS column_name,
        count(*) FILTER (WHERE {c} IS NOT NULL) AS raw_non_null,
-       count(*) FILTER (WHERE {c} IS NOT NULL AND ({_typed_expr(c)}) IS NULL) AS failed,
+       count(*) FILTER (WHERE {c} IS NOT NULL AND ({typed_expr_sql(c)}) IS NULL) AS failed,
        CASE WHEN count(*) FILTER (WHERE {c} IS NOT NULL) = 0 THEN NULL
-            ELSE CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND ({_typed_expr(c)}) IS NULL) * 100 AS DOUBLE)
+            ELSE CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND ({typed_expr_sql(c)}) IS NULL) * 100 AS DOUBLE)
                  / count(*) FILTER (WHERE {c} IS NOT NULL) END AS failed_pct
 FROM ({FLATTEN_FEED_SQL})"""
     for c in ("hotel_id", "review_count", "rating_count", "default_rank", "price_rank",

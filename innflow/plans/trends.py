@@ -63,6 +63,16 @@ def hotel_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.name_history(offers, _snapshot_order(spark, tables_dir))
 
 
+def ota_price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stay and booking site: its lowest price, the best price of all sites, and their number."""
+    return rep.site_prices(read_table(spark, tables_dir, "silver_offers"))
+
+
+def demand_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hotel and calendar month, empty ones included: offers and the change from the month before."""
+    return rep.demand_calendar(read_table(spark, tables_dir, "silver_offers"))
+
+
 CHECKIN_BEFORE_CRAWL_SQL = f"""
 SELECT hotel_id, hotel_name, count(*) AS offers,
        count(*) FILTER (WHERE checkin_date < {utc_date_sql('crawled_date')}) AS early_offers,
@@ -93,6 +103,26 @@ WINDOW w AS (PARTITION BY hotel_id, hotel_name, room_type_breakfast, room_type_c
              ORDER BY snapshot_rank)
 """
 
+OTA_PRICE_COMPARISON_SQL = """
+WITH l AS (SELECT hotel_id, hotel_name, room_type_breakfast AS breakfast, room_type_cancellation AS cancelation,
+                  room_type_name AS room_name, checkin_date, ota, min(room_type_price) AS lowest_price
+           FROM silver_offers WHERE NOT isnan(room_type_price) GROUP BY ALL)
+SELECT *, min(lowest_price) OVER w AS best_price, count(*) OVER w AS ota_count
+FROM l WINDOW w AS (PARTITION BY hotel_id, hotel_name, breakfast, cancelation, room_name, checkin_date)
+"""
+
+DEMAND_CALENDAR_SQL = """
+WITH c AS (SELECT hotel_id, hotel_name, date_trunc('month', checkin_date) AS m, count(*) AS n
+           FROM silver_offers WHERE checkin_date IS NOT NULL GROUP BY ALL),
+     s AS (SELECT hotel_id, hotel_name, unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS m
+           FROM c GROUP BY hotel_id, hotel_name),
+     f AS (SELECT s.*, coalesce(n, 0) AS n FROM s LEFT JOIN c USING (hotel_id, hotel_name, m))
+SELECT hotel_id, hotel_name, strftime(m, '%Y-%m') AS month, 'Q' || quarter(m) AS quarter,
+       CAST(n AS INTEGER) AS bookings,
+       CAST(n - coalesce(lag(n) OVER (PARTITION BY hotel_id, hotel_name ORDER BY m), 0) AS INTEGER) AS demand
+FROM f
+"""
+
 HOTEL_NAME_HISTORY_SQL = f"""
 WITH files AS (SELECT path AS file_path, row_number() OVER (ORDER BY modified_at, path) AS snapshot_rank
                FROM ({ELIGIBLE_FILES_SQL})),

@@ -35,6 +35,7 @@ from innflow.operators import quality as q
 from innflow.operators import reports as rep
 from innflow.functions.numeric import checked_int, price_sum, round_half_away
 from innflow.operators.audit import audit_database
+from innflow.operators.listings import latest_per_listing
 from innflow.operators.loads import insert_if_absent
 from innflow.operators.offers import typed_offers
 from innflow.schemas import (
@@ -101,7 +102,7 @@ def merge_schemas(current: T.StructType, incoming: T.StructType) -> T.StructType
     conflicts = [
         f"{f.name}: {have[f.name].simpleString()} vs {f.dataType.simpleString()}"
         for f in incoming.fields
-        if f.name in have and have[f.name] != f.dataType
+        if f.name in have and have[f.name].simpleString() != f.dataType.simpleString()
     ]
     if conflicts:
         raise SchemaConflict("column type conflict: " + "; ".join(conflicts))
@@ -360,9 +361,13 @@ def build_silver(
     threshold: float = 10,
     expected_width: int = len(OFFER_COLUMNS),
     audit: bool = True,
+    merge: bool = False,
 ) -> SilverRun:
     """Clean typed offers and overwrite the silver table with the distinct offers.
 
+    With ``merge``, stored offers stay unless the new crawl has their listing at a later time
+    (see :func:`merge_listings`).
+
     Two passes over the input: one aggregate profiles every column (row count,
     nulls, the not-empty and width checks come from it) and decides which
     columns and rows go; the write then runs the cleaning, with observed
@@ -373,7 +378,7 @@ def build_silver(
     shared folder, so the crawl is typed once, a lost executor costs nothing,
     and sparse columns are not read again.
     """
-    cleaning = q.plan_cleaning(_stored(typed, "typed-offers"), threshold, expected_width)
+    cleaning = q.plan_cleaning(stored(typed, "typed-offers"), threshold, expected_width)
     report = cleaning.report
     rows_in = report.row_count
     kept = cleaning.without_sparse_columns
@@ -390,7 +395,10 @@ def build_silver(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(q.col_of(c).isNull()).alias(c) for c in final.columns],
     )
-    lake.overwrite(SILVER, final, counts)
+    if merge:
+        merge_listings(lake, stored(final, "cleaned-offers"))
+    else:
+        lake.overwrite(SILVER, final, counts)
     metrics = written.get
     run = SilverRun(
         checks=[("not_empty", rows_in, 1, "valid" if rows_in >= 1 else "invalid")]
@@ -412,7 +420,19 @@ def build_silver(
     return run
 
 
-def _stored(df: DataFrame, purpose: str, by: str | None = None) -> DataFrame:
+def merge_listings(lake: Lakehouse, offers: DataFrame) -> None:
+    """Merge cleaned offers into the silver table: each listing keeps its latest crawl's offers.
+
+    It makes no difference whether those were stored or are new, so merging the same offers
+    again changes nothing. Columns that one side lacks are null in its rows.
+    """
+    stored = lake.read(SILVER)
+    merged = merge_schemas(stored.schema, offers.schema)
+    candidates = align(stored, merged).unionByName(align(offers, merged))
+    lake.overwrite(SILVER, latest_per_listing(candidates), count_required(candidates, SILVER.required))
+
+
+def stored(df: DataFrame, purpose: str, by: str | None = None) -> DataFrame:
     """Write rows to a new shared folder, one subfolder for each value of ``by``, and read them back."""
     path = new_workspace(df.sparkSession, purpose)
     writer = df.write.partitionBy(by) if by else df.write
@@ -457,12 +477,16 @@ class FullRun:
 
 
 def run_full_load(
-    lake: Lakehouse, listing: DataFrame, crawl_pages: DataFrame | Callable[[str], DataFrame]
+    lake: Lakehouse,
+    listing: DataFrame,
+    crawl_pages: DataFrame | Callable[[str], DataFrame],
+    merge: bool = False,
 ) -> FullRun:
     """The full run: newest snapshot -> silver (audited) -> three gold loads -> gold audit.
 
     ``crawl_pages`` is either a table of pages tagged with ``file_path`` or a
-    function returning the pages of one file path.
+    function returning the pages of one file path. ``merge`` keeps the stored
+    offers of listings that the snapshot lacks.
     """
     lake.create_if_absent()
     path = latest_snapshot_path(listing)
@@ -470,17 +494,17 @@ def run_full_load(
         pages = crawl_pages(path)
     else:
         pages = crawl_pages.where(F.col("file_path") == F.lit(path))
-    silver_run = build_silver(lake, typed_offers(pages))
+    silver_run = build_silver(lake, typed_offers(pages), merge=merge)
     appended = load_gold(lake)
     gold_audit = audit_database(lake.spark, lake.databases["gold"]).collect()
     return FullRun(path, silver_run, appended, gold_audit)
 
 
-def run_landing(lake: Lakehouse, landing_dir: str) -> FullRun:
+def run_landing(lake: Lakehouse, landing_dir: str, merge: bool = False) -> FullRun:
     """The full run over a landing folder of crawl documents; only the newest file is read."""
     spark = lake.spark
     return run_full_load(
-        lake, list_landing_files(spark, landing_dir), lambda path: read_crawl_documents(spark, path)
+        lake, list_landing_files(spark, landing_dir), lambda path: read_crawl_documents(spark, path), merge
     )
 
 
@@ -526,11 +550,11 @@ def replay_revenue(
     if pending:
         turns = lake.spark.createDataFrame(list(enumerate(pending)), "turn int, file_path string")
         pages = crawl_pages.join(turns.select("file_path"), "file_path", "left_semi")
-        offers = _stored(typed_offers(pages, carry=["file_path"]), "replay-offers")
-        profiles = _stored(q.group_null_counts(offers, "file_path"), "replay-profiles")
+        offers = stored(typed_offers(pages, carry=["file_path"]), "replay-offers")
+        profiles = stored(q.group_null_counts(offers, "file_path"), "replay-profiles")
         profile_rows = profiles.collect()  # one row per pending file
         cleaned = q.clean_within_groups(offers, "file_path", profiles, threshold)
-        batches = _stored(
+        batches = stored(
             _keys_present_in(cleaned)
             .groupBy("file_path", *rep.HOTEL_KEYS)
             .agg(price_sum("room_type_price").alias("price_total"))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from conftest import assert_same_as_sql, duck_rows
 
+from innflow.operators import reports as rep
 from innflow.plans import trends
 
 
@@ -46,3 +49,30 @@ def test_price_quartiles_are_within_rank_error(spark, sf01):
 def test_hotel_name_history_matches_sql(spark, request, folder):
     path = request.getfixturevalue(folder)
     assert_same_as_sql(trends.hotel_name_history(spark, path), path, trends.HOTEL_NAME_HISTORY_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_site_prices_and_calendar_match_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    assert_same_as_sql(trends.ota_price_comparison(spark, path), path, trends.OTA_PRICE_COMPARISON_SQL)
+    assert_same_as_sql(trends.demand_calendar(spark, path), path, trends.DEMAND_CALENDAR_SQL)
+
+
+def test_calendar_shows_empty_months(spark):
+    days = [dt.date(2019, 11, 30), dt.date(2019, 11, 1), dt.date(2020, 2, 29), dt.date(2020, 3, 1)]
+    offers = spark.createDataFrame([(1, "A", d) for d in days] + [(2, "B", None)], "hotel_id int, hotel_name string, checkin_date date")
+    got = [tuple(r)[2:] for r in rep.demand_calendar(offers).orderBy("month").collect()]
+    assert got == [
+        ("2019-11", "Q4", 2, 2), ("2019-12", "Q4", 0, -2), ("2020-01", "Q1", 0, 0), ("2020-02", "Q1", 1, 1), ("2020-03", "Q1", 1, 0),
+    ]
+
+
+def test_best_price_of_made_up_sites(spark):
+    offers = spark.createDataFrame(
+        [(1, "A", "yes", "free", "Twin", dt.date(2019, 5, 1), ota, price)
+         for ota, price in [("x", 90.0), ("x", 80.0), ("y", 85.0), ("z", float("nan"))]],
+        "hotel_id int, hotel_name string, room_type_breakfast string, room_type_cancellation string, "
+        "room_type_name string, checkin_date date, ota string, room_type_price float",
+    )
+    got = {r["ota"]: (r["lowest_price"], r["best_price"], r["ota_count"]) for r in rep.site_prices(offers).collect()}
+    assert got == {"x": (80.0, 80.0, 2), "y": (85.0, 80.0, 2)}
