@@ -48,21 +48,30 @@ def byte_ranks(tokenizer_json: str) -> dict[bytes, int]:
     return {bytes(byte[c] for c in t): model["vocab"][t] for t in tokens}
 
 
+def special_ids(tokenizer_json: str) -> dict[str, int]:
+    """The tokenizer's added tokens, which it recognises anywhere in a text."""
+    with open(tokenizer_json, encoding="utf-8") as file:
+        added = json.load(file)["added_tokens"]
+    if any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in added):
+        raise ValueError(f"{tokenizer_json}: added tokens that take in white space or need word bounds")
+    return {t["content"]: t["id"] for t in added}
+
+
 def tokenize_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = SEQUENCE) -> DataFrame:
     """Token pieces of each document: doc_id, piece, start, length, ids_crc32.
 
     A document is its token ids and an end-of-text id; a null text is empty. Only a longer one
-    is cut, into pieces of ``capacity`` ids of which the first may be shorter. Names of special
-    tokens within a text are ordinary text.
+    is cut, into pieces of ``capacity`` ids of which the first may be shorter. The name of a
+    special token within a text becomes that token, as the tokenizer file says.
     """
-    ranks = byte_ranks(tokenizer_json)
+    ranks, special = byte_ranks(tokenizer_json), special_ids(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         for batch in text_pieces(batches, "text"):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = np.array([*encoding.encode_ordinary(text or ""), END_OF_TEXT], "<u4")
+                ids = np.array([*encoding.encode(text or "", allowed_special="all"), END_OF_TEXT], "<u4")
                 cuts = [0, *range(len(ids) % capacity or min(capacity, len(ids)), len(ids) + 1, capacity)]
                 for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                     rows.append((doc_id, k, a, b - a, zlib.crc32(ids[a:b].tobytes())))
@@ -79,15 +88,40 @@ def tokenize_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = SEQUEN
     )
 
 
+def fullest(room: int, ascending: list[int], left: dict[int, int]) -> list[int]:
+    """A choice of pieces that fills as much of ``room`` as any can, found through all reachable sums.
+
+    Bit k of ``sums[i]`` says whether the i shortest lengths can fill exactly k.
+    """
+    within = (1 << room + 1) - 1
+    sums = [1]
+    for size in ascending:
+        reached, more = sums[-1], min(left[size], room // size)
+        step = 1
+        while more:
+            step = min(step, more)
+            reached |= reached << size * step & within
+            more -= step
+            step *= 2
+        sums.append(reached)
+    total, chosen = sums[-1].bit_length() - 1, []
+    for i in range(len(ascending) - 1, -1, -1):
+        while not sums[i] >> total & 1:
+            total -= ascending[i]
+            chosen.append(ascending[i])
+    return chosen
+
+
 def complete(room: int, lengths: list[int], left: dict[int, int], effort: int = 2000) -> list[int]:
     """The fullest choice of pieces for the room that is left in a sequence.
 
     ``lengths`` are those still available, longest first. The first descent is best fit and
-    gives the incumbent. A branch ends once it can't waste less than the incumbent; fillings in
-    which a longer available piece could replace the last one are dominated and never tried.
-    ``effort`` bounds the branches, after which the incumbent stands.
+    gives the incumbent. A branch ends when all pieces it may still use add up to less than the
+    incumbent needs. Fillings in which a longer available piece could replace the last one are
+    dominated and never tried. After ``effort`` branches, the sums that lengths can reach decide.
     """
     ascending = lengths[::-1]
+    together = np.cumsum([size * left[size] for size in ascending]).tolist()
     best: list[int] = []
     waste = room
     tried = 0
@@ -97,17 +131,20 @@ def complete(room: int, lengths: list[int], left: dict[int, int], effort: int =
         if room < waste:
             best, waste = list(chosen), room
         at = int(np.searchsorted(ascending, min(room, longest), "right"))
+        full = False
         while at and waste and tried < effort:
             at -= 1
             size = ascending[at]
-            if (room // size) * size + min(room % size, size - 1) < room - waste:
+            if room - together[at] >= waste:
                 break
-            if chosen.count(size) < left[size]:
+            last = room - size < ascending[0]
+            if chosen.count(size) < left[size] and not (last and full):
+                full = full or last
                 tried += 1
                 descend([*chosen, size], room - size, size)
 
     descend([], room, room)
-    return best
+    return fullest(room, ascending, left) if waste and tried >= effort else best
 
 
 def plan(counts: dict[int, int], capacity: int = SEQUENCE) -> list[tuple[int, list[int]]]:

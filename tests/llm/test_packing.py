@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from innflow.llm.packing import default_tokenizer, pack, plan
+from innflow.llm.packing import complete, default_tokenizer, fullest, pack, plan
 
 SCHEMA = "doc_id long, text string, length string"
 
@@ -30,7 +30,6 @@ def test_pieces_hold_all_tokens_without_gaps(spark):
     rows = [(i, " ".join(choose.choices(words, k=choose.choice((0, 3, 200, 700, 3000)))), None) for i in range(120)]
     rows += [(None, None, None), (500, "", "x"), rows[7]]
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     want = Counter()
     for i, text, _ in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
@@ -82,3 +81,17 @@ def test_plan_is_close_to_the_best_packing(seed):
     found = plan(Counter(sizes), 20)
     assert Counter(x for times, filling in found for x in filling * times) == Counter(sizes)
     assert sum(times for times, _ in found) <= fewest(sizes, 20) + 1
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_filling_is_as_full_as_any(seed):
+    choose = random.Random(seed)
+    left = Counter(choose.choices(range(3, 60), k=choose.randint(1, 14)))
+    room = choose.randint(1, 150)
+    sums = {0}
+    for size in left.elements():
+        sums |= {s + size for s in sums if s + size <= room}
+    lengths = sorted(left, reverse=True)
+    for filling in (complete(room, lengths, left), complete(room, lengths, left, effort=1), fullest(room, lengths[::-1], left)):
+        assert sum(filling) == max(sums)
+        assert not Counter(filling) - left
