@@ -4,7 +4,8 @@ Texts are equal when they are identical after lower-casing A-Z; a null text coun
 empty. A snapshot of stored documents never changes, so each of its buckets carries a
 binary fuse filter of its digests. An incoming batch is first grouped by digest on its own;
 its distinct digests then pass the filters, and only the few that may be stored go on to
-the exact join. Texts that share a digest are compared byte for byte.
+the exact join. Texts that share a digest are compared byte for byte; a table of bits, of one size
+for any corpus, tells every task which texts may share theirs, so that most texts never move.
 """
 
 from __future__ import annotations
@@ -14,18 +15,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from innflow.llm import binary_fuse
 from innflow.llm.compact import compress, compressed_schema, expand_texts, with_compressed_text
-from innflow.llm.words import texts_of
+from innflow.llm.stages import beside_other_columns
+from innflow.llm.words import pieces, texts_of
 from innflow.session import new_workspace
 from innflow.sources.tables import read_table
 
 DIGEST = "_text_digest"
 KEYS_PER_FILTER = 1 << 18
+# Bits that mark shared digests; 8 MB go to every task.
+MARK_BITS = 26
+_BITMAP_BITS = 8 * 4096
 
 
 def _normal_texts(column: pa.Array) -> list[bytes]:
@@ -37,33 +44,76 @@ def _digests(normal: list[bytes]) -> pa.Array:
     return pa.array([hashlib.sha256(x).digest() for x in normal], pa.binary())
 
 
-def with_digest(docs: DataFrame) -> DataFrame:
-    """Add the SHA-256 of each normalised text, and compress the texts."""
+def mark_digests(digests: DataFrame) -> np.ndarray:
+    """A table of bits in which each digest of the column ``digest`` has its place.
+
+    Spark sets the bits. The more digests there are, the more others share a set bit; an exact
+    join follows, so that costs time and never a result.
+    """
+    place = F.shiftright(F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("long"), 32 - MARK_BITS) + 1
+    number, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    rows = digests.select(number.alias("number"), bit.alias("bit")).groupBy("number").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    marks = np.zeros((1 << MARK_BITS) // 8, np.uint8)
+    for row in rows.collect():
+        at = (row["number"] - 1) * _BITMAP_BITS // 8
+        marks[at : at + _BITMAP_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
+    return marks
+
+
+def _marked(digests: pa.Array, marks: np.ndarray) -> pa.Array:
+    """Whether each digest has a set bit."""
+    place = np.frombuffer(b"".join(x[:4] for x in digests.to_pylist()), ">u4").astype(np.int64) >> (32 - MARK_BITS)
+    return pa.array((marks[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool))
+
+
+def with_digest(docs: DataFrame, marks: Broadcast) -> DataFrame:
+    """The documents that may share their text with another: SHA-256 of the normalised text added, text compressed."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, "text"):
             digests = _digests(_normal_texts(batch.column("text")))
-            packed = with_compressed_text(batch)
-            yield pa.RecordBatch.from_arrays([*packed.columns, digests], names=[*packed.schema.names, DIGEST])
+            shared = _marked(digests, marks.value)
+            packed = with_compressed_text(batch.filter(shared))
+            yield pa.RecordBatch.from_arrays([*packed.columns, digests.filter(shared)], names=[*packed.schema.names, DIGEST])
 
     return docs.mapInArrow(run, T.StructType([*compressed_schema(docs.schema), T.StructField(DIGEST, T.BinaryType())]))
 
 
-def text_digests(docs: DataFrame, keep_text: bool = False) -> DataFrame:
-    """The SHA-256 of each normalised text: doc_id, digest; or digest, normal_text (compressed)."""
+def without_marked(docs: DataFrame, marks: Broadcast) -> DataFrame:
+    """The documents whose text no other has; they stay where they are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            normal = _normal_texts(batch.column("text"))
-            if keep_text:
-                yield pa.RecordBatch.from_arrays([_digests(normal), compress(normal)], names=["digest", "normal_text"])
-            else:
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _digests(normal)], names=["doc_id", "digest"])
+        for batch in pieces(batches, "text"):
+            shared = _marked(_digests(_normal_texts(batch.column("text"))), marks.value)
+            yield batch.filter(pc.invert(shared))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def text_digests(docs: DataFrame) -> DataFrame:
+    """The SHA-256 of each normalised text: doc_id, digest."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            digests = _digests(_normal_texts(batch.column("text")))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), digests], names=["doc_id", "digest"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "digest binary, normal_text binary" if keep_text else f"doc_id {kind}, digest binary"
-    )
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, digest binary")
+
+
+def shared_texts(docs: DataFrame, marks: Broadcast) -> DataFrame:
+    """Texts that may be shared: digest, normal_text (compressed)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            normal = _normal_texts(batch.column("text"))
+            digests = _digests(normal)
+            shared = _marked(digests, marks.value)
+            packed = compress(x for x, kept in zip(normal, shared.to_pylist(), strict=True) if kept)
+            yield pa.RecordBatch.from_arrays([digests.filter(shared), packed], names=["digest", "normal_text"])
+
+    return docs.select("text").mapInArrow(run, "digest binary, normal_text binary")
 
 
 def _bucket(buckets: int) -> Column:
@@ -162,12 +212,13 @@ def copy_groups(docs: DataFrame, rows: DataFrame, is_stored: Column, folder: str
 def _compared(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """Whether the least and the greatest text of each shared digest, in byte order, are equal.
 
-    Each task first brings its copies of a text down to one, so a very frequent text moves
-    once for each task, compressed. The join is a merge join at every size, since neither side
+    Texts without a marked digest stay behind. Each task first brings its copies of a text down to
+    one, so a very frequent text moves once for each task, compressed. The join is a merge join at every size, since neither side
     has a bound.
     """
+    marks = docs.sparkSession.sparkContext.broadcast(mark_digests(groups))
     return (
-        text_digests(docs, keep_text=True)
+        shared_texts(docs, marks)
         .groupBy("digest")
         .agg(F.min("normal_text").alias("least"), F.max("normal_text").alias("greatest"))
         .join(groups.select("digest").hint("merge"), "digest", "left_semi")
@@ -203,8 +254,12 @@ def find_exact_copies(docs: DataFrame, is_stored: Column | None = None) -> DataF
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The documents with one row for each distinct text, all columns kept.
 
-    Rows that repeat both id and text are reduced to one of them.
+    Rows that repeat both id and text are reduced to one of them. An empty table stays empty.
     """
+    return beside_other_columns(docs, _without_copies)
+
+
+def _without_copies(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = new_workspace(spark, "exact-copies")
     (
@@ -215,14 +270,15 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
         .write.parquet(f"{folder}/keepers")
     )
     keepers = spark.read.parquet(f"{folder}/keepers")
-    tagged = with_digest(docs).join(keepers.hint("merge"), DIGEST, "left")
+    marks = spark.sparkContext.broadcast(mark_digests(keepers.select(F.col(DIGEST).alias("digest"))))
+    tagged = with_digest(docs, marks).join(keepers.hint("merge"), DIGEST, "left")
     stays = tagged.filter(
         F.col("_repeats").isNull() | (F.col("_repeats") == 1) & F.col("doc_id").eqNullSafe(F.col("_keep_id"))
     )
     if not keepers.filter("_repeats > 1").isEmpty():
         repeated = tagged.filter((F.col("_repeats") > 1) & F.col("doc_id").eqNullSafe(F.col("_keep_id")))
         stays = stays.unionByName(repeated.dropDuplicates([DIGEST]))
-    return expand_texts(stays.select(*docs.columns))
+    return without_marked(docs, marks).unionByName(expand_texts(stays.select(*docs.columns)))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from innflow.llm.running import running_total
+from innflow.llm.stages import beside_other_columns
 from innflow.session import new_workspace
 from innflow.sources.tables import read_table
 
@@ -117,8 +118,13 @@ def _last_served(sizes: DataFrame, turns: DataFrame) -> tuple[float, int, int]:
 def take_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
     """The documents of the mix, each as often as it is taken, all columns kept.
 
-    Rows that repeat both id and text share their turns evenly, rounded up.
+    Rows that repeat both id and text share their turns evenly, rounded up. An empty table stays
+    empty.
     """
+    return beside_other_columns(docs, lambda renamed: _taken(renamed, weights))
+
+
+def _taken(docs: DataFrame, weights: tuple[float, ...]) -> DataFrame:
     taken = (
         mix_sources(docs, weights)
         .filter("copies > 0")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from innflow.llm.compact import compress_texts, compressed_schema, expand_texts, expanded_pieces
+from innflow.llm.stages import beside_other_columns
 from innflow.llm.words import Texts, Words, hash_spans, mix, pieces, spans, texts_of, windows, words_of
 from innflow.session import new_workspace
 from innflow.sources.tables import read_table
@@ -282,7 +283,11 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
-    """The documents that pass, all columns kept."""
+    """The documents that pass, all columns kept; an empty table stays empty."""
+    return beside_other_columns(docs, _passing)
+
+
+def _passing(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = new_workspace(spark, "quality")
     measure(docs, folder, keep_text=True).write.parquet(f"{folder}/measured")
