@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from innflow.llm.compact import compress_texts, expand_texts
 from innflow.llm.components import connected
+from innflow.llm.stages import beside_other_columns
 from innflow.llm.words import Texts, mix, pieces, texts_of, windows, words_of
 from innflow.session import new_workspace
 from innflow.sources.tables import read_table
@@ -124,17 +125,22 @@ def describe(docs: DataFrame, depth: int = PREFIX) -> DataFrame:
     )
 
 
-def region_members(nodes: DataFrame) -> DataFrame:
+def region_members(nodes: DataFrame, folder: str) -> DataFrame:
     """The nodes of all regions with more than one: region, place (the sketch in that order), node.
 
-    A region above MOST_IN_REGION is divided by the next four hashes, and so on to depth 16.
+    A region above MOST_IN_REGION is divided by the next four hashes, and so on to depth 16. The
+    sizes of regions are written below ``folder``.
     """
     spots = nodes.select("node", F.posexplode("regions").alias("order", "region"))
-    shared = spots.groupBy("region").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    sizes = spots.groupBy("region").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    sizes.write.parquet(f"{folder}/regions")
+    shared = nodes.sparkSession.read.parquet(f"{folder}/regions")
     turned = F.expr(f"concat(substring(sketch, order * {PREFIX} + 1), substring(sketch, 1, order * {PREFIX}))")
     members = (
         spots.join(shared, "region").join(nodes.select("node", "sketch"), "node").select("region", "size", turned.alias("place"), "node")
     )
+    if shared.filter(F.col("size") > MOST_IN_REGION).isEmpty():
+        return members.drop("size")
     for depth in range(PREFIX, 4 * PREFIX, PREFIX):
         deeper = F.xxhash64("region", F.expr(f"substring(place, {depth + 1}, {PREFIX})"))
         members = members.withColumn("region", F.when(F.col("size") > MOST_IN_REGION, deeper).otherwise(F.col("region")))
@@ -314,6 +320,20 @@ def rare_shingle_pairs(sets: DataFrame, count: int, percent: int) -> DataFrame:
     )
 
 
+def grouped_further(group: DataFrame, links: DataFrame, folder: str) -> DataFrame:
+    """The components after more links, from those before: node, component.
+
+    Only the components that a link joins are looked at again, not their members.
+    """
+    if links.isEmpty():
+        return group
+    at_a, at_b = (group.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
+    between = links.join(at_a, "a", "left").join(at_b, "b", "left").select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b"))
+    joined = connected(between, folder).select(F.col("node").alias("component"), F.col("component").alias("larger"))
+    alone = joined.select(F.col("component").alias("node"), "component").join(group, "node", "left_anti")
+    return group.unionByName(alone).join(joined, "component", "left").select("node", F.coalesce("larger", "component").alias("component"))
+
+
 def find_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Each document with its group: doc_id, n_shingles, component_id, kept, node.
 
@@ -336,7 +356,7 @@ def find_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         .agg(F.min("doc_id").alias("doc_id"), F.min("regions").alias("regions"), F.min("sketch").alias("sketch")),
         "nodes",
     )
-    pairs = stored(candidate_pairs(region_members(nodes), least_agreeing(percent)), "pairs")
+    pairs = stored(candidate_pairs(region_members(nodes, folder), least_agreeing(percent)), "pairs")
     paired = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     sets = stored(_full_sets(docs, nodes.join(paired, "node")).join(paired, "node", "left_semi").dropDuplicates(["node"]), "sets")
 
@@ -353,15 +373,14 @@ def find_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         .filter("NOT coalesce(of_a = of_b, false)")
     )
     second = stored(_confirmed(across, sets, percent), "second")
-    links = first.unionByName(second)
-    group = connected(links, f"{folder}/groups-2")
+    group = stored(grouped_further(group, second, f"{folder}/groups-2"), "groups")
 
     crowded = stored(crowded_nodes(nodes, group), "crowded")
     if count := crowded.count():
         texts = _full_sets(docs, nodes.join(crowded, "node"))
         sets = stored(texts.join(crowded, "node").dropDuplicates(["node"]), "crowded-sets")
         third = stored(_confirmed(rare_shingle_pairs(sets, count, percent), sets, percent), "third")
-        group = connected(links.unionByName(third), f"{folder}/groups-3")
+        group = grouped_further(group, third, f"{folder}/groups-3")
 
     named = nodes.select("node", "doc_id").join(group, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -376,8 +395,12 @@ def drop_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One document of each group of near copies, all columns kept.
 
     Where several rows have the group's smallest doc_id, one of them stays; documents without
-    words all stay.
+    words all stay. An empty table stays empty.
     """
+    return beside_other_columns(docs, lambda renamed: _without_near_copies(renamed, percent))
+
+
+def _without_near_copies(docs: DataFrame, percent: int) -> DataFrame:
     spark = docs.sparkSession
     path = f"{new_workspace(spark, 'near-copies')}/dropped"
     found = find_near_copies(docs, percent)
