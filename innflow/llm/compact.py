@@ -14,6 +14,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from innflow.llm.words import PIECE, pieces
+
 
 def compressed_schema(schema: T.StructType) -> T.StructType:
     """The schema with a binary ``text``."""
@@ -35,7 +37,7 @@ def with_compressed_text(batch: pa.RecordBatch) -> pa.RecordBatch:
     return _with_text(batch, compress(batch.column("text").cast(pa.large_binary()).to_pylist()))
 
 
-def expanded_pieces(batches: Iterable[pa.RecordBatch], limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def expanded_pieces(batches: Iterable[pa.RecordBatch], limit: int = PIECE) -> Iterator[pa.RecordBatch]:
     """The rows with their texts restored, in pieces of about ``limit`` bytes of text.
 
     A longer text stays whole, in a piece of its own.
@@ -51,13 +53,14 @@ def expanded_pieces(batches: Iterable[pa.RecordBatch], limit: int = 4 << 20) ->
             texts = pa.array([None if t is None else tool.decompress(t) for t in packed[at:upto]], pa.binary())
             yield _with_text(batch.slice(at, upto - at), texts.cast(pa.string()))
             at = upto
+    pa.default_memory_pool().release_unused()
 
 
 def compress_texts(docs: DataFrame) -> DataFrame:
     """The documents with a compressed ``text``, all other columns as they are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, "text"):
             yield with_compressed_text(batch)
 
     return docs.mapInArrow(run, compressed_schema(docs.schema))

@@ -215,8 +215,9 @@ def measure(docs: DataFrame, folder: str, keep_text: bool = False) -> DataFrame:
         return pa.table({"_shard": pa.array(np.full(len(codes), table.column("_shard")[0].as_py())), "code": codes})
 
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
-        known = known.sort_by("code")
         keys, logs = known.column("code").to_numpy(), known.column("log").to_numpy()
+        order = np.argsort(keys)
+        keys, logs = keys[order], logs[order]
         out = []
         for batch in expanded_pieces(table.to_batches()):
             texts = texts_of(batch.column("text"))

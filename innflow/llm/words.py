@@ -24,6 +24,8 @@ _FOLDED = _BYTE.copy()
 _FOLDED[65:91] = _BYTE[97:123]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _CHUNK = 1 << 20
+# Bytes of text that a task works on at once; arrays over them take many times as much.
+PIECE = 1 << 20
 
 
 class Texts(NamedTuple):
@@ -49,7 +51,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def pieces(batches: Iterator[pa.RecordBatch], text: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterator[pa.RecordBatch], text: str, limit: int = PIECE) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows so that each piece has about ``limit`` bytes of text.
 
     A longer text stays whole, in a piece of its own. Empty batches are left out.
@@ -63,6 +65,8 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str, limit: int = 4 << 20) -
             upto = max(at + 1, int(np.searchsorted(ends, before + limit, "right")))
             yield batch.slice(at, upto - at)
             at = upto
+    # The worker process goes on to other tasks; what these texts took is given back.
+    pa.default_memory_pool().release_unused()
 
 
 def texts_of(column: pa.Array) -> Texts:
