@@ -10,22 +10,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from innflow.llm import exact_copies, mixing, near_copies, packing, quality
+from innflow.llm.stages import small_batches
 from innflow.session import new_workspace
 from innflow.sources.tables import read_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short, repetitive and garbled documents."""
+    small_batches(spark)
     return quality.drop_low_quality(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each distinct text."""
+    small_batches(spark)
     return exact_copies.drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, linked from 80 % of their wording."""
+    small_batches(spark)
     return near_copies.drop_near_copies(docs, percent=80)
 
 
@@ -36,6 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the documents' tokens in as few sequences as possible."""
+    small_batches(spark)
     return packing.pack(docs, packing.default_tokenizer())
 
 
