@@ -16,9 +16,10 @@ lives on local disk instead of the JVM heap.
 Progress and state live in checkpoint folders, and the offer sink is
 Spark's file sink, whose commit log makes every micro-batch land exactly
 once: a stopped stream restarted with the same folders neither loses nor
-repeats an offer. The running reports read the committed offers as a stream
-of their own and append the rows each micro-batch changed to a change log;
-their current state is the latest row per key. Nothing is ever rewritten or
+repeats an offer. For systems that follow changes, a report over the committed
+offers can append the rows each micro-batch changed to a change log, whose
+current state is the latest row per key. Reports that are only read are kept
+without a log, in ``innflow.streaming.current``. Nothing is ever rewritten or
 deleted.
 """
 
@@ -218,7 +219,7 @@ def _crawl_stream_folders(spark: SparkSession, tables_dir: str, purpose: str) ->
     return StreamFolders(new_workspace(spark, purpose))
 
 
-def _table_glob(tables_dir: str) -> str:
+def table_glob(tables_dir: str) -> str:
     """crawl_pages as a pattern, which a stream reads from a single file and from a folder of files."""
     return f"{tables_dir.rstrip('/')}/{{crawl_pages.parquet}}"
 
@@ -226,25 +227,7 @@ def _table_glob(tables_dir: str) -> str:
 def stream_offer_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream crawl_pages into distinct typed offers with the silver columns."""
     folders = _crawl_stream_folders(spark, tables_dir, "stream-ingest")
-    return ingest(spark, _table_glob(tables_dir), folders).select(*SILVER_COLUMNS)
-
-
-def stream_hotel_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running revenue per hotel over the streamed distinct offers."""
-    folders = _crawl_stream_folders(spark, tables_dir, "stream-revenue")
-    ingest(spark, _table_glob(tables_dir), folders)
-    return maintain_report(
-        spark, folders, "hotel_revenue", running_revenue, ["hotel_id", "hotel_name"]
-    ).select("hotel_id", "hotel_name", "revenue")
-
-
-def stream_monthly_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running offer count per hotel and check-in month over the streamed distinct offers."""
-    folders = _crawl_stream_folders(spark, tables_dir, "stream-monthly")
-    ingest(spark, _table_glob(tables_dir), folders)
-    return maintain_report(
-        spark, folders, "monthly_bookings", running_monthly_bookings, ["hotel_id", "hotel_name", "month"]
-    ).select("hotel_id", "hotel_name", "month", "bookings")
+    return ingest(spark, table_glob(tables_dir), folders).select(*SILVER_COLUMNS)
 
 
 # ---------------------------------------------------------------- SQL statements

@@ -7,6 +7,7 @@ import tempfile
 from conftest import assert_same_as_sql, normalized
 from pyspark.sql import functions as F
 
+from innflow.streaming import current
 from innflow.streaming import offers as streams
 
 KEYS = ["hotel_id", "hotel_name"]
@@ -17,12 +18,12 @@ def test_ingest_matches_sql(spark, odd):
 
 
 def test_revenue_matches_sql(spark, sf01):
-    assert_same_as_sql(streams.stream_hotel_revenue(spark, sf01), sf01, streams.STREAM_HOTEL_REVENUE_SQL)
+    assert_same_as_sql(current.stream_hotel_revenue(spark, sf01), sf01, streams.STREAM_HOTEL_REVENUE_SQL)
 
 
 def test_monthly_bookings_match_sql(spark, odd):
     assert_same_as_sql(
-        streams.stream_monthly_bookings(spark, odd), odd, streams.STREAM_MONTHLY_BOOKINGS_SQL
+        current.stream_monthly_bookings(spark, odd), odd, streams.STREAM_MONTHLY_BOOKINGS_SQL
     )
 
 
