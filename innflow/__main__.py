@@ -20,14 +20,14 @@ import sys
 from pyspark.sql import SparkSession
 
 from innflow.operators.audit import audit_database, check_database
-from innflow.plans import audits, cleaning, datasets, drift, quarantine, reports, running, runs, snapshots, trends
+from innflow.plans import audits, cleaning, datasets, directories, drift, quarantine, reports, running, runs, snapshots, trends
 from innflow.plans import warehouse as wh
 from innflow.session import apply_recommended_conf
 from innflow.sources.tables import read_table
 from innflow.streaming import current
 from innflow.streaming import offers as streams
 
-JOB_MODULES = (cleaning, reports, snapshots, audits, drift, runs, running, quarantine, datasets, trends, streams, current)
+JOB_MODULES = (cleaning, reports, snapshots, audits, drift, runs, running, quarantine, datasets, directories, trends, streams, current)
 
 
 def table_jobs() -> dict:
