@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from innflow.operators import reports as rep
 from innflow.operators.offers import typed_offers
+from innflow.operators.prices import with_expected_price
 from innflow.operators.quality import drop_null_rows
 from innflow.operators.ranking import with_positions
 from innflow.plans.cleaning import typed_offers_sql, utc_date_sql
@@ -73,6 +74,17 @@ def demand_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.demand_calendar(read_table(spark, tables_dir, "silver_offers"))
 
 
+def offer_fair_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver offers next to what other listings suggest they cost, to find crawling errors and bargains."""
+    offers = read_table(spark, tables_dir, "silver_offers")
+    return with_expected_price(
+        offers.select(
+            "uniq_id", "hotel_id", "hotel_name", "ota", "crawled_date", "checkin_date", "room_type_breakfast",
+            "room_type_cancellation", "room_type_name", "room_type_occupancy", "room_type_price",
+        )
+    )
+
+
 CHECKIN_BEFORE_CRAWL_SQL = f"""
 SELECT hotel_id, hotel_name, count(*) AS offers,
        count(*) FILTER (WHERE checkin_date < {utc_date_sql('crawled_date')}) AS early_offers,
