@@ -7,8 +7,10 @@ never paired. Each window of thirteen words contains a cut with eight words behi
 which serve as its anchor.
 
 Documents are dealt into shards. Shards first exchange short forms of their anchors, which shows
-what may be repeated elsewhere; only windows with a shared anchor are then compared in full. A
-passage counts once for each shard, however many documents have it.
+what may be repeated elsewhere; only windows with a shared anchor are then compared in full, by
+two independent hashes of 96 bits together, so that even in 10**13 windows no two different ones
+are likely to be taken for equal. A passage counts once for each shard, however many documents
+have it.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ SHARD_LETTERS = 8 << 20
 BUCKET_LETTERS = 24 << 20
 _LAST = np.iinfo(np.int64).max
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_OTHER_STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
 def cuts(words: Words) -> np.ndarray:
@@ -60,6 +63,14 @@ def anchored_windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, at, np.minimum.reduce([value[at + k] for k in range(2, WINDOW - ANCHOR + 1)])
 
 
+def second_hashes(words: Words, at: np.ndarray) -> np.ndarray:
+    """Another hash, of 32 bits, of the windows that start at the given words."""
+    total = np.zeros(len(at), np.uint64)
+    for k in range(WINDOW):
+        total = mix(total + words.hashes[at + k]) * _OTHER_STEP
+    return (total >> np.uint64(32)).astype(np.uint32)
+
+
 def _documents(table: pa.Table) -> tuple[np.ndarray, Texts]:
     """Ids (null: the largest) and texts of a shard."""
     ids = table.column("doc_id").fill_null(_LAST).to_numpy()
@@ -76,27 +87,37 @@ def _by_bucket(keys: np.ndarray, buckets: int) -> list[tuple[int, np.ndarray]]:
 
 
 def _packed(rows: list[tuple]) -> pa.Table:
-    """Rows of to, sender, keys, ids; the last two are arrays sent as bytes."""
+    """Rows of to, sender, keys, seconds, ids; the last three are arrays sent as bytes."""
     return pa.table(
         {
             "to": pa.array([r[0] for r in rows], pa.int64()),
             "sender": pa.array([r[1] for r in rows], pa.int64()),
             "keys": pa.array([r[2].tobytes() for r in rows], pa.binary()),
-            "ids": pa.array([r[3].tobytes() for r in rows], pa.binary()),
+            "seconds": pa.array([r[3].tobytes() for r in rows], pa.binary()),
+            "ids": pa.array([r[4].tobytes() for r in rows], pa.binary()),
         }
     )
 
 
-PACKED = "to long, sender long, keys binary, ids binary"
+PACKED = "to long, sender long, keys binary, seconds binary, ids binary"
 _NONE = np.zeros(0, np.int64)
 
 
-def _unpacked(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys, ids and for each key its row."""
+def _unpacked(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, second hashes, ids and for each key its row; rows are in order."""
     parts = [np.frombuffer(x, kind) for x in table.column("keys").to_pylist()]
-    ids = b"".join(table.column("ids").to_pylist())
+    seconds, ids = (b"".join(table.column(name).to_pylist()) for name in ("seconds", "ids"))
     keys = np.concatenate(parts) if parts else np.zeros(0, kind)
-    return keys, np.frombuffer(ids, np.int64), np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+    row = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+    return keys, np.frombuffer(seconds, np.uint32), np.frombuffer(ids, np.int64), row
+
+
+def _answers(table: pa.Table, row: np.ndarray, *values: np.ndarray) -> pa.Table:
+    """Send each sender the values that belong to its row; ``row`` is in order."""
+    bucket, senders = table.column("to")[0].as_py() if table.num_rows else 0, table.column("sender").to_pylist()
+    found, first = np.unique(row, return_index=True)
+    parts = [np.split(v, first[1:]) if len(v) else [v] * len(found) for v in values]
+    return _packed([(senders[k], bucket, *mine) for k, *mine in zip(found.tolist(), *parts)])
 
 
 def repeated_words(docs: DataFrame) -> DataFrame:
@@ -116,14 +137,13 @@ def repeated_words(docs: DataFrame) -> DataFrame:
     def send_anchors(table: pa.Table) -> pa.Table:
         anchors = np.unique(anchored_windows(words_of(_documents(table)[1]))[2])
         shard = table.column("shard")[0].as_py()
-        return _packed([(b, shard, np.unique((anchors[at] >> np.uint64(32)).astype(np.uint32)), _NONE) for b, at in _by_bucket(anchors, buckets)])
+        return _packed([(b, shard, np.unique((anchors[at] >> np.uint64(32)).astype(np.uint32)), _NONE, _NONE) for b, at in _by_bucket(anchors, buckets)])
 
     def share_anchors(table: pa.Table) -> pa.Table:
-        keys, _, row = _unpacked(table, np.uint32)
+        keys, *_, row = _unpacked(table, np.uint32)
         _, same, times = np.unique(keys, return_inverse=True, return_counts=True)
         shared = times[same] > 1
-        bucket, senders = table.column("to")[0].as_py(), table.column("sender").to_pylist()
-        return _packed([(senders[k], bucket, keys[shared & (row == k)], _NONE) for k in np.unique(row[shared])])
+        return _answers(table, row[shared], keys[shared], _NONE, _NONE)
 
     def send_windows(table: pa.Table, replies: pa.Table) -> pa.Table:
         if not table.num_rows or not replies.num_rows:
@@ -131,21 +151,22 @@ def repeated_words(docs: DataFrame) -> DataFrame:
         ids, texts = _documents(table)
         words = words_of(texts)
         hashes, at, anchors = anchored_windows(words)
-        keys, _, row = _unpacked(replies, np.uint32)
+        keys, *_, row = _unpacked(replies, np.uint32)
         known = np.array(replies.column("sender").to_pylist(), np.uint64)[row] << np.uint64(32) | keys
         short = ((anchors & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)) << np.uint64(32) | anchors >> np.uint64(32)
         maybe = np.isin(short, known)
-        hashes, least = _least_id(hashes[maybe], ids[np.searchsorted(words.first, at[maybe], "right") - 1])
+        hashes, at = hashes[maybe], at[maybe]
+        seconds = second_hashes(words, at)
+        least, once = _least_ids(hashes, seconds, ids[np.searchsorted(words.first, at, "right") - 1])
+        hashes, seconds, least = hashes[once], seconds[once], least[once]
         shard = table.column("shard")[0].as_py()
-        return _packed([(b, shard, hashes[k], least[k]) for b, k in _by_bucket(hashes, buckets)])
+        return _packed([(b, shard, hashes[k], seconds[k], least[k]) for b, k in _by_bucket(hashes, buckets)])
 
     def compare_windows(table: pa.Table) -> pa.Table:
-        hashes, ids, row = _unpacked(table, np.uint64)
-        known, least = _least_id(hashes, ids)
-        least = least[np.searchsorted(known, hashes)]
+        hashes, seconds, ids, row = _unpacked(table, np.uint64)
+        least, _ = _least_ids(hashes, seconds, ids)
         later = ids > least
-        bucket, senders = table.column("to")[0].as_py(), table.column("sender").to_pylist()
-        return _packed([(senders[k], bucket, hashes[mine], least[mine]) for k in np.unique(row[later]) for mine in [later & (row == k)]])
+        return _answers(table, row[later], hashes[later], seconds[later], least[later])
 
     def remove(table: pa.Table, replies: pa.Table) -> pa.Table:
         if not table.num_rows:
@@ -154,9 +175,11 @@ def repeated_words(docs: DataFrame) -> DataFrame:
         words = words_of(texts)
         hashes, at, _ = windows(words.hashes, words.first, WINDOW)
         owner = ids[np.searchsorted(words.first, at, "right") - 1]
-        elsewhere, earlier, _ = _unpacked(replies, np.uint64)
-        known, least = _least_id(np.concatenate((hashes, elsewhere)), np.concatenate((owner, earlier)))
-        repeated = at[owner > least[np.searchsorted(known, hashes)]]
+        elsewhere, seconds, earlier, _ = _unpacked(replies, np.uint64)
+        least, _ = _least_ids(
+            np.concatenate((hashes, elsewhere)), np.concatenate((second_hashes(words, at), seconds)), np.concatenate((owner, earlier))
+        )
+        repeated = at[owner > least[: len(at)]]
         edge = np.zeros(len(words.start) + 1, np.int64)
         np.add.at(edge, repeated, 1)
         np.add.at(edge, repeated + WINDOW, -1)
@@ -184,11 +207,17 @@ def repeated_words(docs: DataFrame) -> DataFrame:
     return by_shard.cogroup(earlier.groupBy("to")).applyInArrow(remove, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
-def _least_id(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each hash once, in order, with its smallest id."""
-    order = np.argsort(hashes, kind="stable")
-    known, first = np.unique(hashes[order], return_index=True)
-    return known, np.minimum.reduceat(ids[order], first) if len(known) else ids[:0]
+def _least_ids(hashes: np.ndarray, seconds: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each window the smallest id among equal ones, and the place of one window of each kind."""
+    if not len(hashes):
+        return ids, _NONE
+    order = np.lexsort((seconds, hashes))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(hashes[order]) != 0) | (np.diff(seconds[order]) != 0)
+    first = np.flatnonzero(new)
+    least = np.empty_like(ids)
+    least[order] = np.minimum.reduceat(ids[order], first)[np.cumsum(new) - 1]
+    return least, order[first]
 
 
 def text_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

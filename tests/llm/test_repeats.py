@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from innflow.llm import repeats
@@ -45,3 +46,20 @@ def test_kept_words_match_plain_search(spark, monkeypatch, shard_letters):
 
 def test_empty_table(spark):
     assert repeated_words(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_windows_with_one_hash_in_common_stay_apart(monkeypatch):
+    # Made-up collision: the first hash of every window is one of two values, in all steps.
+    real = repeats.windows
+
+    def colliding(values, first, width):
+        hashes, at, begin = real(values, first, width)
+        return (hashes % np.uint64(2) if width == repeats.WINDOW else hashes), at, begin
+
+    monkeypatch.setattr(repeats, "windows", colliding)
+    least, once = repeats._least_ids(np.array([1, 1, 1, 0], np.uint64), np.array([7, 8, 7, 7], np.uint32), np.array([5, 2, 3, 1]))
+    assert least.tolist() == [3, 2, 3, 1] and len(once) == 3
+    text = " ".join(f"w{k}" for k in range(40))
+    words = repeats.words_of(repeats.texts_of(repeats.pa.array([text])))
+    hashes, at, _ = repeats.windows(words.hashes, words.first, repeats.WINDOW)
+    assert len(set(hashes.tolist())) <= 2 and len(set(repeats.second_hashes(words, at).tolist())) == len(at)
