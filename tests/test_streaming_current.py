@@ -54,3 +54,9 @@ def test_a_newer_crawl_replaces_the_older_one(spark):
 def test_revenue_out_of_range_fails(spark, price):
     with pytest.raises(Exception, match="outside the INT range"):
         current.current_revenue(sums_of(spark, ("a", 1, 1, "A", price), ("b", 1, 1, "A", 1.0))).collect()
+
+
+def test_no_pages_give_no_rows(spark, sf001):
+    tables = tempfile.mkdtemp(prefix="innflow-current-empty-")
+    spark.read.parquet(f"{sf001}/crawl_pages.parquet").limit(0).write.parquet(f"{tables}/crawl_pages.parquet")
+    assert current.stream_current_revenue(spark, tables).collect() == []
