@@ -1,22 +1,27 @@
 """Removing passages that an earlier document already has.
 
-Words are combined into larger symbols by recompression: in each of two rounds, neighbouring
-symbols of two kinds form a pair, whose name depends on its content alone. So a passage is cut
-in the same way wherever it occurs, except at its very ends, and equal words in a row are
-never paired. Each window of thirteen words contains a cut with eight words behind it,
-which serve as its anchor.
-
-Documents are dealt into shards. Shards first exchange short forms of their anchors, which shows
-what may be repeated elsewhere; only windows with a shared anchor are then compared in full, by
-two independent hashes of 96 bits together, so that even in 10**13 windows no two different ones
-are likely to be taken for equal. A passage counts once for each shard, however many documents
-have it.
+Words are combined into larger symbols by recompression: in each round, runs of one symbol and
+then neighbouring symbols of two kinds are joined, and the name of the new symbol depends on its
+content alone. So a passage is cut in the same way wherever it occurs, except near its ends.
+After some rounds most symbols span more than a window of thirteen words. Where an earlier
+document has the same symbol, all windows inside are repeats, found and confirmed at once.
+
+Windows at the edges of a long repeat, and short repeats, lie in no shared symbol. For them, the
+cuts of the first two rounds serve: each window contains one with eight words behind it, its
+anchor.
+
+Documents are dealt into shards. Shards first exchange the names of their long symbols and short
+forms of their anchors; only windows that no symbol has settled and whose anchor is shared are then
+compared in full. Symbols and windows are compared by two independent hashes of 96 bits together,
+so that even in 10**13 windows no two different ones are likely to be taken for equal. A passage
+counts once for each shard, however many documents have it.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +32,9 @@ WINDOW = 13
 ANCHOR = 8
 SHARD_LETTERS = 8 << 20
 BUCKET_LETTERS = 24 << 20
+# Symbols of this many words join no further pair, so that a passage of some length has whole ones.
+LONG = 24
+ROUNDS = 12
 _LAST = np.iinfo(np.int64).max
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _OTHER_STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -71,6 +79,61 @@ def second_hashes(words: Words, at: np.ndarray) -> np.ndarray:
     return (total >> np.uint64(32)).astype(np.uint32)
 
 
+def span_hashes(words: Words, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash, of 32 bits, of the words from each start to its end, whatever symbols they form."""
+    count = len(words.hashes)
+    back = np.uint64(pow(int(_OTHER_STEP), -1, 1 << 64))
+    power = np.cumprod(np.concatenate(([np.uint64(1)], np.full(count, _OTHER_STEP))))
+    total = np.concatenate(([np.uint64(0)], np.cumsum(words.hashes * power[:-1])))
+    shift = np.cumprod(np.concatenate(([np.uint64(1)], np.full(count, back))))
+    return (mix((total[end] - total[start]) * shift[start]) >> np.uint64(32)).astype(np.uint32)
+
+
+def long_symbols(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end and name of the symbols that span a window or more after all rounds."""
+    start, name = np.arange(len(words.hashes)), words.hashes
+    owner = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+    for number in range(ROUNDS):
+        run = np.ones(len(name), bool)
+        run[1:] = (name[1:] != name[:-1]) | (owner[1:] != owner[:-1])
+        first = np.flatnonzero(run)
+        times = np.diff(first, append=len(name))
+        start, name, owner = start[first], name[first], owner[first]
+        name = np.where(times > 1, mix(name * _OTHER_STEP + times.astype(np.uint64)), name)
+        small = np.diff(start, append=len(words.hashes)) < LONG
+        kind = (mix(name + np.uint64(number)) & np.uint64(1)).astype(bool)
+        pair = np.zeros(len(name), bool)
+        pair[:-1] = (kind & small)[:-1] & (~kind & small)[1:] & (owner[1:] == owner[:-1])
+        alone = np.ones(len(name), bool)
+        alone[1:] = ~pair[:-1]
+        name = np.where(pair, mix(name * _STEP + np.roll(name, -1)), name)
+        start, name, owner = start[alone], name[alone], owner[alone]
+    end = np.append(start[1:], len(words.hashes))[: len(start)]
+    wide = end - start >= WINDOW
+    return start[wide], end[wide], name[wide]
+
+
+def settled_windows(words: Words, ids: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """Whether the window from each word on lies in a long symbol that an earlier document has too.
+
+    ``answers`` has the earlier documents of other shards. The earliest document with a window
+    never counts as settled there, so it is still present when windows are compared.
+    """
+    start, end, names = long_symbols(words)
+    owner = ids[np.searchsorted(words.first, start, "right") - 1]
+    elsewhere, seconds, earlier, _ = _unpacked(answers, np.uint64)
+    least, _ = _least_ids(
+        np.concatenate((names, elsewhere)),
+        np.concatenate((span_hashes(words, start, end), seconds)),
+        np.concatenate((owner, earlier)),
+    )
+    later = owner > least[: len(owner)]
+    edge = np.zeros(len(words.hashes) + 1, np.int64)
+    np.add.at(edge, start[later], 1)
+    np.add.at(edge, end[later] - WINDOW + 1, -1)
+    return np.cumsum(edge[:-1]) > 0
+
+
 def _documents(table: pa.Table) -> tuple[np.ndarray, Texts]:
     """Ids (null: the largest) and texts of a shard."""
     ids = table.column("doc_id").fill_null(_LAST).to_numpy()
@@ -86,10 +149,14 @@ def _by_bucket(keys: np.ndarray, buckets: int) -> list[tuple[int, np.ndarray]]:
     return list(zip(found.tolist(), np.split(order, first[1:]), strict=True)) if len(keys) else []
 
 
-def _packed(rows: list[tuple]) -> pa.Table:
-    """Rows of to, sender, keys, seconds, ids; the last three are arrays sent as bytes."""
+def _packed(rows: list[tuple], symbols: bool = False) -> pa.Table:
+    """Rows of to, sender, keys, seconds, ids; the last three are arrays sent as bytes.
+
+    ``symbols`` tells names of long symbols from anchors and windows.
+    """
     return pa.table(
         {
+            "symbols": pa.array([symbols] * len(rows), pa.bool_()),
             "to": pa.array([r[0] for r in rows], pa.int64()),
             "sender": pa.array([r[1] for r in rows], pa.int64()),
             "keys": pa.array([r[2].tobytes() for r in rows], pa.binary()),
@@ -99,7 +166,7 @@ def _packed(rows: list[tuple]) -> pa.Table:
     )
 
 
-PACKED = "to long, sender long, keys binary, seconds binary, ids binary"
+PACKED = "symbols boolean, to long, sender long, keys binary, seconds binary, ids binary"
 _NONE = np.zeros(0, np.int64)
 
 
@@ -112,12 +179,25 @@ def _unpacked(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.n
     return keys, np.frombuffer(seconds, np.uint32), np.frombuffer(ids, np.int64), row
 
 
-def _answers(table: pa.Table, row: np.ndarray, *values: np.ndarray) -> pa.Table:
+def _split(table: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The rows about symbols and the others."""
+    return table.filter(table.column("symbols")), table.filter(pc.invert(table.column("symbols")))
+
+
+def _answers(table: pa.Table, row: np.ndarray, *values: np.ndarray, symbols: bool = False) -> pa.Table:
     """Send each sender the values that belong to its row; ``row`` is in order."""
     bucket, senders = table.column("to")[0].as_py() if table.num_rows else 0, table.column("sender").to_pylist()
     found, first = np.unique(row, return_index=True)
     parts = [np.split(v, first[1:]) if len(v) else [v] * len(found) for v in values]
-    return _packed([(senders[k], bucket, *mine) for k, *mine in zip(found.tolist(), *parts)])
+    return _packed([(senders[k], bucket, *mine) for k, *mine in zip(found.tolist(), *parts)], symbols)
+
+
+def _earlier(table: pa.Table, symbols: bool = False) -> pa.Table:
+    """Tell each sender which of its symbols or windows an earlier document has, and which document."""
+    hashes, seconds, ids, row = _unpacked(table, np.uint64)
+    least, _ = _least_ids(hashes, seconds, ids)
+    later = ids > least
+    return _answers(table, row[later], hashes[later], seconds[later], least[later], symbols=symbols)
 
 
 def repeated_words(docs: DataFrame) -> DataFrame:
@@ -134,16 +214,25 @@ def repeated_words(docs: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard")
     )
 
-    def send_anchors(table: pa.Table) -> pa.Table:
-        anchors = np.unique(anchored_windows(words_of(_documents(table)[1]))[2])
+    def send_names(table: pa.Table) -> pa.Table:
+        ids, texts = _documents(table)
+        words = words_of(texts)
         shard = table.column("shard")[0].as_py()
-        return _packed([(b, shard, np.unique((anchors[at] >> np.uint64(32)).astype(np.uint32)), _NONE, _NONE) for b, at in _by_bucket(anchors, buckets)])
-
-    def share_anchors(table: pa.Table) -> pa.Table:
-        keys, *_, row = _unpacked(table, np.uint32)
+        anchors = np.unique(anchored_windows(words)[2])
+        short = [(b, shard, np.unique((anchors[at] >> np.uint64(32)).astype(np.uint32)), _NONE, _NONE) for b, at in _by_bucket(anchors, buckets)]
+        start, end, names = long_symbols(words)
+        seconds = span_hashes(words, start, end)
+        least, once = _least_ids(names, seconds, ids[np.searchsorted(words.first, start, "right") - 1])
+        names, seconds, least = names[once], seconds[once], least[once]
+        symbols = [(b, shard, names[k], seconds[k], least[k]) for b, k in _by_bucket(names, buckets)]
+        return pa.concat_tables([_packed(short), _packed(symbols, symbols=True)])
+
+    def share_names(table: pa.Table) -> pa.Table:
+        symbols, anchors = _split(table)
+        keys, *_, row = _unpacked(anchors, np.uint32)
         _, same, times = np.unique(keys, return_inverse=True, return_counts=True)
         shared = times[same] > 1
-        return _answers(table, row[shared], keys[shared], _NONE, _NONE)
+        return pa.concat_tables([_answers(anchors, row[shared], keys[shared], _NONE, _NONE), _earlier(symbols, symbols=True)])
 
     def send_windows(table: pa.Table, replies: pa.Table) -> pa.Table:
         if not table.num_rows or not replies.num_rows:
@@ -151,10 +240,11 @@ def repeated_words(docs: DataFrame) -> DataFrame:
         ids, texts = _documents(table)
         words = words_of(texts)
         hashes, at, anchors = anchored_windows(words)
+        symbols, replies = _split(replies)
         keys, *_, row = _unpacked(replies, np.uint32)
         known = np.array(replies.column("sender").to_pylist(), np.uint64)[row] << np.uint64(32) | keys
         short = ((anchors & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)) << np.uint64(32) | anchors >> np.uint64(32)
-        maybe = np.isin(short, known)
+        maybe = np.isin(short, known) & ~settled_windows(words, ids, symbols)[at]
         hashes, at = hashes[maybe], at[maybe]
         seconds = second_hashes(words, at)
         least, once = _least_ids(hashes, seconds, ids[np.searchsorted(words.first, at, "right") - 1])
@@ -163,10 +253,7 @@ def repeated_words(docs: DataFrame) -> DataFrame:
         return _packed([(b, shard, hashes[k], seconds[k], least[k]) for b, k in _by_bucket(hashes, buckets)])
 
     def compare_windows(table: pa.Table) -> pa.Table:
-        hashes, seconds, ids, row = _unpacked(table, np.uint64)
-        least, _ = _least_ids(hashes, seconds, ids)
-        later = ids > least
-        return _answers(table, row[later], hashes[later], seconds[later], least[later])
+        return _earlier(table)
 
     def remove(table: pa.Table, replies: pa.Table) -> pa.Table:
         if not table.num_rows:
@@ -175,11 +262,12 @@ def repeated_words(docs: DataFrame) -> DataFrame:
         words = words_of(texts)
         hashes, at, _ = windows(words.hashes, words.first, WINDOW)
         owner = ids[np.searchsorted(words.first, at, "right") - 1]
+        symbols, replies = _split(replies)
         elsewhere, seconds, earlier, _ = _unpacked(replies, np.uint64)
         least, _ = _least_ids(
             np.concatenate((hashes, elsewhere)), np.concatenate((second_hashes(words, at), seconds)), np.concatenate((owner, earlier))
         )
-        repeated = at[owner > least[: len(at)]]
+        repeated = at[(owner > least[: len(at)]) | settled_windows(words, ids, symbols)[at]]
         edge = np.zeros(len(words.start) + 1, np.int64)
         np.add.at(edge, repeated, 1)
         np.add.at(edge, repeated + WINDOW, -1)
@@ -200,10 +288,9 @@ def repeated_words(docs: DataFrame) -> DataFrame:
         )
 
     by_shard = dealt.groupBy("shard")
-    anchors = by_shard.applyInArrow(send_anchors, PACKED)
-    shared = anchors.groupBy("to").applyInArrow(share_anchors, PACKED)
+    shared = by_shard.applyInArrow(send_names, PACKED).groupBy("to").applyInArrow(share_names, PACKED)
     candidates = by_shard.cogroup(shared.groupBy("to")).applyInArrow(send_windows, PACKED)
-    earlier = candidates.groupBy("to").applyInArrow(compare_windows, PACKED)
+    earlier = candidates.groupBy("to").applyInArrow(compare_windows, PACKED).unionByName(shared.filter("symbols"))
     return by_shard.cogroup(earlier.groupBy("to")).applyInArrow(remove, "doc_id long, n_words long, n_removed long, kept_text string")
 
 

@@ -44,6 +44,43 @@ def test_kept_words_match_plain_search(spark, monkeypatch, shard_letters):
     assert got == plain(rows)
 
 
+@pytest.mark.parametrize("shard_letters", [1 << 23, 4000])
+def test_long_passages_and_whole_copies_match_plain_search(spark, monkeypatch, shard_letters):
+    monkeypatch.setattr(repeats, "SHARD_LETTERS", shard_letters)
+    monkeypatch.setattr(repeats, "BUCKET_LETTERS", 2 * shard_letters)
+    choose = random.Random(4)
+    words = [f"w{k}" for k in range(900)]
+    passages = [choose.choices(words, k=choose.randint(60, 300)) for _ in range(8)] + [["a"] * 90, ["a", "b", "c"] * 40]
+    rows = []
+    for i in range(120):
+        parts = [choose.choices(words, k=choose.randint(1, 60))]
+        for _ in range(2):
+            passage = choose.choice(passages)
+            begin = choose.randrange(len(passage) - 20)
+            parts += [passage[begin : begin + choose.randint(5, 300)], choose.choices(words, k=choose.randint(0, 30))]
+        rows.append((i, " ".join(w for p in parts for w in p), "s", "k"))
+    rows += [(1000 - i, rows[i][1], "s", "k") for i in range(0, 120, 4)] + [(None, rows[7][1], None, None)]
+    choose.shuffle(rows)
+    got = Counter(tuple(r) for r in repeated_words(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert got == plain(rows)
+
+
+def test_long_symbols_recur_wherever_their_passage_does():
+    choose = random.Random(2)
+    passage, before, after = ([f"{kind}{choose.randrange(500)}" for _ in range(size)] for kind, size in (("p", 400), ("b", 70), ("a", 50)))
+    texts = [" ".join(t) for t in (passage + after, before + passage, before[:9] + passage[100:300] + after[:5])]
+    words = repeats.words_of(repeats.texts_of(repeats.pa.array(texts)))
+    start, end, names = repeats.long_symbols(words)
+    assert (end - start >= repeats.WINDOW).all()
+    content = {}
+    for a, b, name, second in zip(start, end, names, repeats.span_hashes(words, start, end), strict=True):
+        key = tuple(words.hashes[a:b].tolist())
+        assert content.setdefault((name, second), key) == key
+    owner = np.searchsorted(words.first, start, "right") - 1
+    first, second, third = (set(names[owner == k].tolist()) for k in range(3))
+    assert len(first & second) >= 8 and len(first & second & third) >= 3
+
+
 def test_empty_table(spark):
     assert repeated_words(spark.createDataFrame([], SCHEMA)).count() == 0
 
