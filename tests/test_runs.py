@@ -39,6 +39,16 @@ def test_snapshot_replay_resumes_without_loading_a_file_twice(spark, sf01):
     assert log.count() == log.select("path").distinct().count() == len(snapshots_oldest_first(listing))
 
 
+def test_snapshot_replay_compares_the_stored_table_once(spark, sf001, monkeypatch):
+    from innflow.plans import warehouse as wh
+
+    compared = []
+    plain = wh.insert_if_absent
+    monkeypatch.setattr(wh, "insert_if_absent", lambda *args: compared.append(args) or plain(*args))
+    runs.snapshot_replay_revenue(spark, sf001)
+    assert len(compared) == 1
+
+
 def test_per_file_cleaning_without_broadcast_gives_the_same_rows(spark, odd):
     from pyspark.sql import functions as F
 
