@@ -9,6 +9,8 @@ aggregated rows (at most 13 months per hotel name), never over raw offers.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,10 +67,13 @@ def monthly_demand(offers: DataFrame) -> DataFrame:
     return demand_of(month_counts(offers))
 
 
-def month_counts(offers: DataFrame) -> DataFrame:
-    """Offers per exact hotel and check-in month (years pooled): hotel_id, hotel_name, month, n."""
+def month_counts(offers: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
+    """Offers per exact hotel and check-in month (years pooled): hotel_id, hotel_name, month, n.
+
+    ``apart`` names columns, put in front, whose values are counted apart.
+    """
     months = _keys_present(offers, HOTEL_KEYS).withColumn("month", F.month("checkin_date"))
-    return months.groupBy(*HOTEL_KEYS, "month").agg(F.count(F.lit(1)).alias("n"))
+    return months.groupBy(*apart, *HOTEL_KEYS, "month").agg(F.count(F.lit(1)).alias("n"))
 
 
 def demand_of(counts: DataFrame) -> DataFrame:
@@ -123,18 +128,19 @@ def rooms_overview(offers: DataFrame) -> DataFrame:
 ROOM_SUMS = ("price_units", "price_rest", "priced", "persons", "with_persons", "bookings", "lead_days", "with_lead")
 
 
-def room_sums(offers: DataFrame) -> DataFrame:
+def room_sums(offers: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
     """The sums behind :func:`rooms_overview`, which add up over any split of the offers.
 
     Prices count in units of 2**-30, which most are whole multiples of, so their order changes
-    nothing; ``price_rest`` takes those too large for such units.
+    nothing; ``price_rest`` takes those too large for such units. ``apart`` names columns, put in
+    front, whose values are added up apart.
     """
     price = F.col("room_type_price").cast("double")
     units = (price * F.lit(float(2**30))).try_cast("decimal(28,0)")
     lead_days = F.datediff(F.col("checkin_date"), utc_date(F.col("crawled_date")))
     return (
         _keys_present(offers, ROOM_KEYS)
-        .groupBy(*ROOM_KEYS)
+        .groupBy(*apart, *ROOM_KEYS)
         .agg(
             F.sum(units).alias("price_units"),
             F.sum(F.when(units.isNull(), price)).alias("price_rest"),

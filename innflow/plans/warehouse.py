@@ -26,6 +26,7 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +69,7 @@ class TableSpec:
     name: str
     schema: T.StructType
     required: tuple[str, ...] = REQUIRED_COLUMNS
+    partitioned_by: str | None = None  # the last column of ``schema``
 
 
 SILVER = TableSpec("silver", "bookings_silver", SILVER_TABLE_SCHEMA)
@@ -203,8 +205,9 @@ class Lakehouse:
         for spec in specs:
             if not self.exists(spec):
                 cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
+                partitions = f"PARTITIONED BY (`{spec.partitioned_by}`) " if spec.partitioned_by else ""
                 self.spark.sql(
-                    f"CREATE TABLE IF NOT EXISTS {self.table(spec)} ({cols}) USING parquet "
+                    f"CREATE TABLE IF NOT EXISTS {self.table(spec)} ({cols}) USING parquet {partitions}"
                     f"LOCATION '{self.location(spec)}'"
                 )
 
@@ -239,6 +242,18 @@ class Lakehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{spec.layer}'")
         rows.write.format("parquet").option("path", self.location(spec)).saveAsTable(self.table(spec))
 
+    # ------------------------------------------------------------ partitions
+
+    def partitions(self, spec: TableSpec) -> set[str]:
+        """Values of the partition column, partitions without rows included."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.table(spec)}").collect()
+        return {unquote(r["partition"].split("=", 1)[1]) for r in rows}
+
+    def add_partition(self, spec: TableSpec, value: str, path: str) -> None:
+        """Add the Parquet files of a folder as a new partition, in one step and where they lie."""
+        quoted = value.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"ALTER TABLE {self.table(spec)} ADD PARTITION (`{spec.partitioned_by}` = '{quoted}') LOCATION '{path}'")
+
     # ------------------------------------------------------------ writes
 
     def current_location(self, spec: TableSpec) -> str:
@@ -248,7 +263,7 @@ class Lakehouse:
                 return row["data_type"].rstrip("/")
         raise RuntimeError(f"{self.table(spec)} has no location")
 
-    def _new_version_location(self, spec: TableSpec) -> str:
+    def new_version_location(self, spec: TableSpec) -> str:
         """A folder no table version has used, next to the table's other versions."""
         stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S")
         return f"{self.location(spec)}__v{stamp}_{uuid.uuid4().hex[:8]}"
@@ -270,7 +285,7 @@ class Lakehouse:
         _check_required(counts or count_required(rows, spec.required), spec.required, name)
         if not self.exists(spec):
             self.create_if_absent([spec])
-        version = self._new_version_location(spec)
+        version = self.new_version_location(spec)
         align(rows, merged).write.mode("errorifexists").format("parquet").save(version)
         added = [f for f in merged.fields if f.name not in current.fieldNames()]
         if added:

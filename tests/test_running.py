@@ -35,3 +35,24 @@ def test_order_of_files_and_a_stop_between_reports(spark, sf001):
     running.add_new_files(lake, listing, pages)
     assert_same_as_sql(running.current_report(lake, running.ROOMS), sf001, running.RUNNING_ROOMS_SQL)
     assert_same_as_sql(running.current_report(lake, running.DEMAND), sf001, running.RUNNING_DEMAND_SQL)
+
+
+def test_a_new_file_leaves_the_figures_of_older_files_alone(spark, sf001):
+    listing, pages = read_table(spark, sf001, "landing_files"), read_table(spark, sf001, "crawl_pages")
+    lake = wh.Lakehouse.fresh(spark, "running-files")
+    oldest = snapshots_oldest_first(listing)[0]
+    assert running.add_new_files(lake, listing.where(F.col("path") == oldest), pages) == 1
+    before = {report.table: set(lake.read(report.table).inputFiles()) for report in (running.ROOMS, running.DEMAND)}
+    assert running.add_new_files(lake, listing, pages) == len(snapshots_oldest_first(listing)) - 1
+    for table, files in before.items():
+        assert files < set(lake.read(table).inputFiles())
+
+
+def test_file_names_with_special_characters_and_without_offers(spark, sf001):
+    lake = wh.Lakehouse.fresh(spark, "running-names")
+    lake.create_if_absent([running.ROOMS.table])
+    nothing = read_table(spark, sf001, "crawl_pages").limit(0)
+    for name in ("/a b/c=d%20'e'.json", "/back\\slash/ü.json"):
+        assert running.add_file(lake, running.ROOMS, name, nothing)
+        assert not running.add_file(lake, running.ROOMS, name, nothing)
+    assert running.current_report(lake, running.ROOMS).count() == 0
