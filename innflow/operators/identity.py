@@ -97,8 +97,11 @@ def close_names(names: DataFrame) -> DataFrame:
 
     longer, shorter = F.length("a_name"), F.length("b_name")
     allowed = F.floor(longer / 10).cast("int")
+    # Both sides are many times the size of the names they come from, which Spark can't foresee:
+    # without the hint it may send one of them whole to every task.
     return (
         keyed(_own_keys("name"), "a")
+        .hint("merge")
         .join(keyed(_search_keys("name"), "b"), ["postcode", "key"])
         .where((F.col("a") != F.col("b")) & (longer >= shorter) & (longer - shorter <= allowed))
         .where(F.levenshtein("a_name", "b_name") <= allowed)

@@ -73,3 +73,11 @@ def test_close_names_share_a_key():
         short, long = sorted((name, other), key=len)
         if len(long) >= 10 and edits(short, long) <= len(long) // 10:
             assert identity.own_keys(long) & identity.search_keys(short), (short, long)
+
+
+def test_names_are_compared_without_sending_all_keys_to_every_task(spark, sf001):
+    names = read_table(spark, sf001, "site_hotels").selectExpr("entry_id AS id", "postcode", "hotel_name AS name").dropna()
+    folder = new_workspace(spark, "identity-plan")
+    names.write.parquet(folder)
+    plan = identity.close_names(spark.read.parquet(folder))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
