@@ -8,10 +8,11 @@ apart the copies arrive. Deduplication runs in two stateful steps: first per
 offer and input-partition bucket, so the copies of one very frequent offer
 are spread over as many tasks as there are buckets, then per offer, which
 then sees at most one copy per bucket. The second step alone decides what is
-kept; the first only spreads the work. State holds the distinct offers (and
-their bucket pairs), keyed by all twelve columns and spread over the shuffle
-partitions; on a cluster, run it with the RocksDB state store so the state
-lives on local disk instead of the JVM heap.
+kept; the first only spreads the work. State holds a digest of each distinct
+offer (and one per bucket) instead of its twelve columns, spread over the
+shuffle partitions. It grows with the distinct offers for the whole life of the
+stream, so it is kept on local disk by the RocksDB state store instead of in
+the JVM heap, unless the session names another store.
 
 Progress and state live in checkpoint folders, and the offer sink is
 Spark's file sink, whose commit log makes every micro-batch land exactly
@@ -27,7 +28,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -76,6 +77,14 @@ def document_stream(
     ).select("file_path", F.col("page.pageurl").alias("pageurl"), F.col("page.record").alias("record"))
 
 
+def offer_digest() -> Column:
+    """SHA-256 of an offer's silver columns, none of them null: equal for equal offers only."""
+    exact = {"crawled_date": F.unix_micros("crawled_date"), "room_type_price": F.col("room_type_price") + F.lit(0.0)}  # -0.0 is 0.0
+    texts = [exact.get(c, F.col(c)).cast("string") for c in SILVER_COLUMNS]
+    # Lengths keep the columns apart, whatever characters they hold.
+    return F.unhex(F.sha2(F.concat(*[part for t in texts for part in (F.octet_length(t).cast("string"), F.lit(":"), t)]), 256))
+
+
 # Input-partition buckets over which copies of one offer are first spread.
 SALT_BUCKETS = 32
 
@@ -87,14 +96,11 @@ def distinct_offers(pages: DataFrame, salt_buckets: int = SALT_BUCKETS) -> DataF
     partition bucket (see the module notes); 0 or 1 deduplicates in one step.
     """
     typed = drop_null_rows(typed_offers(pages).select(*SILVER_COLUMNS), SILVER_COLUMNS)
+    named = typed.withColumn("__digest", offer_digest())
     if salt_buckets > 1:
         bucket = F.pmod(F.spark_partition_id(), F.lit(salt_buckets))
-        typed = (
-            typed.withColumn("__bucket", bucket)
-            .dropDuplicates([*SILVER_COLUMNS, "__bucket"])
-            .drop("__bucket")
-        )
-    return typed.dropDuplicates()
+        named = named.withColumn("__bucket", bucket).dropDuplicates(["__digest", "__bucket"]).drop("__bucket")
+    return named.dropDuplicates(["__digest"]).drop("__digest")
 
 
 def running_revenue(offers: DataFrame) -> DataFrame:
@@ -120,12 +126,23 @@ def running_monthly_bookings(offers: DataFrame) -> DataFrame:
 
 
 def start_append(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append a stream to a Parquet file sink, exactly once per micro-batch."""
+    """Append a stream to a Parquet file sink, exactly once per micro-batch.
+
+    Its state is kept by RocksDB, unless the session names another state store.
+    """
     writer = df.writeStream.format("parquet").outputMode("append")
     writer = writer.option("path", path).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    conf = df.sparkSession.conf
+    unset = [key for key in STREAMING_CONF if conf.get(key, None) is None]
+    for key in unset:
+        conf.set(key, STREAMING_CONF[key])
+    try:
+        return writer.start()  # a query keeps the settings that it started with
+    finally:
+        for key in unset:
+            conf.unset(key)
 
 
 def start_change_log(

@@ -117,3 +117,18 @@ def test_change_log_reads_as_the_latest_row_per_key(spark):
     spark.createDataFrame(rows, "hotel_id int, hotel_name string, revenue int, batch_id bigint").write.parquet(path)
     got = sorted(tuple(r) for r in streams.latest_rows(spark, path, KEYS).collect())
     assert got == [(1, "A", 12), (2, "B", 7)]
+
+
+def test_offer_state_is_kept_on_disk_and_leaves_the_session_settings_alone(spark, sf001):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    spark.conf.unset(provider)
+    try:
+        folders = streams.StreamFolders(tempfile.mkdtemp(prefix="innflow-state-"))
+        streams.ingest(spark, streams.table_glob(sf001), folders)
+        assert spark.conf.get(provider, None) is None
+        with open(f"{folders.checkpoint('offers')}/offsets/0") as log:
+            assert "RocksDBStateStoreProvider" in log.read()
+    finally:
+        if before is not None:
+            spark.conf.set(provider, before)
