@@ -13,6 +13,7 @@ from innflow.operators.quality import check_width
 from innflow.plans import runs, snapshots
 from innflow.plans import warehouse as wh
 from innflow.sources.landing import list_landing_files
+from innflow.streaming import current
 from innflow.streaming import offers as streams
 
 
@@ -31,7 +32,7 @@ def test_silver_returns_a_column_that_is_complete(spark, sf001, tmp_path):
 
 def test_streams_read_a_table_stored_as_a_folder(spark, sf001, tmp_path):
     spark.read.parquet(f"{sf001}/crawl_pages.parquet").repartition(3).write.parquet(f"{tmp_path}/crawl_pages.parquet")
-    for job in (streams.stream_offer_ingest, streams.stream_hotel_revenue, streams.stream_monthly_bookings):
+    for job in (streams.stream_offer_ingest, current.stream_hotel_revenue, current.stream_monthly_bookings):
         assert normalized(job(spark, str(tmp_path)).collect()) == normalized(job(spark, sf001).collect())
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import re
 
 from hypothesis import HealthCheck, given, settings
@@ -29,7 +30,8 @@ def float_rule(text):
     if text is None:
         return None
     body = text.strip(_SPACE)
-    return float(body) if _NUMBER.fullmatch(body) else None
+    # A FLOAT has 32 bits: text beyond its range reads as infinity.
+    return ctypes.c_float(float(body)).value if _NUMBER.fullmatch(body) else None
 
 
 pieces = st.sampled_from(["0", "7", "12", "2147483647", "2147483648", "-", "+", ".", "5", " ", "\t", "a", ",", "e", "99999999999"])
@@ -56,7 +58,7 @@ def test_lenient_float_follows_the_rule(spark, values):
         if want is None:
             assert result is None
         else:
-            assert result is not None and abs(result - want) <= 1e-6 * max(1.0, abs(want))
+            assert result is not None and (result == want or abs(result - want) <= 1e-6 * min(max(1.0, abs(want)), 3.5e38))
 
 
 @SETTINGS
