@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from innflow.functions.numeric import percent, price_sum, round_half_away
 from innflow.operators import offers as off
-from innflow.operators.quality import row_multiplicity
+from innflow.operators.quality import distinct_rows, row_multiplicity
 from innflow.plans.cleaning import page_form_sql, typed_offers_sql
 from innflow.schemas import OFFER_COLUMNS
 from innflow.sources.feed import page_form
@@ -70,7 +70,7 @@ def revenue_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
         & F.col("hotel_name").isNotNull()
         & F.col("room_type_price").isNotNull()
     )
-    distinct_offers = row_multiplicity(offers, "n")
+    distinct_offers = distinct_rows(offers, ["file_path", "hotel_id", "hotel_name", "room_type_price"])
     return distinct_offers.groupBy("file_path", "hotel_id", "hotel_name").agg(
         F.count(F.lit(1)).alias("offers"),
         round_half_away(price_sum("room_type_price")).cast("bigint").alias("revenue"),
