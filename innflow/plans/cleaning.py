@@ -153,7 +153,7 @@ def cleaning_losses_by_hotel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_offer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per exact hotel: groups of identical typed offers, surplus copies, largest group."""
-    groups = q.row_multiplicity(typed(spark, tables_dir), "n").where(F.col("n") >= 2)
+    groups = q.row_multiplicity(typed(spark, tables_dir), "n", ["hotel_id", "hotel_name"]).where(F.col("n") >= 2)
     return groups.groupBy("hotel_id", "hotel_name").agg(
         F.count(F.lit(1)).alias("duplicate_groups"),
         F.sum(F.col("n") - 1).cast("bigint").alias("surplus_rows"),
