@@ -138,7 +138,7 @@ def cleaning_losses_by_hotel(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaning = silver_cleaning(spark, tables_dir)
     kept = cleaning.without_sparse_columns
     dropped = q.has_null_in(kept, cleaning.below)
-    groups = q.row_multiplicity(kept.withColumn("__dropped", dropped), "n")
+    groups = q.row_multiplicity(kept.withColumn("__dropped", dropped), "n", ["hotel_id", "hotel_name", "__dropped"])
     return groups.groupBy("hotel_id", "hotel_name").agg(
         F.sum("n").cast("bigint").alias("offers_in"),
         F.coalesce(F.sum(F.when(F.col("__dropped"), F.col("n"))), F.lit(0)).cast("bigint").alias(

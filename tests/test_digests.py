@@ -46,6 +46,7 @@ def _audit(spark, folder):
     [
         snapshots.revenue_by_snapshot,
         cleaning.duplicate_offer_summary,
+        cleaning.cleaning_losses_by_hotel,
     ],
 )
 def test_no_page_address_moves(spark, sf001, job):
