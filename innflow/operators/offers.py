@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innflow.functions.casts import lenient_float, lenient_int, offset_timestamp, strict_date
-from innflow.operators.quality import deduplicate, drop_null_rows
+from innflow.operators.quality import deduplicate, distinct_rows, drop_null_rows
 from innflow.schemas import OFFER_COLUMNS, RECORD_FIELDS, ROOM_FIELDS, SILVER_COLUMNS
 
 # How each text column becomes its declared type; other columns are unchanged.
@@ -24,6 +24,10 @@ TYPE_CONVERSIONS = {
 }
 
 
+def _as_it_is(c: Column) -> Column:
+    return c
+
+
 def flatten_offers(pages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per element of ``record.room_type``, page and record fields repeated.
 
@@ -53,18 +57,32 @@ def normalize_types(offers: DataFrame) -> DataFrame:
 
 
 def typed_offers(pages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Flattened and typed offers in declared column order."""
-    return normalize_types(flatten_offers(pages, carry)).select(*carry, *OFFER_COLUMNS)
+    """Flattened and typed offers in declared column order.
+
+    The same rows as :func:`flatten_offers` with :func:`normalize_types`, but what the offers of a
+    page share is converted once a page, before they are unnested.
+    """
+    def typed(source: str, names: Sequence[str]) -> list[Column]:
+        return [TYPE_CONVERSIONS.get(f, _as_it_is)(F.col(source)[f]).alias(f) for f in names]
+
+    shared = pages.select(*carry, "pageurl", *typed("record", RECORD_FIELDS), F.col("record.room_type").alias("__rooms"))
+    kept = [*carry, "pageurl", *RECORD_FIELDS]
+    offers = shared.select(*kept, F.explode("__rooms").alias("__room"))
+    return offers.select(*kept, *typed("__room", ROOM_FIELDS)).select(*carry, *OFFER_COLUMNS)
 
 
-def complete_offers(pages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def complete_offers(
+    pages: DataFrame, carry: Sequence[str] = (), columns: Sequence[str] = SILVER_COLUMNS
+) -> DataFrame:
     """Distinct typed offers in the silver columns, without those that lack a value or have a NaN.
 
     Unlike the silver cleaning this needs no null profile, so it gives the same offers however
     the crawl is split. With ``carry``, copies count once for each of its values.
+    ``columns`` names the silver columns that are needed; offers that differ elsewhere stay apart.
     """
     typed = typed_offers(pages, carry).select(*carry, *SILVER_COLUMNS)
-    return deduplicate(drop_null_rows(typed, SILVER_COLUMNS))
+    complete = drop_null_rows(typed, SILVER_COLUMNS)
+    return deduplicate(complete) if columns == SILVER_COLUMNS else distinct_rows(complete, [*carry, *columns])
 
 
 def cast_failures(pages: DataFrame) -> DataFrame:
