@@ -48,7 +48,7 @@ def summarize(files: DataFrame, crawl_pages: DataFrame) -> DataFrame:
     """
     pages = crawl_pages.join(files.select(F.col("path").alias("file_path")), "file_path", "left_semi")
     sketches = (
-        complete_offers(pages, carry=["file_path"])
+        complete_offers(pages, carry=["file_path"], columns=["hotel_id", "room_type_price"])
         .groupBy(F.col("file_path").alias("path"))
         .agg(
             F.count(F.lit(1)).alias("offers"),

@@ -47,6 +47,7 @@ def _audit(spark, folder):
         snapshots.revenue_by_snapshot,
         cleaning.duplicate_offer_summary,
         cleaning.cleaning_losses_by_hotel,
+        _summaries,
     ],
 )
 def test_no_page_address_moves(spark, sf001, job):
