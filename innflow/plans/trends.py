@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innflow.operators import reports as rep
-from innflow.operators.offers import typed_offers
+from innflow.operators.offers import complete_offers, typed_offers
 from innflow.operators.prices import with_expected_price
-from innflow.operators.quality import drop_null_rows
 from innflow.operators.ranking import with_positions
 from innflow.plans.cleaning import typed_offers_sql, utc_date_sql
 from innflow.plans.snapshots import ELIGIBLE_FILES_SQL
@@ -48,8 +47,7 @@ def listing_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     and counted once per snapshot and distinct offer.
     """
     pages = read_table(spark, tables_dir, "crawl_pages")
-    offers = typed_offers(pages, carry=["file_path"]).select("file_path", *SILVER_COLUMNS)
-    complete = drop_null_rows(offers, SILVER_COLUMNS).dropDuplicates()
+    complete = complete_offers(pages, carry=["file_path"], columns=[*rep.ROOM_KIND_KEYS, "room_type_price"])
     return rep.price_changes(complete, _snapshot_order(spark, tables_dir))
 
 
