@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innflow.functions.numeric import percent
-from innflow.operators.quality import col_of, row_multiplicity, width_status
+from innflow.operators.quality import col_of, row_multiplicity, width_status, with_digest
 
 AUDIT_COLUMNS = [
     "table_name",
@@ -30,16 +30,19 @@ AUDIT_COLUMNS = [
 ]
 
 _N = "__innflow_copies"
+# One digit per column: 1 where it is null.
+_NULLS = "__innflow_nulls"
 
 
 def audit_table(df: DataFrame, table_name: str) -> DataFrame:
     """One row per top-level column of ``df`` with the table's null and duplicate figures."""
-    groups = row_multiplicity(df, _N)
+    nulls = F.concat(F.lit(""), *[F.when(col_of(c).isNull(), "1").otherwise("0") for c in df.columns])
+    groups = row_multiplicity(df.withColumn(_NULLS, nulls), _N, [_NULLS])
     totals = groups.agg(
         F.coalesce(F.sum(_N), F.lit(0)).cast("bigint").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),
         *[
-            F.coalesce(F.sum(F.when(col_of(c).isNull(), F.col(_N))), F.lit(0))
+            F.coalesce(F.sum(F.when(F.substring(_NULLS, i + 1, 1) == "1", F.col(_N))), F.lit(0))
             .cast("bigint")
             .alias(f"n{i}")
             for i, c in enumerate(df.columns)
@@ -96,11 +99,13 @@ def check_table(df: DataFrame, database: str, table_name: str, expected_columns:
     ``width`` are null.
     """
     names = sorted(df.columns)
-    groups = df.groupBy(*[col_of(c) for c in df.columns]).agg(F.count(F.lit(1)).alias(_N))
+    nulls = F.concat(F.lit(""), *[F.when(col_of(c).isNull(), "1").otherwise("0") for c in names])
+    rows = with_digest(df.withColumn(_NULLS, nulls), [_NULLS])
+    groups = rows.groupBy(*[col_of(c) for c in rows.columns]).agg(F.count(F.lit(1)).alias(_N))
     totals = groups.agg(
         F.coalesce(F.sum(_N), F.lit(0)).cast("bigint").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        *[F.max(col_of(c).isNull()).alias(f"n{i}") for i, c in enumerate(names)],
+        *[F.max(F.substring(_NULLS, i + 1, 1) == "1").alias(f"n{i}") for i, c in enumerate(names)],
     )
     width = None if expected_columns is None else width_status(len(names), expected_columns)
     return totals.select(

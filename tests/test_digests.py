@@ -49,6 +49,7 @@ def _audit(spark, folder):
         cleaning.cleaning_losses_by_hotel,
         trends.listing_price_changes,
         _summaries,
+        _audit,
     ],
 )
 def test_no_page_address_moves(spark, sf001, job):
