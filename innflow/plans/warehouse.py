@@ -389,11 +389,10 @@ def build_silver(
     metrics giving the row-drop and duplicate figures and the post-cleaning
     null report. A required column can only hold nulls after cleaning if the
     profile dropped it as sparse, so the not-null rule is decided before the
-    write from the profile alone. The typed offers are first written to the
-    shared folder, so the crawl is typed once, a lost executor costs nothing,
-    and sparse columns are not read again.
+    write from the profile alone. Both passes type the crawl anew, which costs
+    less than writing and reading all typed offers.
     """
-    cleaning = q.plan_cleaning(stored(typed, "typed-offers"), threshold, expected_width)
+    cleaning = q.plan_cleaning(typed, threshold, expected_width)
     report = cleaning.report
     rows_in = report.row_count
     kept = cleaning.without_sparse_columns

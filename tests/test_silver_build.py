@@ -18,6 +18,14 @@ def _written(spark, purpose):
     return {name for name in os.listdir(folder) if name.startswith(f"innflow-{purpose}")}
 
 
+def test_typed_offers_are_not_written_besides_the_table(spark, sf001):
+    before = _written(spark, "typed-offers")
+    lake = wh.Lakehouse.fresh(spark, "unstored")
+    wh.build_silver(lake, typed_offers(read_table(spark, sf001, "crawl_pages")), audit=False)
+    assert lake.read(wh.SILVER).count() > 0
+    assert _written(spark, "typed-offers") == before
+
+
 def test_what_offers_share_is_typed_before_they_are_unnested(spark, sf001):
     plan = typed_offers(read_table(spark, sf001, "crawl_pages"))._jdf.queryExecution().optimizedPlan().toString()
     unnested, below = plan.split("Generate explode")
