@@ -42,6 +42,7 @@ from innflow.operators.offers import typed_offers
 from innflow.schemas import (
     DEMAND_SCHEMA,
     OFFER_COLUMNS,
+    RECORD_FIELDS,
     REQUIRED_COLUMNS,
     REVENUE_SCHEMA,
     ROOMS_SCHEMA,
@@ -327,6 +328,12 @@ class Lakehouse:
 # ---------------------------------------------------------------- silver build
 
 
+# Columns that all offers of a page share, without those that can be NaN or -0.0.
+PAGE_COLUMNS = ("pageurl", *[c for c in RECORD_FIELDS if c not in ("review_count", "rating_count")])
+# So many offers are compared in one task, whatever the size of the crawl.
+OFFERS_PER_TASK = 200_000
+
+
 @dataclass
 class SilverRun:
     """What one silver build found and wrote; every figure is already computed."""
@@ -390,7 +397,9 @@ def build_silver(
     null report. A required column can only hold nulls after cleaning if the
     profile dropped it as sparse, so the not-null rule is decided before the
     write from the profile alone. Both passes type the crawl anew, which costs
-    less than writing and reading all typed offers.
+    less than writing and reading all typed offers. The offers of a page stay
+    together when copies are looked for, so what they share packs well on its
+    way and in the table.
     """
     cleaning = q.plan_cleaning(typed, threshold, expected_width)
     report = cleaning.report
@@ -403,7 +412,9 @@ def build_silver(
     after_nulls = Observation(f"silver_rows_{uuid.uuid4().hex[:6]}")
     written = Observation(f"silver_written_{uuid.uuid4().hex[:6]}")
     without_nulls = cleaning.without_null_rows.observe(after_nulls, F.count(F.lit(1)).alias("rows"))
-    final = q.deduplicate(without_nulls)
+    shared = [c for c in PAGE_COLUMNS if c in without_nulls.columns]
+    tasks = rows_in // OFFERS_PER_TASK + 1
+    final = q.deduplicate(without_nulls.repartition(tasks, *shared) if shared else without_nulls)
     final = final.observe(
         written,
         F.count(F.lit(1)).alias("rows"),

@@ -26,6 +26,16 @@ def test_typed_offers_are_not_written_besides_the_table(spark, sf001):
     assert _written(spark, "typed-offers") == before
 
 
+def test_offers_of_a_page_stay_together(spark, sf001, monkeypatch):
+    monkeypatch.setattr(wh, "OFFERS_PER_TASK", 100)
+    lake = wh.Lakehouse.fresh(spark, "together")
+    wh.build_silver(lake, typed_offers(read_table(spark, sf001, "crawl_pages")), audit=False)
+    offers = lake.read(wh.SILVER).withColumn("file", F.col("_metadata.file_path"))
+    assert offers.select("file").distinct().count() > 5
+    pages = offers.groupBy(*[c for c in wh.PAGE_COLUMNS if c in offers.columns]).agg(F.count_distinct("file").alias("files"))
+    assert pages.where("files > 1").count() == 0
+
+
 def test_what_offers_share_is_typed_before_they_are_unnested(spark, sf001):
     plan = typed_offers(read_table(spark, sf001, "crawl_pages"))._jdf.queryExecution().optimizedPlan().toString()
     unnested, below = plan.split("Generate explode")
