@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innflow.operators.offers import TYPE_CONVERSIONS, flatten_offers, normalize_types
-from innflow.schemas import OFFER_COLUMNS
+from innflow.schemas import OFFER_COLUMNS, RECORD_FIELDS, ROOM_FIELDS
 
 _OUTER_SPACE = r"^\s+|\s+\z"
 
@@ -19,18 +19,22 @@ def unusable_offers(pages: DataFrame, checked: Sequence[str]) -> DataFrame:
     Adds ``missing`` (columns without a raw value) and ``unparseable`` (columns whose raw value
     does not convert), each in ascending order. No conversion yields NaN.
     """
-    raw = flatten_offers(pages, carry=["file_path"])
-    unread = {c: TYPE_CONVERSIONS[c](F.col(c)).isNull() for c in checked if c in TYPE_CONVERSIONS}
-
-    def names(condition: dict[str, Column]) -> Column:
-        found = [F.when(condition[c], F.lit(c)) for c in sorted(condition)]
+    def unusable(value_of: dict[str, Column]) -> Column:
+        hit = F.lit(False)
+        for c in set(checked) & set(value_of):
+            hit = hit | TYPE_CONVERSIONS.get(c, F.coalesce)(value_of[c]).isNull()
+        return hit
+
+    def names(conditions: dict[str, Column]) -> Column:
+        found = [F.when(conditions[c], F.lit(c)) for c in sorted(conditions)]
         return F.array_compact(F.array(*found)) if found else F.array().cast("array<string>")
 
-    reasons = {
-        "missing": names({c: F.col(c).isNull() for c in checked}),
-        "unparseable": names({c: F.col(c).isNotNull() & failed for c, failed in unread.items()}),
-    }
-    return raw.withColumns(reasons).where((F.size("missing") > 0) | (F.size("unparseable") > 0))
+    # What the offers of a page share is judged once a page, and reasons are only sought where there are some.
+    shared = {"pageurl": F.col("pageurl"), **{c: F.col("record")[c] for c in RECORD_FIELDS}}
+    raw = flatten_offers(pages.withColumn("__unusable", unusable(shared)), carry=["file_path", "__unusable"])
+    found = raw.where(F.col("__unusable") | unusable({c: F.col(c) for c in ROOM_FIELDS})).drop("__unusable")
+    unread = {c: F.col(c).isNotNull() & TYPE_CONVERSIONS[c](F.col(c)).isNull() for c in checked if c in TYPE_CONVERSIONS}
+    return found.withColumns({"missing": names({c: F.col(c).isNull() for c in checked}), "unparseable": names(unread)})
 
 
 def _plain_timestamp(text: Column) -> Column:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from innflow.operators.offers import typed_offers
-from innflow.operators.quality import collect_null_report
+from innflow.operators.quality import collect_null_report, rows_not_in
 from innflow.operators.quarantine import unusable_offers, with_mended_types
 from innflow.plans import warehouse as wh
 from innflow.plans.cleaning import SILVER_NULL_THRESHOLD, flat_offers_sql, null_counts_sql, typed_expr_sql, typed_offers_sql
-from innflow.plans.runs import SILVER_OFFERS_BUILD_SQL, stored_silver
+from innflow.plans.runs import SILVER_OFFERS_BUILD_SQL, build_stored_silver, kept_columns
 from innflow.schemas import OFFER_COLUMNS, SILVER_COLUMNS
 from innflow.sources.tables import read_table
 
@@ -27,9 +29,15 @@ QUARANTINE = wh.TableSpec(
 )
 
 
-def fill_quarantine(lake: wh.Lakehouse, pages: DataFrame, threshold: float = SILVER_NULL_THRESHOLD) -> None:
-    """Overwrite the quarantine with the raw offers of ``pages`` that the silver cleaning drops for nulls."""
-    checked = collect_null_report(typed_offers(pages), threshold).below
+def fill_quarantine(
+    lake: wh.Lakehouse, pages: DataFrame, threshold: float = SILVER_NULL_THRESHOLD, checked: Sequence[str] | None = None
+) -> None:
+    """Overwrite the quarantine with the raw offers of ``pages`` that the silver cleaning drops for nulls.
+
+    ``checked`` names the columns with few nulls, if a silver build of these pages has found them already.
+    """
+    if checked is None:
+        checked = collect_null_report(typed_offers(pages), threshold).below
     lake.overwrite(QUARANTINE, unusable_offers(pages, checked))
 
 
@@ -43,7 +51,7 @@ def mend_quarantine(lake: wh.Lakehouse) -> DataFrame:
     silver = lake.read(wh.SILVER)
     columns = [c for c in silver.columns if c in judged.columns]
     mended = judged.where("mended").select(*columns)
-    added = wh.stored(mended.subtract(silver.select(*columns)), "mended-offers")
+    added = wh.stored(rows_not_in(mended, silver.select(*columns)), "mended-offers")
     lake.append(wh.SILVER, added)
     # Typing replaces the raw values, so the offers that stay are told apart before it.
     raw = lake.read(QUARANTINE)
@@ -62,9 +70,10 @@ def offer_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_mend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build silver and the quarantine from the crawl; return the offers that mending adds to silver."""
     lake = wh.Lakehouse.fresh(spark, "mend")
-    kept = stored_silver(lake, read_table(spark, tables_dir, "crawl_pages")).columns
-    fill_quarantine(lake, read_table(spark, tables_dir, "crawl_pages"))
-    return mend_quarantine(lake).select(*kept)
+    pages = read_table(spark, tables_dir, "crawl_pages")
+    run = build_stored_silver(lake, pages)
+    fill_quarantine(lake, pages, checked=run.below)
+    return mend_quarantine(lake).select(*kept_columns(run))
 
 
 # ---------------------------------------------------------------- SQL statements

@@ -40,3 +40,13 @@ def test_what_offers_share_is_typed_before_they_are_unnested(spark, sf001):
     plan = typed_offers(read_table(spark, sf001, "crawl_pages"))._jdf.queryExecution().optimizedPlan().toString()
     unnested, below = plan.split("Generate explode")
     assert "gettimestamp" not in unnested.lower() and "gettimestamp" in below.lower()
+
+
+def test_tables_without_required_columns_are_not_counted(spark, sf001, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("rows were counted")
+
+    monkeypatch.setattr(wh, "count_required", refuse)
+    lake = wh.Lakehouse.fresh(spark, "uncounted")
+    quarantine.fill_quarantine(lake, read_table(spark, sf001, "crawl_pages"))
+    assert lake.read(quarantine.QUARANTINE).count() > 0
