@@ -3,7 +3,8 @@
 The committed distinct offers are added up as a streaming aggregation whose only result is its
 state. A report reads that state, so neither a micro-batch nor a report costs more the more
 batches came before; both grow with the number of groups alone. The checkpoint holds the state
-together with the progress it stands for, so a restarted stream loses and repeats nothing.
+together with the progress it stands for, so a restarted stream loses and repeats nothing. It is kept
+on local disk, since a report by listing has about as many groups as there are pages.
 All sums combine map-side first: one hotel or listing with very many offers sends one row per task.
 """
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from innflow.functions.numeric import checked_int, round_half_away
 from innflow.operators.reports import HOTEL_KEYS
 from innflow.session import new_workspace
-from innflow.streaming.offers import STREAM_OFFER_INGEST_SQL, StreamFolders, ingest, offers_stream, table_glob
+from innflow.streaming.offers import STREAM_OFFER_INGEST_SQL, StreamFolders, ingest, offers_stream, start_on_disk, table_glob
 
 _UNIT = float(2**30)
 # What the state holds for each group, in the order of the sums below. Spark keeps a flag beside
@@ -55,14 +56,8 @@ def keep_sums(
     """
     sums = offer_sums(offers_stream(spark, folders), keys)
     checkpoint = folders.checkpoint(name)
-    (
-        sums.writeStream.format("noop")
-        .outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    writer = sums.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint)
+    start_on_disk(spark, writer.trigger(availableNow=True)).awaitTermination()
     state = spark.read.format("statestore").load(checkpoint)
     return state.select("key.*", F.col("value").cast(_STATE).alias("value")).select(
         *sums.columns[: len(keys)], "value.offers", "value.units", "value.rest"

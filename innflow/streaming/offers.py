@@ -30,7 +30,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from innflow.functions.numeric import checked_int, price_sum, round_half_away
 from innflow.operators.offers import typed_offers
@@ -125,24 +125,25 @@ def running_monthly_bookings(offers: DataFrame) -> DataFrame:
     )
 
 
-def start_append(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append a stream to a Parquet file sink, exactly once per micro-batch.
-
-    Its state is kept by RocksDB, unless the session names another state store.
-    """
-    writer = df.writeStream.format("parquet").outputMode("append")
-    writer = writer.option("path", path).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    conf = df.sparkSession.conf
-    unset = [key for key in STREAMING_CONF if conf.get(key, None) is None]
+def start_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream whose state is kept by RocksDB, unless the session names another state store."""
+    unset = [key for key in STREAMING_CONF if spark.conf.get(key, None) is None]
     for key in unset:
-        conf.set(key, STREAMING_CONF[key])
+        spark.conf.set(key, STREAMING_CONF[key])
     try:
         return writer.start()  # a query keeps the settings that it started with
     finally:
         for key in unset:
-            conf.unset(key)
+            spark.conf.unset(key)
+
+
+def start_append(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append a stream to a Parquet file sink, exactly once per micro-batch."""
+    writer = df.writeStream.format("parquet").outputMode("append")
+    writer = writer.option("path", path).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return start_on_disk(df.sparkSession, writer)
 
 
 def start_change_log(

@@ -60,3 +60,10 @@ def test_no_pages_give_no_rows(spark, sf001):
     tables = tempfile.mkdtemp(prefix="innflow-current-empty-")
     spark.read.parquet(f"{sf001}/crawl_pages.parquet").limit(0).write.parquet(f"{tables}/crawl_pages.parquet")
     assert current.stream_current_revenue(spark, tables).collect() == []
+
+
+def test_report_state_is_kept_on_disk(spark, sf001):
+    folders = current._ingested(spark, sf001, "test-disk")
+    current.keep_sums(spark, folders, "listing_sums", current.LISTING_KEYS)
+    progress = spark.read.text(f"{folders.checkpoint('listing_sums')}/offsets/0").collect()
+    assert any("RocksDBStateStoreProvider" in row["value"] for row in progress)
