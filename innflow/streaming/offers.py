@@ -4,15 +4,13 @@ The stream reuses the batch operators. Offers are flattened and typed,
 projected to the fixed silver columns (a stream has no up-front null
 profile), offers with a null or NaN in any of them are dropped, and one row
 is kept per distinct offer for the whole life of the stream, however far
-apart the copies arrive. Deduplication runs in two stateful steps: first per
-offer and input-partition bucket, so the copies of one very frequent offer
-are spread over as many tasks as there are buckets, then per offer, which
-then sees at most one copy per bucket. The second step alone decides what is
-kept; the first only spreads the work. State holds a digest of each distinct
-offer (and one per bucket) instead of its twelve columns, spread over the
-shuffle partitions. It grows with the distinct offers for the whole life of the
-stream, so it is kept on local disk by the RocksDB state store instead of in
-the JVM heap, unless the session names another store.
+apart the copies arrive. Each offer is looked up in one state, which holds a
+digest of each distinct offer instead of its twelve columns, spread over the
+shuffle partitions. Where single offers come in very many copies, a first step
+can reduce them in several tasks (``salt_buckets``), at the price of a second
+state. State grows with the distinct offers for the whole life of the stream, so
+it is kept on local disk by the RocksDB state store instead of in the JVM heap,
+unless the session names another store.
 
 Progress and state live in checkpoint folders, and the offer sink is
 Spark's file sink, whose commit log makes every micro-batch land exactly
@@ -85,11 +83,7 @@ def offer_digest() -> Column:
     return F.unhex(F.sha2(F.concat(*[part for t in texts for part in (F.octet_length(t).cast("string"), F.lit(":"), t)]), 256))
 
 
-# Input-partition buckets over which copies of one offer are first spread.
-SALT_BUCKETS = 32
-
-
-def distinct_offers(pages: DataFrame, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+def distinct_offers(pages: DataFrame, salt_buckets: int = 0) -> DataFrame:
     """Typed offers in the silver columns, without nulls or NaN, one row per distinct offer.
 
     With ``salt_buckets`` above 1 the copies are first reduced per input

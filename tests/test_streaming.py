@@ -132,3 +132,10 @@ def test_offer_state_is_kept_on_disk_and_leaves_the_session_settings_alone(spark
     finally:
         if before is not None:
             spark.conf.set(provider, before)
+
+
+def test_offers_are_looked_up_in_one_state(spark, sf001):
+    folders = streams.StreamFolders(tempfile.mkdtemp(prefix="innflow-one-state-"))
+    streams.ingest(spark, streams.table_glob(sf001), folders)
+    operators = spark.read.format("state-metadata").load(folders.checkpoint("offers"))
+    assert [row.operatorName for row in operators.select("operatorId", "operatorName").distinct().collect()] == ["dedupe"]
