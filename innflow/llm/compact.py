@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from innflow.llm.words import PIECE, pieces
+from innflow.llm.words import PIECE, pieces, release_memory
 
 
 def compressed_schema(schema: T.StructType) -> T.StructType:
@@ -53,7 +53,7 @@ def expanded_pieces(batches: Iterable[pa.RecordBatch], limit: int = PIECE) -> It
             texts = pa.array([None if t is None else tool.decompress(t) for t in packed[at:upto]], pa.binary())
             yield _with_text(batch.slice(at, upto - at), texts.cast(pa.string()))
             at = upto
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def compress_texts(docs: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ that counting, comparing and windowing need no Python object per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -51,6 +52,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def release_memory() -> None:
+    """Give back what freed texts and arrays took, as the worker process goes on to other tasks."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc keeps freed arrays otherwise
+        trim(0)
+
+
 def pieces(batches: Iterator[pa.RecordBatch], text: str, limit: int = PIECE) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows so that each piece has about ``limit`` bytes of text.
 
@@ -65,8 +73,7 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str, limit: int = PIECE) ->
             upto = max(at + 1, int(np.searchsorted(ends, before + limit, "right")))
             yield batch.slice(at, upto - at)
             at = upto
-    # The worker process goes on to other tasks; what these texts took is given back.
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def texts_of(column: pa.Array) -> Texts:
